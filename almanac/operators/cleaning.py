@@ -37,8 +37,7 @@ def first_deliveries(
 
 def coerce_types(candidates: DataFrame) -> DataFrame:
     """Day text to DATE and measure text to DOUBLE; anything unreadable becomes NULL."""
-    measures = [parse_measure(src).alias(dst) for src, dst in MEASURE_COLUMNS.items()]
-    return candidates.select("ingest_seq", "city", "time", parse_day("time").alias("date"), *measures)
+    return coerce_types_keeping(candidates, ())
 
 
 def is_complete() -> Column:
@@ -71,14 +70,22 @@ def enrich(clean: DataFrame, month_labels: Sequence[str] = ENGLISH_MONTH_NAMES)
     })
 
 
-def clean_daily(raw: DataFrame, order_col: str = "ingest_seq") -> DataFrame:
+def clean_daily(raw: DataFrame, order_col: str = "ingest_seq", group: Sequence[str] = ()) -> DataFrame:
     """Landed rows ``(order_col, city, time, four measure texts)`` to processed rows.
 
-    Output: ``order_col`` then the 12 processed columns; one row per kept candidate.
+    ``group`` names extra key columns (such as the fetch a row came from) that keep separately
+    delivered histories apart during deduplication; they lead the output.
+    Output: ``group``, ``order_col``, then the 12 processed columns; one row per kept candidate.
     """
-    candidates = first_deliveries(raw.withColumnRenamed(order_col, "ingest_seq"))
-    kept = coerce_types(candidates).where(is_complete() & is_plausible())
-    return enrich(kept).select(F.col("ingest_seq").alias(order_col), *DAILY_COLUMNS)
+    candidates = first_deliveries(raw.withColumnRenamed(order_col, "ingest_seq"), key=(*group, "city", "time"))
+    typed = coerce_types_keeping(candidates, group)
+    kept = typed.where(is_complete() & is_plausible())
+    return enrich(kept).select(*group, F.col("ingest_seq").alias(order_col), *DAILY_COLUMNS)
+
+
+def coerce_types_keeping(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+    measures = [parse_measure(src).alias(dst) for src, dst in MEASURE_COLUMNS.items()]
+    return candidates.select(*group, "ingest_seq", "city", "time", parse_day("time").alias("date"), *measures)
 
 
 def processed_columns(clean: DataFrame) -> DataFrame:
