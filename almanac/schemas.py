@@ -83,3 +83,11 @@ TABLES = {
     "place_searches": PLACE_SEARCHES,
     "selections": SELECTIONS,
 }
+
+# Cleaned rows with their arrival order, as the cleaning job and the stream keep them.
+CLEAN_DAILY = T.StructType([T.StructField("ingest_seq", _L, True), *DAILY.fields])
+
+
+def with_batch_id(schema: T.StructType) -> T.StructType:
+    """The schema of a state table partitioned by micro-batch."""
+    return T.StructType([*schema.fields, T.StructField("batch_id", _L, True)])
