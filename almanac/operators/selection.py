@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions import display_date
+from almanac.functions import display_date, display_metric
 from almanac.operators import climate, ranking
 
 MODES = ("snapshot", "compare_months", "compare_cities")
@@ -157,3 +157,21 @@ def unmatched_selection_cities(chosen: DataFrame, days: DataFrame) -> DataFrame:
     """Chosen city names that match no city of the combined days exactly; months play no part."""
     names = chosen.select("selection_id", F.explode("cities").alias("city"))
     return names.join(days.select("city").distinct(), "city", "left_anti").select("selection_id", "city")
+
+
+# finding -> how its value is shown
+_DISPLAY_KIND = {
+    "average_temperature_c": "celsius", "travel_friendly_percent": "percent", "rainy_day_percent": "percent",
+    "average_precipitation_mm": "mm", "best_month": "percent", "driest_month": "percent",
+    "warmest_month": "celsius", "rainiest_month": "percent", "most_travel_friendly_city": "percent",
+    "driest_city": "percent", "most_stable_city": "celsius", "warmest_city": "celsius",
+}
+
+
+def with_display_value(findings: DataFrame) -> DataFrame:
+    """Adds ``display_value``, the text a dashboard shows for each finding: percentages with no
+    decimals (rounded again, halves to even), degrees and millimetres with one, plus the unit."""
+    shown = F.lit(None).cast("string")
+    for finding, kind in _DISPLAY_KIND.items():
+        shown = F.when(F.col("finding") == finding, display_metric("value", kind)).otherwise(shown)
+    return findings.withColumn("display_value", F.when(F.col("value").isNotNull(), shown))

@@ -83,6 +83,14 @@ def export_daily_csv(spark: SparkSession, tables_dir: str, csv_dir: str | None =
     return interchange.read_daily_csv(spark, path).orderBy("city", "date")
 
 
+def preview_daily(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of the processed table in its stored order (city, then date).
+
+    A top-k: each task keeps its own first ``rows`` and only those meet, so nothing is fully sorted.
+    """
+    return read_table(spark, tables_dir, "daily_weather").orderBy("city", "date").limit(rows)
+
+
 def valid_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place-name searches worth sending, with the term trimmed."""
     return places.valid_search_terms(read_table(spark, tables_dir, "place_searches"))

@@ -156,6 +156,8 @@ FROM (SELECT DISTINCT add_seq, city FROM added_daily) a
 JOIN (SELECT city, CAST(count(*) AS BIGINT) AS base_days FROM daily_weather GROUP BY city) b USING (city)
 LEFT JOIN (SELECT add_seq, count(*) AS kept FROM merged GROUP BY add_seq) k USING (add_seq)"""
 
+PREVIEW_DAILY_SQL = "SELECT * FROM daily_weather ORDER BY city, date LIMIT 5"
+
 EXPORT_DAILY_CSV_SQL = "SELECT * FROM daily_weather ORDER BY city, date"
 
 BUILD_DAILY_SQL = f"""WITH {SHAPED_CTE},
