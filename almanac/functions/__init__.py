@@ -16,6 +16,7 @@ from almanac.functions.scalar import (
     round1,
     sample_std_from_tenths,
     tenths,
+    with_computed_once,
 )
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "round1",
     "sample_std_from_tenths",
     "tenths",
+    "with_computed_once",
 ]

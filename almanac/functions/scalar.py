@@ -120,3 +120,15 @@ def display_metric(c: Column | str, kind: str) -> Column:
 def count_true(c: Column | str) -> Column:
     """Aggregate: number of rows where the condition holds, as BIGINT."""
     return F.count_if(col_(c)).cast("long")
+
+
+def with_computed_once(frame, columns: dict[str, Column], keep: Sequence[str]):
+    """``frame``'s ``keep`` columns plus ``columns``, each expression evaluated once per row.
+
+    Catalyst pushes a filter below the projection that computes its columns and copies each
+    referenced expression into the filter, so a filter on parsed values parses a second time (a JSON
+    body, once per reference). Columns produced by a generator are not copied that way: ``inline``
+    over a one-element array yields exactly one row per input row, with the values computed once.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return frame.select(*keep, F.inline(packed))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.config import ARCHIVE_DAILY_MEASURES, ENGLISH_MONTH_NAMES, MEASURE_COLUMNS
-from almanac.functions import labels_lookup, parse_day, parse_measure, round1
+from almanac.functions import labels_lookup, parse_day, parse_measure, round1, with_computed_once
 from almanac.schemas import DAILY_COLUMNS
 
 MEASURES = tuple(MEASURE_COLUMNS.values())
@@ -84,8 +84,9 @@ def clean_daily(raw: DataFrame, order_col: str = "ingest_seq", group: Sequence[s
 
 
 def coerce_types_keeping(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
-    measures = [parse_measure(src).alias(dst) for src, dst in MEASURE_COLUMNS.items()]
-    return candidates.select(*group, "ingest_seq", "city", "time", parse_day("time").alias("date"), *measures)
+    """Typed columns of the candidates, parsed once per row even when later filters read them."""
+    parsed = {"date": parse_day("time"), **{dst: parse_measure(src) for src, dst in MEASURE_COLUMNS.items()}}
+    return with_computed_once(candidates, parsed, (*group, "ingest_seq", "city", "time"))
 
 
 def processed_columns(clean: DataFrame) -> DataFrame:
@@ -103,11 +104,9 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     """
     deliveries = raw.dropDuplicates(["ingest_seq"])
     firsts = raw.groupBy("city", "time").agg(F.min("ingest_seq").alias("_first_seq"))
-    typed = deliveries.join(firsts, ["city", "time"]).select(
-        "ingest_seq", "city", "time", "_first_seq",
-        parse_day("time").alias("date"),
-        *[parse_measure(src).alias(dst) for src, dst in MEASURE_COLUMNS.items()],
-    )
+    parsed = {"date": parse_day("time"), **{dst: parse_measure(src) for src, dst in MEASURE_COLUMNS.items()}}
+    typed = with_computed_once(deliveries.join(firsts, ["city", "time"]), parsed,
+                               ("ingest_seq", "city", "time", "_first_seq"))
     reason = (
         F.when(F.col("ingest_seq") > F.col("_first_seq"), F.lit("duplicate"))
         .when(~is_complete(), F.lit("missing"))

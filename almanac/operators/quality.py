@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.functions import count_true, parse_day
+from almanac.functions import count_true, parse_day, with_computed_once
 from almanac.operators.cleaning import MEASURES, coerce_types, first_deliveries, is_complete
 from almanac.schemas import DAILY_COLUMNS
 
@@ -121,8 +121,8 @@ def late_arrivals(raw: DataFrame, lateness_days: int = 7) -> DataFrame:
     time zone cannot move it. ``days_late`` counts whole days after the end of the day.
     """
     day_us = 86_400_000_000
-    rows = raw.dropDuplicates(["ingest_seq"]).select(
-        "ingest_seq", "city", parse_day("time").alias("date"), "landed_at")
+    rows = with_computed_once(raw.dropDuplicates(["ingest_seq"]), {"date": parse_day("time")},
+                              ("ingest_seq", "city", "landed_at"))
     end_us = (F.unix_date("date").cast("long") + 1) * day_us
     late_us = F.unix_micros("landed_at") - end_us
     return rows.where(F.col("date").isNotNull() & (late_us > lateness_days * day_us)).select(

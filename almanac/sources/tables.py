@@ -38,3 +38,4 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/almanac/{job}/{uuid.uuid4().hex}"
+
