@@ -141,14 +141,15 @@ def _projection(profile: Column, k: int) -> Column:
     return sum((profile[m] * w for m, w in enumerate(weights)), F.lit(0.0))
 
 
-def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell: float = 2.0,
-                         max_rounds: int = 40) -> DataFrame:
+def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell: float | None = None,
+                         max_rounds: int = 60) -> DataFrame:
     """For every city with a full year, the ``neighbours`` cities with the closest monthly mean
     temperature profiles (Euclidean distance), nearest first, ties to the first name. Distances
     rank at nine decimals, so rounding noise in the doubles cannot break a tie.
 
     Exact without comparing all pairs: cities are placed in a grid over three orthonormal
-    projections of their profiles and compared only with cities in the 27 surrounding cells. A
+    projections of their profiles and compared only with cities in the 27 surrounding cells (the first
+    cell width, unless given, puts about one city in each cell). A
     city's answer is final once its ``neighbours``-th distance is within the cell width (any city
     outside the surrounding cells is farther than that) or it has seen every other city; the rest go
     to the next round with the cell width doubled. Each round's state is checkpointed to the shared
@@ -156,12 +157,18 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
     """
     profiles = monthly_profiles(partials).select(
         "city", "profile", *[_projection(F.col("profile"), k).alias(f"p{k}") for k in range(3)]).checkpoint()
-    total = profiles.count()
+    spread = profiles.agg(F.count("*").alias("n"), *[(F.max(f"p{k}") - F.min(f"p{k}")).alias(f"r{k}") for k in range(3)]).first()
+    total = spread["n"]
+    if initial_cell is None:
+        # About one city per cell of the first grid: the widest projection range over the cube root
+        # of the number of cities.
+        widest = max((spread[f"r{k}"] or 0.0) for k in range(3))
+        initial_cell = max(widest / max(total, 1) ** (1 / 3), 1e-6)
     empty = profiles.select("city", F.lit(1).alias("rank"), F.lit("").alias("neighbour"),
                             F.lit(0.0).alias("distance")).limit(0)
     found = [empty]
     pending = profiles.select("city")
-    width = initial_cell
+    width = float(initial_cell)
     offsets = F.array(*[
         F.struct(F.lit(a).alias("d0"), F.lit(b).alias("d1"), F.lit(c).alias("d2"))
         for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)

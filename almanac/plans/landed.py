@@ -26,48 +26,54 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_with_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Cleans landed rows; writes the processed table (sorted by city, then date) and the report.
 
-    Returns the kept rows (with ``ingest_seq``) and the report tables as written under
-    ``out_dir/report``. The processed table is written to ``out_dir/daily``, overwriting.
+    Every stage count comes from one aggregate per city over the checkpointed candidates, written
+    once to ``out_dir/report/stage_counts``; the report tables returned are read from it. The final
+    audit reads the processed table as written (``out_dir/daily``, overwritten) and is stored in
+    ``out_dir/report/final_audit``. Returns the kept rows (with ``ingest_seq``) and the report.
     """
     first = F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first")
     grouped = raw.groupBy("city", "time").agg(first, F.count("*").alias("deliveries"))
     candidates = grouped.select("city", "time", "deliveries", "_first.*")
-    typed = _typed_with_deliveries(candidates).checkpoint(eager=True)
-
-    complete = typed.where(cleaning.is_complete())
-    kept = cleaning.enrich(complete.where(cleaning.is_plausible())).select("ingest_seq", *DAILY_COLUMNS)
-
-    reports = {
-        "duplicate_count": typed.agg(
-            F.coalesce(F.sum("deliveries"), F.lit(0)).cast("long").alias("raw_rows"),
-            (F.coalesce(F.sum("deliveries"), F.lit(0)) - F.count("*")).cast("long").alias("duplicate_rows"),
-        ),
-        "missing_value_profile": typed.agg(
-            *[count_true(F.col(c).isNull()).alias(c) for c in ("city", "date", *MEASURES)]
-        ).unpivot([], ["city", "date", *MEASURES], "column_name", "missing_rows"),
-        "rule_violation_counts": complete.agg(
-            count_true(F.col("min_temperature_c") > F.col("max_temperature_c")).alias("min_above_max"),
-            count_true(F.col("precipitation_mm") < 0).alias("negative_precipitation"),
-            count_true(F.col("max_wind_speed_kmh") < 0).alias("negative_wind"),
-        ),
-        "rows_per_city": quality.rows_per_city(kept),
-    }
+    typed = cleaning.coerce_types_keeping(candidates, ("deliveries",)).checkpoint(eager=True)
+
+    complete = cleaning.is_complete()
+    kept = cleaning.enrich(typed.where(complete & cleaning.is_plausible())).select("ingest_seq", *DAILY_COLUMNS)
+
+    stage_counts = typed.groupBy("city").agg(
+        F.sum("deliveries").cast("long").alias("raw_rows"),
+        F.count("*").alias("candidates"),
+        *[count_true(F.col(c).isNull()).alias(f"missing_{c}") for c in ("city", "date", *MEASURES)],
+        count_true(complete & (F.col("min_temperature_c") > F.col("max_temperature_c"))).alias("min_above_max"),
+        count_true(complete & (F.col("precipitation_mm") < 0)).alias("negative_precipitation"),
+        count_true(complete & (F.col("max_wind_speed_kmh") < 0)).alias("negative_wind"),
+        count_true(complete & cleaning.is_plausible()).alias("kept_rows"),
+    )
+    stage_counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/stage_counts")
     kept.orderBy("city", "date").select(*DAILY_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/daily")
-    kept.write.mode("overwrite").parquet(f"{out_dir}/kept")
-    written = {}
-    for name, frame in reports.items():
-        frame.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/report/{name}")
     audit = quality.final_audit(spark.read.schema(DAILY).parquet(f"{out_dir}/daily"))
     audit.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/final_audit")
-    written["final_audit"] = spark.read.parquet(f"{out_dir}/report/final_audit")
-    return spark.read.parquet(f"{out_dir}/kept"), written
-
-
-def _typed_with_deliveries(candidates: DataFrame) -> DataFrame:
-    measures = [cleaning.parse_measure(src).alias(dst) for src, dst in cleaning.MEASURE_COLUMNS.items()]
-    return candidates.select(
-        "ingest_seq", "city", "time", "deliveries", cleaning.parse_day("time").alias("date"), *measures)
+    return kept, _report(spark, out_dir)
+
+
+def _report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    counts = spark.read.parquet(f"{out_dir}/report/stage_counts")
+    total = F.coalesce(F.sum("raw_rows"), F.lit(0))
+    missing = ("city", "date", *MEASURES)
+    per_city = counts.where(F.col("kept_rows") > 0).select("city", F.col("kept_rows").alias("row_count"))
+    return {
+        "duplicate_count": counts.agg(total.cast("long").alias("raw_rows"),
+                                      (total - F.coalesce(F.sum("candidates"), F.lit(0))).cast("long").alias("duplicate_rows")),
+        "missing_value_profile": counts.agg(
+            *[F.coalesce(F.sum(f"missing_{c}"), F.lit(0)).cast("long").alias(c) for c in missing]
+        ).unpivot([], list(missing), "column_name", "missing_rows"),
+        "rule_violation_counts": counts.agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+              for c in ("min_above_max", "negative_precipitation", "negative_wind")]),
+        "rows_per_city": per_city.unionByName(counts.agg(
+            F.lit(None).cast("string").alias("city"),
+            F.coalesce(F.sum("kept_rows"), F.lit(0)).cast("long").alias("row_count"))),
+        "final_audit": spark.read.parquet(f"{out_dir}/report/final_audit"),
+    }
 
 
 def clean_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -60,8 +60,7 @@ def test_build_daily_matches_reference_sql(spark, sf001, scratch_dir):
     built = etl.build_daily(spark, sf001, scratch_dir)
     assert_same_rows(built.collect(), duck(sf001, etl_sql.BUILD_DAILY_SQL))
     assert os.path.isdir(f"{scratch_dir}/landing/documents")
-    for report in ("duplicate_count", "missing_value_profile", "rule_violation_counts", "rows_per_city",
-                   "final_audit", "unusable_bodies"):
+    for report in ("stage_counts", "final_audit", "unusable_bodies"):
         assert os.path.isdir(f"{scratch_dir}/report/{report}")
 
 
