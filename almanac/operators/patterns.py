@@ -265,6 +265,14 @@ def score_rain_probability(model: DataFrame, dates: DataFrame) -> DataFrame:
         model.select("city", "day_of_year", "probability"), ["city", "day_of_year"], "left").drop("day_of_year")
 
 
+def next_year_dates(days: DataFrame) -> DataFrame:
+    """Every calendar day of the year after each city's last year with data: dates to score."""
+    last = days.groupBy("city").agg((F.max("year") + 1).alias("y"))
+    start = F.make_date(F.col("y"), F.lit(1), F.lit(1))
+    end = F.make_date(F.col("y"), F.lit(12), F.lit(31))
+    return last.select("city", F.explode(F.sequence(start, end)).alias("date"))
+
+
 def fill_missing_days(days: DataFrame, month_labels: Sequence[str] = ENGLISH_MONTH_NAMES) -> DataFrame:
     """Estimated rows for the days missing inside each city's history.
 

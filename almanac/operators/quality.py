@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions import count_true, parse_day, with_computed_once
+from almanac.config import ARCHIVE_DAILY_MEASURES
+from almanac.operators import cleaning
 from almanac.operators.cleaning import MEASURES, coerce_types, first_deliveries, is_complete
 from almanac.schemas import DAILY_COLUMNS
 
@@ -46,6 +48,25 @@ def rule_violation_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def quality_by_city(raw: DataFrame) -> DataFrame:
+    """Every cleaning stage count per city: raw rows, first deliveries, missing values per column,
+    rule violations among complete candidates, and kept rows. One aggregate over the candidates."""
+    first = F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first")
+    candidates = raw.groupBy("city", "time").agg(first, F.count("*").alias("deliveries")).select(
+        "city", "time", "deliveries", "_first.*")
+    typed = cleaning.coerce_types_keeping(candidates, ("deliveries",))
+    complete = cleaning.is_complete()
+    return typed.groupBy("city").agg(
+        F.sum("deliveries").cast("long").alias("raw_rows"),
+        F.count("*").alias("candidates"),
+        *[count_true(F.col(c).isNull()).alias(f"missing_{c}") for c in ("date", *MEASURES)],
+        count_true(complete & (F.col("min_temperature_c") > F.col("max_temperature_c"))).alias("min_above_max"),
+        count_true(complete & (F.col("precipitation_mm") < 0)).alias("negative_precipitation"),
+        count_true(complete & (F.col("max_wind_speed_kmh") < 0)).alias("negative_wind"),
+        count_true(complete & cleaning.is_plausible()).alias("kept_rows"),
+    )
+
+
 def rows_per_city(clean: DataFrame) -> DataFrame:
     """Surviving rows per city plus a total row (city NULL), present with 0 on empty input."""
     per_city = clean.groupBy("city").agg(F.count("*").alias("row_count"))

@@ -44,6 +44,13 @@ def rain_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.rain_probability_model(load_combined_days(spark, tables_dir))
 
 
+def rain_probability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of rain for every day of the year after each city's data ends."""
+    days = load_combined_days(spark, tables_dir)
+    model = patterns.rain_probability_model(days)
+    return patterns.score_rain_probability(model, patterns.next_year_dates(days))
+
+
 def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interpolated estimates for the days missing inside each city's stored history."""
     return patterns.fill_missing_days(read_table(spark, tables_dir, "daily_weather"))

@@ -97,6 +97,11 @@ def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rule_violation_counts(_raw(spark, tables_dir))
 
 
+def quality_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaning stage count per city of the landed feed."""
+    return quality.quality_by_city(_raw(spark, tables_dir))
+
+
 def rows_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows surviving cleaning per city, plus the total."""
     return quality.rows_per_city(cleaning.clean_daily(_raw(spark, tables_dir)))

@@ -42,6 +42,11 @@ def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.recommend(_chosen(spark, tables_dir), _month_parts(spark, tables_dir))
 
 
+def recommend_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every selection's findings with the text a dashboard shows for each value."""
+    return selection.with_display_value(recommend(spark, tables_dir))
+
+
 def unmatched_selection_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen destinations that have no data at all."""
     return selection.unmatched_selection_cities(_chosen(spark, tables_dir), load_combined_days(spark, tables_dir))

@@ -110,3 +110,23 @@ def test_climate_clusters_assign_every_full_year_city_once(spark, sf001):
     assert all(0 <= r.cluster < 5 for r in clusters)
     again = {r.city: r.cluster for r in insights.climate_clusters(spark, sf001).collect()}
     assert again == {r.city: r.cluster for r in clusters}
+
+
+def test_rain_model_beats_the_base_rate_on_held_out_years(spark, sf01):
+    days = load_combined_days(spark, sf01)
+    train, held_out = days.where(F.col("year") <= 2024), days.where(F.col("year") == 2025)
+    scored = patterns.score_rain_probability(patterns.rain_probability_model(train),
+                                             held_out.select("city", "date", "is_rainy_day"))
+    base = train.groupBy("city").agg(F.avg(F.col("is_rainy_day").cast("double")).alias("base"))
+    outcome = F.col("is_rainy_day").cast("double")
+    brier = scored.join(base, "city").agg(
+        F.avg((F.col("probability") - outcome) ** 2).alias("model"),
+        F.avg((F.col("base") - outcome) ** 2).alias("base")).first()
+    assert brier.model <= brier.base
+
+
+def test_rain_scores_cover_the_next_year(spark, sf001):
+    scores = insights.rain_probability_scores(spark, sf001)
+    per_city = {r.city: r["count"] for r in scores.groupBy("city").count().collect()}
+    assert per_city and all(n in (365, 366) for n in per_city.values())
+    assert scores.where(F.col("probability").isNull()).count() == 0

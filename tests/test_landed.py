@@ -66,3 +66,15 @@ def test_upsert_daily_inserts_only_absent_pairs_and_is_idempotent(spark, sf001,
     assert_same_rows(first.collect(), duck(sf001, landed_sql.UPSERT_DAILY_SQL))
     again = landed.upsert_daily(spark, sf001, table)
     assert again.count() == first.count()
+
+
+def test_quality_by_city_adds_up_to_the_stage_counts(spark, sf001):
+    by_city = landed.quality_by_city(spark, sf001)
+    totals = by_city.agg(*[F.sum(c).alias(c) for c in by_city.columns if c != "city"]).first()
+    dup = landed.duplicate_count(spark, sf001).first()
+    assert totals.raw_rows == dup.raw_rows and totals.raw_rows - totals.candidates == dup.duplicate_rows
+    viol = landed.rule_violation_counts(spark, sf001).first()
+    assert (totals.min_above_max, totals.negative_precipitation, totals.negative_wind) == tuple(viol)
+    missing = {r.column_name: r.missing_rows for r in landed.missing_value_profile(spark, sf001).collect()}
+    assert totals.missing_date == missing["date"] and totals.missing_max_temperature_c == missing["max_temperature_c"]
+    assert totals.kept_rows == landed.cleaning.clean_daily(spark.read.parquet(f"{sf001}/raw_daily.parquet")).count()

@@ -21,3 +21,17 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, sql):
     actual = getattr(selections, name)(spark, sf001).collect()
     assert_same_rows(actual, duck(sf001, sql))
+
+
+def test_recommend_display_formats_each_value(spark, sf001):
+    rows = selections.recommend_display(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        if r.value is None:
+            assert r.display_value is None
+        elif r.display_value.endswith("%"):
+            assert r.display_value == f"{r.value:.0f}%"
+        elif r.display_value.endswith("°C"):
+            assert r.display_value == f"{r.value:.1f}°C"
+        else:
+            assert r.display_value == f"{r.value:.1f} mm"
