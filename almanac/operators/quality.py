@@ -48,18 +48,23 @@ def rule_violation_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def quality_by_city(raw: DataFrame) -> DataFrame:
-    """Every cleaning stage count per city: raw rows, first deliveries, missing values per column,
-    rule violations among complete candidates, and kept rows. One aggregate over the candidates."""
+def candidates_with_deliveries(raw: DataFrame) -> DataFrame:
+    """First delivery of each exact (city, time), typed, with the number of deliveries of the key."""
     first = F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first")
     candidates = raw.groupBy("city", "time").agg(first, F.count("*").alias("deliveries")).select(
         "city", "time", "deliveries", "_first.*")
-    typed = cleaning.coerce_types_keeping(candidates, ("deliveries",))
+    return cleaning.coerce_types_keeping(candidates, ("deliveries",))
+
+
+def stage_counts_by_city(typed: DataFrame) -> DataFrame:
+    """Every cleaning stage count per city from typed candidates with their delivery counts: raw
+    rows, first deliveries, missing values per column, rule violations among complete candidates,
+    and kept rows. One aggregate."""
     complete = cleaning.is_complete()
     return typed.groupBy("city").agg(
         F.sum("deliveries").cast("long").alias("raw_rows"),
         F.count("*").alias("candidates"),
-        *[count_true(F.col(c).isNull()).alias(f"missing_{c}") for c in ("date", *MEASURES)],
+        *[count_true(F.col(c).isNull()).alias(f"missing_{c}") for c in ("city", "date", *MEASURES)],
         count_true(complete & (F.col("min_temperature_c") > F.col("max_temperature_c"))).alias("min_above_max"),
         count_true(complete & (F.col("precipitation_mm") < 0)).alias("negative_precipitation"),
         count_true(complete & (F.col("max_wind_speed_kmh") < 0)).alias("negative_wind"),
@@ -67,6 +72,11 @@ def quality_by_city(raw: DataFrame) -> DataFrame:
     )
 
 
+def quality_by_city(raw: DataFrame) -> DataFrame:
+    """Every cleaning stage count per city of landed rows."""
+    return stage_counts_by_city(candidates_with_deliveries(raw))
+
+
 def rows_per_city(clean: DataFrame) -> DataFrame:
     """Surviving rows per city plus a total row (city NULL), present with 0 on empty input."""
     per_city = clean.groupBy("city").agg(F.count("*").alias("row_count"))

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.config import ARCHIVE_DAILY_MEASURES
-from almanac.functions import count_true
 from almanac.operators import cleaning, overlay, quality
 from almanac.operators.cleaning import MEASURES
 from almanac.schemas import DAILY, DAILY_COLUMNS
@@ -31,23 +29,10 @@ def clean_with_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> tupl
     audit reads the processed table as written (``out_dir/daily``, overwritten) and is stored in
     ``out_dir/report/final_audit``. Returns the kept rows (with ``ingest_seq``) and the report.
     """
-    first = F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first")
-    grouped = raw.groupBy("city", "time").agg(first, F.count("*").alias("deliveries"))
-    candidates = grouped.select("city", "time", "deliveries", "_first.*")
-    typed = cleaning.coerce_types_keeping(candidates, ("deliveries",)).checkpoint(eager=True)
-
-    complete = cleaning.is_complete()
-    kept = cleaning.enrich(typed.where(complete & cleaning.is_plausible())).select("ingest_seq", *DAILY_COLUMNS)
-
-    stage_counts = typed.groupBy("city").agg(
-        F.sum("deliveries").cast("long").alias("raw_rows"),
-        F.count("*").alias("candidates"),
-        *[count_true(F.col(c).isNull()).alias(f"missing_{c}") for c in ("city", "date", *MEASURES)],
-        count_true(complete & (F.col("min_temperature_c") > F.col("max_temperature_c"))).alias("min_above_max"),
-        count_true(complete & (F.col("precipitation_mm") < 0)).alias("negative_precipitation"),
-        count_true(complete & (F.col("max_wind_speed_kmh") < 0)).alias("negative_wind"),
-        count_true(complete & cleaning.is_plausible()).alias("kept_rows"),
-    )
+    typed = quality.candidates_with_deliveries(raw).checkpoint(eager=True)
+    kept = cleaning.enrich(typed.where(cleaning.is_complete() & cleaning.is_plausible())).select(
+        "ingest_seq", *DAILY_COLUMNS)
+    stage_counts = quality.stage_counts_by_city(typed)
     stage_counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/stage_counts")
     kept.orderBy("city", "date").select(*DAILY_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/daily")
     audit = quality.final_audit(spark.read.schema(DAILY).parquet(f"{out_dir}/daily"))
