@@ -54,18 +54,26 @@ def anomaly_days(days: DataFrame, min_rows: int = 30, threshold: float = 3.0) ->
 
 def longest_friendly_streak(days: DataFrame) -> DataFrame:
     """Per city, the longest run of consecutive friendly dates (all of a date's rows friendly), the
-    earliest such run on ties; 0 and NULL dates for a city with none."""
+    earliest such run on ties; 0 and NULL dates for a city with none.
+
+    Runs are numbered over every date of a city (friendly and not, each within its own kind), so the
+    cities without a friendly date come out of the same single pass as the others.
+    """
     per_date = days.groupBy("city", "date").agg(F.min(F.col("is_travel_friendly_day").cast("int")).alias("ok"))
-    friendly = per_date.where(F.col("ok") == 1)
-    order = Window.partitionBy("city").orderBy("date")
-    islands = friendly.withColumn("_island", F.date_sub("date", F.row_number().over(order).cast("int")))
-    runs = islands.groupBy("city", "_island").agg(
+    order = Window.partitionBy("city", "ok").orderBy("date")
+    islands = per_date.withColumn("_island", F.date_sub("date", F.row_number().over(order).cast("int")))
+    runs = islands.groupBy("city", "ok", "_island").agg(
         F.count("*").cast("int").alias("n"), F.min("date").alias("s"), F.max("date").alias("e"))
-    best = runs.groupBy("city").agg(F.min_by(F.struct("n", "s", "e"), F.struct(-F.col("n"), F.col("s"))).alias("b"))
-    cities = days.select("city").distinct()
-    return cities.join(best, "city", "left").select(
-        "city", F.coalesce(F.col("b.n"), F.lit(0)).alias("streak_days"),
-        F.col("b.s").alias("streak_start"), F.col("b.e").alias("streak_end"))
+    friendly = F.col("ok") == 1
+    scored = runs.select(
+        "city",
+        F.when(friendly, F.col("n")).otherwise(F.lit(0)).alias("n"),
+        F.when(friendly, F.col("s")).alias("s"),
+        F.when(friendly, F.col("e")).alias("e"),
+    )
+    best = scored.groupBy("city").agg(F.min_by(F.struct("n", "s", "e"), F.struct(-F.col("n"), F.col("s"))).alias("b"))
+    return best.select("city", F.col("b.n").alias("streak_days"), F.col("b.s").alias("streak_start"),
+                       F.col("b.e").alias("streak_end"))
 
 
 def friendly_window_search(days: DataFrame, lengths: Sequence[int] = (7, 14)) -> DataFrame:
@@ -242,19 +250,30 @@ def rain_probability_model(days: DataFrame, half_window: int = 7, prior_strength
     Rainy and total rows are counted per (city, day of year), pooled over the ``2 * half_window + 1``
     surrounding days of year (wrapping), and shrunk towards the city's overall rainy share with
     ``prior_strength`` pseudo-days. Days of year without any rows in reach get the city's share.
+
+    One pass over the days: the per (city, day of year) counts (at most 366 rows per city) carry the
+    city's share through a per-city window, and each count row spreads to its neighbouring days; a
+    city's first row also lays down the empty calendar, so every day of year appears.
     """
     per_day = days.groupBy("city", F.dayofyear("date").alias("doy")).agg(
         F.count("*").alias("rows"), count_true("is_rainy_day").alias("rainy"))
-    base = per_day.groupBy("city").agg((F.sum("rainy") / F.sum("rows")).alias("base_rate"))
-    spread = (
-        per_day.select("*", F.explode(F.sequence(F.lit(-half_window), F.lit(half_window))).alias("k"))
-        .withColumn("day_of_year", F.pmod(F.col("doy") + F.col("k") - 1, F.lit(366)) + 1)
-        .groupBy("city", "day_of_year").agg(F.sum("rows").alias("n"), F.sum("rainy").alias("r"))
+    city = Window.partitionBy("city")
+    shared = per_day.withColumns({
+        "base_rate": F.sum("rainy").over(city) / F.sum("rows").over(city),
+        "_first": F.col("doy") == F.min("doy").over(city),
+    })
+    spread = F.transform(F.sequence(F.lit(-half_window), F.lit(half_window)), lambda k: F.struct(
+        (F.pmod(F.col("doy") + k - 1, F.lit(366)) + 1).alias("day"), F.col("rows").alias("n"), F.col("rainy").alias("r")))
+    calendar = F.transform(F.sequence(F.lit(1), F.lit(366)), lambda d: F.struct(
+        d.alias("day"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("r")))
+    contributions = F.when(F.col("_first"), F.concat(spread, calendar)).otherwise(spread)
+    pooled = (
+        shared.select("city", "base_rate", F.explode(contributions).alias("c"))
+        .groupBy("city", F.col("c.day").alias("day_of_year"))
+        .agg(F.sum("c.n").alias("n"), F.sum("c.r").alias("r"), F.max("base_rate").alias("base_rate"))
     )
-    calendar = base.select("city", "base_rate", F.explode(F.sequence(F.lit(1), F.lit(366))).alias("day_of_year"))
-    joined = calendar.join(spread, ["city", "day_of_year"], "left").fillna(0, subset=["n", "r"])
     probability = (F.col("r") + prior_strength * F.col("base_rate")) / (F.col("n") + prior_strength)
-    return joined.select("city", F.col("day_of_year").cast("int").alias("day_of_year"),
+    return pooled.select("city", F.col("day_of_year").cast("int").alias("day_of_year"),
                          F.col("r").cast("long").alias("rainy_days"), F.col("n").cast("long").alias("days"),
                          probability.alias("probability"))
 

@@ -109,47 +109,51 @@ def recommend(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
     months): best, driest, warmest and rainiest month. ``compare_cities`` (more cities): friendliest,
     driest, most stable and warmest city, over the chosen months. Selections with nothing chosen or
     no matching day give no rows. A most-stable finding without a winner has NULL city and value.
+
+    One linear plan for all modes: the per (selection, city, month) figures are combined per
+    (selection, city), keeping each city's month winners and its one-month snapshot, then per
+    selection, keeping the city winners; each selection's findings are picked by its mode.
     """
     month_stats = selection_month_stats(chosen, month_parts)
-
-    snap = month_stats.where(F.col("mode") == "snapshot").select(
-        "selection_id", "mode",
-        F.explode(F.array(
-            _finding("average_temperature_c", F.col("city"), F.col("month"), F.col("average_temperature_c")),
-            _finding("travel_friendly_percent", F.col("city"), F.col("month"), F.col("travel_friendly_percent")),
-            _finding("rainy_day_percent", F.col("city"), F.col("month"), F.col("rainy_day_percent")),
-            _finding("average_precipitation_mm", F.col("city"), F.col("month"),
-                     F.col("_yearly_precipitation_exact")),
-        )).alias("f"),
-    )
-
-    month_aggs = [
-        ranking.winner_agg(metric, highest, "month", ["city", "month", metric]).alias(name)
+    month_winners = [
+        ranking.winner_agg(metric, highest, "month", ["month", metric]).alias(name)
         for name, (metric, highest) in ranking.MONTH_FINDINGS.items()
     ]
-    months = (
-        month_stats.where(F.col("mode") == "compare_months")
-        .groupBy("selection_id", "mode").agg(*month_aggs)
-        .select("selection_id", "mode", F.explode(F.array(*[
-            _finding(name, F.col(f"{name}.city"), F.col(f"{name}.month"), F.col(f"{name}.{metric}"))
-            for name, (metric, _) in ranking.MONTH_FINDINGS.items()
-        ])).alias("f"))
-    )
-
-    city_stats = selection_city_stats(chosen.where(F.col("mode") == "compare_cities"), month_parts)
-    city_aggs = [
+    snapshot = F.min_by(F.struct(
+        "month", "average_temperature_c", "travel_friendly_percent", "rainy_day_percent",
+        F.col("_yearly_precipitation_exact").cast("double").alias("average_precipitation_mm"),
+    ), "month").alias("_snapshot")
+    sums = [F.sum(c).alias(c) for c in climate.SUM_COLUMNS]
+    sums += [F.min(c).alias(c) for c in climate.MIN_COLUMNS] + [F.max(c).alias(c) for c in climate.MAX_COLUMNS]
+    per_city = climate.with_metrics(
+        month_stats.groupBy("selection_id", "mode", "city").agg(*sums, *month_winners, snapshot))
+
+    city_winners = [
         ranking.winner_agg(metric, highest, "city", ["city", metric]).alias(name)
         for name, (metric, highest) in ranking.CITY_FINDINGS.items()
     ]
-    cities = (
-        city_stats.groupBy("selection_id", "mode").agg(*city_aggs)
-        .select("selection_id", "mode", F.explode(F.array(*[
-            _finding(name, F.col(f"{name}.city"), F.lit(None), F.col(f"{name}.{metric}"))
-            for name, (metric, _) in ranking.CITY_FINDINGS.items()
-        ])).alias("f"))
+    only_city = F.min_by(F.struct("city", "_snapshot", *ranking.MONTH_FINDINGS), "city").alias("_one")
+    per_selection = per_city.groupBy("selection_id", "mode").agg(*city_winners, only_city)
+
+    one = F.col("_one")
+    snapshot_findings = F.array(*[
+        _finding(name, one["city"], one["_snapshot"]["month"], one["_snapshot"][name])
+        for name in ("average_temperature_c", "travel_friendly_percent", "rainy_day_percent", "average_precipitation_mm")
+    ])
+    month_findings = F.array(*[
+        _finding(name, one["city"], one[name]["month"], one[name][metric])
+        for name, (metric, _) in ranking.MONTH_FINDINGS.items()
+    ])
+    city_findings = F.array(*[
+        _finding(name, F.col(name)["city"], F.lit(None), F.col(name)[metric])
+        for name, (metric, _) in ranking.CITY_FINDINGS.items()
+    ])
+    findings = (
+        F.when(F.col("mode") == "snapshot", snapshot_findings)
+        .when(F.col("mode") == "compare_months", month_findings)
+        .otherwise(city_findings)
     )
-
-    return snap.unionByName(months).unionByName(cities).select(
+    return per_selection.select("selection_id", "mode", F.explode(findings).alias("f")).select(
         "selection_id", "mode", "f.finding", "f.city", "f.month", "f.value")
 
 
