@@ -44,11 +44,6 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.1")
 
 
-@pytest.fixture(scope="session")
-def sf0001(data_root):
-    return os.path.join(data_root, "sf0.001")
-
-
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="almanac-case-")

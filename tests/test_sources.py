@@ -149,7 +149,7 @@ def test_a_base_city_added_again_counts_twice(spark):
     assert flagged == {1: (1, 1)}
 
 
-def test_onboarding_with_a_stand_in_service(spark, scratch_dir):
+def test_onboarding_with_a_stand_in_service(spark, scratch_dir, sf001):
     searches = spark.createDataFrame([(7, "Lyon", None, json.dumps({"results": [
         {"name": "Lyon", "admin1": "R", "country": "F", "latitude": 10.0, "longitude": 1.0}]}), None)],
         PLACE_SEARCHES)
@@ -158,3 +158,7 @@ def test_onboarding_with_a_stand_in_service(spark, scratch_dir):
     got = sorted((r.add_seq, r.city, r.date) for r in merged.collect())
     assert got == [(1, "Nova", dt.date(2021, 1, 1)), (7, "Lyon", dt.date(2021, 1, 1))]
     assert merged.columns == [f.name for f in ADDED_DAILY.fields]
+    combined = onboarding.onboarded_days(spark, sf001, merged)
+    base_rows = spark.read.parquet(f"{sf001}/daily_weather.parquet").count()
+    assert combined.count() == base_rows + 2
+    assert combined.where(F.col("source") == "added").select("city").distinct().count() == 2

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from almanac.operators import cleaning, overlay, quality
 from almanac.plans import etl
-from almanac.schemas import DAILY_COLUMNS
 from almanac.streaming import landed as landed_stream
 from almanac.streaming import payloads as payload_stream
 from tests.helpers import assert_same_rows
