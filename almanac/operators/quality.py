@@ -151,9 +151,14 @@ def late_arrivals(raw: DataFrame, lateness_days: int = 7) -> DataFrame:
     The end of a day is the next day at 00:00 UTC. Computed in epoch microseconds, so the session
     time zone cannot move it. ``days_late`` counts whole days after the end of the day.
     """
+    return late_rows(raw.dropDuplicates(["ingest_seq"]), lateness_days)
+
+
+def late_rows(raw: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Every landed row (repeated deliveries included) that arrived more than ``lateness_days``
+    after the end of its day; row by row, so it also runs on a stream without state."""
     day_us = 86_400_000_000
-    rows = with_computed_once(raw.dropDuplicates(["ingest_seq"]), {"date": parse_day("time")},
-                              ("ingest_seq", "city", "landed_at"))
+    rows = with_computed_once(raw, {"date": parse_day("time")}, ("ingest_seq", "city", "landed_at"))
     end_us = (F.unix_date("date").cast("long") + 1) * day_us
     late_us = F.unix_micros("landed_at") - end_us
     return rows.where(F.col("date").isNotNull() & (late_us > lateness_days * day_us)).select(

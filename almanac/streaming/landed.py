@@ -1,22 +1,22 @@
 """Continuous cleaning of landed daily rows, with running quality counts, a monthly summary, a side
 table of late rows, and an insert-if-absent merge into the stored processed table.
 
-Each micro-batch is handled by one ``foreachBatch`` function that reads only what earlier batches
-left behind and writes only the ``batch_id=N`` partition of each state table, overwriting it. A
-batch replayed after a failure or restart therefore recomputes and replaces exactly its own output:
-nothing is lost or counted twice, and the result does not depend on batch boundaries.
-
-State under ``state_dir`` (Parquet, partitioned by ``batch_id``):
-
-* ``keys``    -- each exact (city, time) with the batch that first saw it;
-* ``clean``   -- the kept rows, as cleaning produces them;
-* ``quality`` -- per-batch counts: rows, new keys, missing values, violations, kept rows;
-* ``monthly`` -- per-batch partial aggregates per (city, year, month) of the kept rows;
-* ``late``    -- rows that arrived more than ``lateness_days`` after the end of their day.
-
-Within a batch the first delivery of a key is the one with the smallest ``ingest_seq``, which is
-the first delivery overall because the feed arrives in ``ingest_seq`` order. Keys seen in earlier
-batches are removed with an anti-join against the ``keys`` table, restricted to earlier partitions.
+Two streaming queries read the landed files:
+
+* A stateful one keeps, per exact (city, time), the first delivery (the smallest ``ingest_seq``), the
+  running number of deliveries, and the first and last micro-batch that touched the key, in Spark's
+  state store inside its checkpoint (a RocksDB-backed store suits very large state). In update mode
+  each micro-batch hands the keys it touched to one ``foreachBatch`` function; a key is new exactly
+  when its first and last batch are this one, so deciding costs work in proportion to the batch,
+  not to everything seen before. Every output of batch N goes to the ``batch_id=N`` partition of
+  its table, overwritten: when a batch is replayed after a failure, Spark restores the state as it
+  was before the batch and the function replaces exactly its own output.
+* A stateless one routes rows that arrived more than ``lateness_days`` after the end of their day
+  to a side table through Spark's exactly-once file sink.
+
+Tables under ``state_dir``: ``touched`` (the keys each batch touched, with running counts), ``clean``
+(kept rows), ``quality`` (per-batch counts), ``monthly`` (per-batch partial aggregates per
+(city, year, month)) and ``late`` (the side table).
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.config import ARCHIVE_DAILY_MEASURES, DEFAULT_THRESHOLDS, ComfortThresholds
@@ -34,13 +34,17 @@ from almanac.operators import climate, cleaning, overlay, quality
 from almanac.schemas import CLEAN_DAILY, DAILY, DAILY_COLUMNS, RAW_DAILY, with_batch_id
 
 QUALITY_COLUMNS = (
-    "raw_rows", "new_keys", "missing_date", "missing_max", "missing_min", "missing_precipitation",
+    "new_keys", "missing_date", "missing_max", "missing_min", "missing_precipitation",
     "missing_wind", "min_above_max", "negative_precipitation", "negative_wind", "kept_rows",
 )
 
-
-KEYS = T.StructType([T.StructField("city", T.StringType()), T.StructField("time", T.StringType()),
-                     T.StructField("ingest_seq", T.LongType())])
+TOUCHED = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("time", T.StringType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
+    T.StructField("ingest_seq", T.LongType()),
+    *[T.StructField(m, T.StringType()) for m in ARCHIVE_DAILY_MEASURES],
+])
 
 
 def _write_partition(frame: DataFrame, path: str, batch_id: int) -> None:
@@ -54,68 +58,79 @@ def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def _before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows of a state table written by batches before ``batch_id``."""
+    """Rows of a table written by batches before ``batch_id``."""
     return spark.read.schema(with_batch_id(schema)).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def _of_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows a batch wrote to a state table (none when its partition is empty)."""
+    """Rows a batch wrote to a table (none when its partition is empty)."""
     return spark.read.schema(with_batch_id(schema)).parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
+def _all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(with_batch_id(schema)).parquet(path).drop("batch_id")
+
+
 def _state_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """Schemas of the state tables, derived from the operators that fill them."""
+    """Schemas of the tables the stream fills, derived from the operators that fill them."""
     kept = spark.createDataFrame([], CLEAN_DAILY)
     return {
-        "staged": RAW_DAILY,
-        "keys": KEYS,
+        "touched": TOUCHED,
         "clean": CLEAN_DAILY,
         "quality": T.StructType([T.StructField(c, T.LongType()) for c in QUALITY_COLUMNS]),
         "monthly": climate.city_month_partials(overlay.flag_days(kept)).schema,
-        "late": quality.late_arrivals(spark.createDataFrame([], RAW_DAILY)).schema,
     }
 
 
+def landed_rows_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The landed Parquet files arriving in ``source_dir``, as a stream in file order."""
+    return (spark.readStream.schema(RAW_DAILY).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(source_dir))
+
+
+def first_deliveries_stream(rows: DataFrame) -> DataFrame:
+    """Stateful per exact (city, time): first delivery, running deliveries, first and last batch.
+
+    ``current_timestamp()`` is the micro-batch's own timestamp, recorded in the checkpoint, so a
+    replayed batch sees the same value.
+    """
+    return rows.withColumn("_batch_at", F.current_timestamp()).groupBy("city", "time").agg(
+        F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first"),
+        F.count("*").alias("deliveries"),
+        F.min("_batch_at").alias("first_seen"),
+        F.max("_batch_at").alias("last_seen"),
+    )
+
+
 @dataclass(frozen=True)
 class LandedBatchHandler:
-    """The ``foreachBatch`` function of the landed-rows stream."""
+    """The ``foreachBatch`` function: takes the keys a micro-batch touched and extends the tables."""
 
     state_dir: str
     processed_table: str | None = None
-    lateness_days: int = 7
     thresholds: ComfortThresholds = DEFAULT_THRESHOLDS
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def __call__(self, touched: DataFrame, batch_id: int) -> None:
+        spark = touched.sparkSession
         state = self.state_dir
-        _write_partition(batch.select(*RAW_DAILY.fieldNames()), f"{state}/staged", batch_id)
-        rows = _of_batch(spark, f"{state}/staged", RAW_DAILY, batch_id)
-
-        first = F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first")
-        candidates = rows.groupBy("city", "time").agg(first, F.count("*").alias("deliveries")).select(
-            "city", "time", "deliveries", "_first.*")
-        seen = _before(spark, f"{state}/keys", KEYS, batch_id).select("city", "time")
-        new_keys = candidates.join(seen, ["city", "time"], "left_anti").select(*KEYS.fieldNames())
-        _write_partition(new_keys, f"{state}/keys", batch_id)
-
-        fresh = _of_batch(spark, f"{state}/keys", KEYS, batch_id).select("city", "time", F.lit(True).alias("is_new"))
-        marked = candidates.join(fresh, ["city", "time"], "left")
-        typed = cleaning.coerce_types_keeping(marked, ("deliveries", "is_new"))
-        is_new = F.coalesce(F.col("is_new"), F.lit(False))
-        complete = is_new & cleaning.is_complete()
+        _write_partition(touched.select("city", "time", "deliveries", "first_seen", "last_seen", "_first.*"),
+                         f"{state}/touched", batch_id)
+        keys = _of_batch(spark, f"{state}/touched", TOUCHED, batch_id)
 
+        new = keys.where(F.col("first_seen") == F.col("last_seen"))
+        typed = cleaning.coerce_types(new)
+        complete = cleaning.is_complete()
         kept = cleaning.enrich(typed.where(complete & cleaning.is_plausible())).select(*CLEAN_DAILY.fieldNames())
         _write_partition(kept, f"{state}/clean", batch_id)
         kept = _of_batch(spark, f"{state}/clean", CLEAN_DAILY, batch_id)
 
         counts = typed.agg(
-            F.coalesce(F.sum("deliveries"), F.lit(0)).cast("long").alias("raw_rows"),
-            count_true(is_new).alias("new_keys"),
-            count_true(is_new & F.col("date").isNull()).alias("missing_date"),
-            count_true(is_new & F.col("max_temperature_c").isNull()).alias("missing_max"),
-            count_true(is_new & F.col("min_temperature_c").isNull()).alias("missing_min"),
-            count_true(is_new & F.col("precipitation_mm").isNull()).alias("missing_precipitation"),
-            count_true(is_new & F.col("max_wind_speed_kmh").isNull()).alias("missing_wind"),
+            F.count("*").alias("new_keys"),
+            count_true(F.col("date").isNull()).alias("missing_date"),
+            count_true(F.col("max_temperature_c").isNull()).alias("missing_max"),
+            count_true(F.col("min_temperature_c").isNull()).alias("missing_min"),
+            count_true(F.col("precipitation_mm").isNull()).alias("missing_precipitation"),
+            count_true(F.col("max_wind_speed_kmh").isNull()).alias("missing_wind"),
             count_true(complete & (F.col("min_temperature_c") > F.col("max_temperature_c"))).alias("min_above_max"),
             count_true(complete & (F.col("precipitation_mm") < 0)).alias("negative_precipitation"),
             count_true(complete & (F.col("max_wind_speed_kmh") < 0)).alias("negative_wind"),
@@ -126,8 +141,6 @@ class LandedBatchHandler:
         partials = climate.city_month_partials(overlay.flag_days(kept, self.thresholds))
         _write_partition(partials, f"{state}/monthly", batch_id)
 
-        _write_partition(quality.late_arrivals(rows, self.lateness_days), f"{state}/late", batch_id)
-
         if self.processed_table:
             table = _before(spark, self.processed_table, DAILY, batch_id)
             _write_partition(overlay.insert_absent_days(table, kept), self.processed_table, batch_id)
@@ -138,6 +151,12 @@ def init_processed_table(daily: DataFrame, table_path: str) -> None:
     _write_partition(daily.select(*DAILY_COLUMNS), table_path, -1)
 
 
+def prepare_state(spark: SparkSession, state_dir: str) -> None:
+    """Creates the stream's tables if they do not exist yet."""
+    for name, schema in _state_schemas(spark).items():
+        _ensure_table(spark, f"{state_dir}/{name}", schema)
+
+
 def start_landed_stream(
     spark: SparkSession,
     source_dir: str,
@@ -147,24 +166,30 @@ def start_landed_stream(
     lateness_days: int = 7,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Starts the stream over Parquet files of landed rows arriving in ``source_dir``.
+) -> list[StreamingQuery]:
+    """Starts both streaming queries over Parquet files of landed rows arriving in ``source_dir``.
 
-    With ``available_now`` it processes what is there, in batches of ``max_files_per_trigger`` files,
-    and stops; started again with the same ``checkpoint_dir`` it carries on with new files only.
+    With ``available_now`` they process what is there, in batches of ``max_files_per_trigger`` files,
+    and stop; started again with the same ``checkpoint_dir`` they carry on with new files only.
     ``processed_table``, when given, must have been stored with :func:`init_processed_table`.
     """
-    for name, schema in _state_schemas(spark).items():
-        _ensure_table(spark, f"{state_dir}/{name}", schema)
-    stream = spark.readStream.schema(RAW_DAILY).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    handler = LandedBatchHandler(state_dir, processed_table, lateness_days)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    prepare_state(spark, state_dir)
 
+    def trigger(writer):
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
-def _all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(with_batch_id(schema)).parquet(path).drop("batch_id")
+    keys = first_deliveries_stream(landed_rows_stream(spark, source_dir, max_files_per_trigger))
+    cleaning_query = trigger(
+        keys.writeStream.outputMode("update")
+        .foreachBatch(LandedBatchHandler(state_dir, processed_table))
+        .option("checkpointLocation", f"{checkpoint_dir}/cleaning")
+    ).start()
+    late = quality.late_rows(landed_rows_stream(spark, source_dir, max_files_per_trigger), lateness_days)
+    late_query = trigger(
+        late.writeStream.format("parquet").option("path", f"{state_dir}/late")
+        .option("checkpointLocation", f"{checkpoint_dir}/late")
+    ).start()
+    return [cleaning_query, late_query]
 
 
 def clean_rows(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -173,9 +198,15 @@ def clean_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def quality_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Running quality counts over everything the stream has read."""
+    """Running quality counts over everything the stream has read.
+
+    Raw rows are the latest running delivery count of each key (counts only grow), added up.
+    """
+    per_key = _all(spark, f"{state_dir}/touched", TOUCHED).groupBy("city", "time").agg(
+        F.max("deliveries").alias("raw_rows"))
     q = _all(spark, f"{state_dir}/quality", _state_schemas(spark)["quality"])
-    totals = q.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in QUALITY_COLUMNS])
+    both = per_key.select("raw_rows").unionByName(q, allowMissingColumns=True)
+    totals = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("raw_rows", *QUALITY_COLUMNS)])
     return totals.select(
         "raw_rows", (F.col("raw_rows") - F.col("new_keys")).alias("duplicate_rows"),
         "missing_date", "missing_max", "missing_min", "missing_precipitation", "missing_wind",
@@ -190,8 +221,8 @@ def monthly_summary(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The side table of rows that arrived too late for a time-bounded job."""
-    return _all(spark, f"{state_dir}/late", _state_schemas(spark)["late"]).dropDuplicates(["ingest_seq"])
+    """The side table of rows that arrived too late for a time-bounded job, one row per delivery."""
+    return spark.read.parquet(f"{state_dir}/late").dropDuplicates(["ingest_seq"])
 
 
 def processed_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -36,14 +36,14 @@ def landed_run(spark, sf001, tmp_path_factory):
     landed_stream.init_processed_table(spark.read.parquet(f"{sf001}/daily_weather.parquet"), table)
     for write in writes[:3]:
         write()
-    first = landed_stream.start_landed_stream(spark, f"{base}/source", f"{base}/state", f"{base}/checkpoint",
-                                              processed_table=table, max_files_per_trigger=2)
-    first.awaitTermination()
+    for query in landed_stream.start_landed_stream(spark, f"{base}/source", f"{base}/state", f"{base}/checkpoint",
+                                                   processed_table=table, max_files_per_trigger=2):
+        query.awaitTermination()
     for write in writes[3:]:
         write()
-    second = landed_stream.start_landed_stream(spark, f"{base}/source", f"{base}/state", f"{base}/checkpoint",
-                                               processed_table=table, max_files_per_trigger=1)
-    second.awaitTermination()
+    for query in landed_stream.start_landed_stream(spark, f"{base}/source", f"{base}/state", f"{base}/checkpoint",
+                                                   processed_table=table, max_files_per_trigger=1):
+        query.awaitTermination()
     return raw, base, table
 
 
@@ -93,17 +93,37 @@ def test_late_rows_are_routed_to_the_side_table(spark, landed_run):
                      quality.late_arrivals(raw).collect())
 
 
-def test_replaying_a_batch_replaces_its_output(spark, sf001, tmp_path_factory):
+class _FailsOnceAfter:
+    """Runs the batch function, then fails once after batch ``fail_at`` has written its output, as if
+    the driver died before the batch was committed."""
+
+    def __init__(self, handler, fail_at):
+        self.handler, self.fail_at, self.failed = handler, fail_at, False
+
+    def __call__(self, frame, batch_id):
+        self.handler(frame, batch_id)
+        if batch_id == self.fail_at and not self.failed:
+            self.failed = True
+            raise RuntimeError("made-up failure after the batch's writes")
+
+
+def test_a_batch_replayed_after_a_failure_adds_nothing_twice(spark, sf001, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("replay"))
     raw = spark.read.parquet(f"{sf001}/raw_daily.parquet")
-    middle = raw.approxQuantile("ingest_seq", [0.5], 0.0)[0]
-    handler = landed_stream.LandedBatchHandler(f"{base}/state")
-    for name, schema in landed_stream._state_schemas(spark).items():
-        landed_stream._ensure_table(spark, f"{base}/state/{name}", schema)
-    handler(raw.where(F.col("ingest_seq") <= middle), 0)
-    later = raw.where(F.col("ingest_seq") > middle)
-    handler(later, 1)
-    handler(later, 1)
+    for write in _land_in_ranges(raw, "ingest_seq", f"{base}/source", 4):
+        write()
+    landed_stream.prepare_state(spark, f"{base}/state")
+    handler = _FailsOnceAfter(landed_stream.LandedBatchHandler(f"{base}/state"), fail_at=1)
+
+    def run():
+        keys = landed_stream.first_deliveries_stream(landed_stream.landed_rows_stream(spark, f"{base}/source", 1))
+        return (keys.writeStream.outputMode("update").foreachBatch(handler)
+                .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+
+    with pytest.raises(Exception):
+        run().awaitTermination()
+    run().awaitTermination()
+    assert handler.failed
     assert_same_rows(landed_stream.clean_rows(spark, f"{base}/state").collect(),
                      cleaning.clean_daily(raw).collect())
     assert landed_stream.quality_counts(spark, f"{base}/state").first().raw_rows == raw.count()
