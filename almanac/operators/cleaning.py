@@ -89,6 +89,11 @@ def coerce_types_keeping(candidates: DataFrame, group: Sequence[str]) -> DataFra
     return with_computed_once(candidates, parsed, (*group, "ingest_seq", "city", "time"))
 
 
+def sort_daily(daily: DataFrame) -> DataFrame:
+    """The processed table in its stored order: city, then date. Used only where rows are written."""
+    return daily.orderBy("city", "date")
+
+
 def processed_columns(clean: DataFrame) -> DataFrame:
     """The 12 processed columns in stored order."""
     return clean.select(*DAILY_COLUMNS)

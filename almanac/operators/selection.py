@@ -10,10 +10,12 @@ combined from those; only the day-level listing joins the day rows themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions import display_date, display_metric
+from almanac.functions import display_date, display_metric, round1
 from almanac.operators import climate, ranking
 
 MODES = ("snapshot", "compare_months", "compare_cities")
@@ -34,6 +36,43 @@ def chosen_sets(selections: DataFrame) -> DataFrame:
     return chosen.withColumns({"chosen_cities": n_c.cast("int"), "chosen_months": n_m.cast("int"), "mode": mode})
 
 
+def filter_selection(days: DataFrame, cities: Sequence[str], months: Sequence[int]) -> DataFrame:
+    """The days of one interactive selection: chosen cities and chosen months, all years. An empty
+    list chooses nothing."""
+    return days.where(F.col("city").isin(list(cities)) & F.col("month").isin(list(months)))
+
+
+def filter_cities(days: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """The days of the chosen cities in every month: what the charts of a selection draw, whatever
+    months were chosen."""
+    return days.where(F.col("city").isin(list(cities)))
+
+
+def chosen_city_rows(chosen: DataFrame) -> DataFrame:
+    """One row per selection and chosen city; months play no part."""
+    return chosen.where(F.size("months") > 0).select("selection_id", F.explode("cities").alias("city"))
+
+
+def selection_annual_profile(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
+    """Per selection, the typical year of each chosen city over all months (the charts ignore the
+    month choice)."""
+    stats = climate.with_metrics(chosen_city_rows(chosen).join(month_parts, "city"))
+    return stats.select(
+        "selection_id", "city", "month", "average_temperature_c", "total_precipitation_mm",
+        F.col("friendly_days").alias("travel_friendly_days"), F.col("days").alias("total_days"),
+        "travel_friendly_percent",
+    )
+
+
+def selection_average_monthly_precipitation(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
+    """Per selection, each chosen city's mean of yearly precipitation totals per calendar month, one
+    decimal (the rain chart of the selection)."""
+    rows = chosen_city_rows(chosen).join(month_parts, "city")
+    mean_of_years = F.col("precipitation_sum").cast("decimal(28,6)") / F.col("years").cast("decimal(20,0)")
+    return rows.select("selection_id", "city", "month",
+                       round1(mean_of_years.cast("double")).alias("average_monthly_precipitation_mm"))
+
+
 def chosen_pairs(chosen: DataFrame) -> DataFrame:
     """One row per selection and chosen (city, month), carrying the mode."""
     return (

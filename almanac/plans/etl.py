@@ -80,7 +80,7 @@ def export_daily_csv(spark: SparkSession, tables_dir: str, csv_dir: str | None =
     """Writes the processed table as CSV and returns it as read back, ordered by city then date."""
     path = csv_dir or f"{run_dir(spark, 'export_daily_csv')}/daily_csv"
     interchange.write_daily_csv(read_table(spark, tables_dir, "daily_weather"), path)
-    return interchange.read_daily_csv(spark, path).orderBy("city", "date")
+    return cleaning.sort_daily(interchange.read_daily_csv(spark, path))
 
 
 def preview_daily(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:
@@ -88,7 +88,7 @@ def preview_daily(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFr
 
     A top-k: each task keeps its own first ``rows`` and only those meet, so nothing is fully sorted.
     """
-    return read_table(spark, tables_dir, "daily_weather").orderBy("city", "date").limit(rows)
+    return cleaning.sort_daily(read_table(spark, tables_dir, "daily_weather")).limit(rows)
 
 
 def valid_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

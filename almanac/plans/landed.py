@@ -34,7 +34,7 @@ def clean_with_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> tupl
         "ingest_seq", *DAILY_COLUMNS)
     stage_counts = quality.stage_counts_by_city(typed)
     stage_counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/stage_counts")
-    kept.orderBy("city", "date").select(*DAILY_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/daily")
+    cleaning.sort_daily(kept.select(*DAILY_COLUMNS)).write.mode("overwrite").parquet(f"{out_dir}/daily")
     audit = quality.final_audit(spark.read.schema(DAILY).parquet(f"{out_dir}/daily"))
     audit.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/final_audit")
     return kept, _report(spark, out_dir)

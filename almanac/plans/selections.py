@@ -37,6 +37,17 @@ def selection_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return selection.selection_monthly_summary(_chosen(spark, tables_dir), _month_parts(spark, tables_dir))
 
 
+def selection_annual_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The temperature and comfort chart data of every selection: its cities' typical year."""
+    return selection.selection_annual_profile(_chosen(spark, tables_dir), _month_parts(spark, tables_dir))
+
+
+def selection_average_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rain chart data of every selection: its cities' mean monthly precipitation."""
+    return selection.selection_average_monthly_precipitation(_chosen(spark, tables_dir),
+                                                             _month_parts(spark, tables_dir))
+
+
 def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical conditions, best months or best destinations for every saved selection."""
     return selection.recommend(_chosen(spark, tables_dir), _month_parts(spark, tables_dir))

@@ -149,3 +149,25 @@ SELECT * FROM snap UNION ALL SELECT * FROM months UNION ALL SELECT * FROM cities
 UNMATCHED_SELECTION_CITIES_SQL = f"""WITH {CHOSEN_CTE}
 SELECT selection_id, city FROM chosen_cities
 WHERE city IS NOT NULL AND city NOT IN (SELECT DISTINCT city FROM days)"""
+
+
+SELECTION_CITY_MONTHS_CTE = f"""{CHOSEN_CTE},
+sel_city_days AS (
+  SELECT c.selection_id, d.*
+  FROM chosen_cities c JOIN days d ON d.city = c.city
+  WHERE c.selection_id IN (SELECT selection_id FROM chosen_months)
+)"""
+
+SELECTION_ANNUAL_PROFILE_SQL = f"""WITH {SELECTION_CITY_MONTHS_CTE}
+SELECT selection_id, city, CAST(month AS INTEGER) AS month, avg(average_temperature_c) AS average_temperature_c,
+       sum(precipitation_mm) AS total_precipitation_mm,
+       CAST(count_if(is_travel_friendly_day) AS BIGINT) AS travel_friendly_days, CAST(count(*) AS BIGINT) AS total_days,
+       {_pct('count_if(is_travel_friendly_day)', 'count(*)')} AS travel_friendly_percent
+FROM sel_city_days GROUP BY selection_id, city, month"""
+
+SELECTION_AVERAGE_MONTHLY_PRECIPITATION_SQL = f"""WITH {SELECTION_CITY_MONTHS_CTE}
+SELECT selection_id, city, CAST(month AS INTEGER) AS month,
+       round_even(avg(total) * 10, 0) / 10 + 0.0 AS average_monthly_precipitation_mm
+FROM (SELECT selection_id, city, month, year, sum(precipitation_mm) AS total FROM sel_city_days
+      GROUP BY selection_id, city, month, year)
+GROUP BY selection_id, city, month"""

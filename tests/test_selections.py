@@ -14,6 +14,8 @@ CASES = [
     ("selection_monthly_summary", selections_sql.SELECTION_MONTHLY_SUMMARY_SQL),
     ("recommend", selections_sql.RECOMMEND_SQL),
     ("unmatched_selection_cities", selections_sql.UNMATCHED_SELECTION_CITIES_SQL),
+    ("selection_annual_profile", selections_sql.SELECTION_ANNUAL_PROFILE_SQL),
+    ("selection_average_monthly_precipitation", selections_sql.SELECTION_AVERAGE_MONTHLY_PRECIPITATION_SQL),
 ]
 
 
@@ -35,3 +37,15 @@ def test_recommend_display_formats_each_value(spark, sf001):
             assert r.display_value == f"{r.value:.1f}°C"
         else:
             assert r.display_value == f"{r.value:.1f} mm"
+
+
+def test_single_selection_filters(spark, sf001):
+    from almanac.operators import selection
+    from almanac.plans.days import load_combined_days
+
+    days = load_combined_days(spark, sf001)
+    city = days.select("city").orderBy("city").first().city
+    picked = selection.filter_selection(days, [city], [1, 7])
+    assert {(r.city, r.month) for r in picked.select("city", "month").distinct().collect()} <= {(city, 1), (city, 7)}
+    assert selection.filter_selection(days, [], [1]).count() == 0
+    assert selection.filter_cities(days, [city]).count() == days.where(f"city = '{city}'").count()
