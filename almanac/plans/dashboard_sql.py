@@ -2,6 +2,8 @@
 
 Tests run each statement and compare it with the job of the same name. The SQL states the results
 directly, with plain floating-point sums; the jobs accumulate exactly, so values agree to rounding.
+Where a result is rounded after averaging, the statement sums exactly as well, since a float sum can
+land on either side of a half.
 """
 
 # Combined days: the stored table plus the merged overlay of additions, flagged.
@@ -58,10 +60,11 @@ monthly_pct AS (
   FROM monthly
 ),
 yearly AS (
-  SELECT city, month, year, sum(precipitation_mm) AS total FROM days GROUP BY city, month, year
+  SELECT city, month, year, sum(CAST(precipitation_mm AS DECIMAL(18, 6))) AS total
+  FROM days GROUP BY city, month, year
 ),
 yearly_mean AS (
-  SELECT city, month, avg(total) AS mean_total FROM yearly GROUP BY city, month
+  SELECT city, month, CAST(sum(total) AS DOUBLE) / count(*) AS mean_total FROM yearly GROUP BY city, month
 )"""
 
 ANNUAL_PROFILE_SQL = f"""WITH {MONTHLY_CTE}
@@ -80,7 +83,8 @@ SELECT m.city, CAST(m.month AS INTEGER) AS month, m.average_temperature_c, m.tra
 FROM monthly_pct m JOIN yearly_mean y USING (city, month)"""
 
 PRECIPITATION_BY_YEAR_MONTH_SQL = f"""WITH {MONTHLY_CTE}
-SELECT city, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, total AS total_precipitation_mm
+SELECT city, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       CAST(total AS DOUBLE) AS total_precipitation_mm
 FROM yearly"""
 
 AVERAGE_MONTHLY_PRECIPITATION_SQL = f"""WITH {MONTHLY_CTE}

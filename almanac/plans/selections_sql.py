@@ -167,7 +167,7 @@ FROM sel_city_days GROUP BY selection_id, city, month"""
 
 SELECTION_AVERAGE_MONTHLY_PRECIPITATION_SQL = f"""WITH {SELECTION_CITY_MONTHS_CTE}
 SELECT selection_id, city, CAST(month AS INTEGER) AS month,
-       round_even(avg(total) * 10, 0) / 10 + 0.0 AS average_monthly_precipitation_mm
-FROM (SELECT selection_id, city, month, year, sum(precipitation_mm) AS total FROM sel_city_days
-      GROUP BY selection_id, city, month, year)
+       round_even(CAST(sum(total) AS DOUBLE) / count(*) * 10, 0) / 10 + 0.0 AS average_monthly_precipitation_mm
+FROM (SELECT selection_id, city, month, year, sum(CAST(precipitation_mm AS DECIMAL(18, 6))) AS total
+      FROM sel_city_days GROUP BY selection_id, city, month, year)
 GROUP BY selection_id, city, month"""
