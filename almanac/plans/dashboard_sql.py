@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the dashboard jobs, over the stored tables as named views.
+"""Result SQL (DuckDB dialect) of the dashboard jobs, over the stored tables as named views.
 
 Tests run each statement and compare it with the job of the same name. The SQL states the results
 directly, with plain floating-point sums; the jobs accumulate exactly, so values agree to rounding.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the archive, place-search and overlay jobs."""
+"""Result SQL (DuckDB dialect) of the archive, place-search and overlay jobs."""
 
 from almanac.plans.landed_sql import TYPED_CANDIDATES_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the climate-pattern jobs whose results can be stated exactly.
+"""Result SQL (DuckDB dialect) of the climate-pattern jobs whose results can be stated exactly.
 
 The nearest-destination statement compares every pair of cities; it is a brute-force check of the
 grid search, affordable only on test-sized tables.

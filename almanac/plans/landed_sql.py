@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the jobs over landed rows, over the stored tables as named views."""
+"""Result SQL (DuckDB dialect) of the jobs over landed rows, over the stored tables as named views."""
 
 # First delivery of each exact (city, time), typed. A day must be year-month-day text naming a real
 # date; a measure must read as a finite number.

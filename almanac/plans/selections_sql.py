@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the selection jobs, stated over the day rows directly."""
+"""Result SQL (DuckDB dialect) of the selection jobs, stated over the day rows directly."""
 
 from almanac.plans.dashboard_sql import COMBINED_DAYS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of what the landed-rows stream holds once the whole feed is read."""
+"""Result SQL (DuckDB dialect) of what the landed-rows stream holds once the whole feed is read."""
 
 from almanac.plans.landed_sql import CLEAN_DAILY_SQL, TYPED_CANDIDATES_CTE, UPSERT_DAILY_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of what the response stream holds once every response is read."""
+"""Result SQL (DuckDB dialect) of what the response stream holds once every response is read."""
 
 from almanac.plans.etl_sql import FLATTEN_DAILY_SQL
 

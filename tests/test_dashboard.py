@@ -1,4 +1,4 @@
-"""Dashboard jobs against their reference SQL on the sf0.01 tables."""
+"""Dashboard jobs against their result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql, ordered):
+def test_matches_result_sql(spark, sf001, name, sql, ordered):
     actual = getattr(dashboard, name)(spark, sf001).collect()
     assert_same_rows(actual, duck(sf001, sql), ordered=ordered)

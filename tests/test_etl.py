@@ -1,4 +1,4 @@
-"""Archive, place-search and overlay jobs against their reference SQL on the sf0.01 tables."""
+"""Archive, place-search and overlay jobs against their result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_result_sql(spark, sf001, name, sql):
     actual = getattr(etl, name)(spark, sf001).collect()
     assert_same_rows(actual, duck(sf001, sql))
 
@@ -56,7 +56,7 @@ def test_reading_a_missing_csv_path_fails(spark, scratch_dir):
         read_daily_csv(spark, f"{scratch_dir}/absent").count()
 
 
-def test_build_daily_matches_reference_sql(spark, sf001, scratch_dir):
+def test_build_daily_matches_result_sql(spark, sf001, scratch_dir):
     built = etl.build_daily(spark, sf001, scratch_dir)
     assert_same_rows(built.collect(), duck(sf001, etl_sql.BUILD_DAILY_SQL))
     assert os.path.isdir(f"{scratch_dir}/landing/documents")

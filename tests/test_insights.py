@@ -1,4 +1,4 @@
-"""Climate-pattern jobs: reference SQL where the result is exact, brute force or properties otherwise."""
+"""Climate-pattern jobs: result SQL where the result is exact, brute force or properties otherwise."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_result_sql(spark, sf001, name, sql):
     actual = getattr(insights, name)(spark, sf001).collect()
     assert_same_rows(actual, duck(sf001, sql))
 

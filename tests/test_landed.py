@@ -1,4 +1,4 @@
-"""Jobs over landed rows against their reference SQL on the sf0.01 tables."""
+"""Jobs over landed rows against their result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_result_sql(spark, sf001, name, sql):
     actual = getattr(landed, name)(spark, sf001).collect()
     assert_same_rows(actual, duck(sf001, sql))
 

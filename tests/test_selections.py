@@ -1,4 +1,4 @@
-"""Selection jobs against their reference SQL on the sf0.01 tables."""
+"""Selection jobs against their result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_result_sql(spark, sf001, name, sql):
     actual = getattr(selections, name)(spark, sf001).collect()
     assert_same_rows(actual, duck(sf001, sql))
 
