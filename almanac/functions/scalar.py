@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accumulator type of exact sums: every measure carries at most six decimals.
@@ -122,7 +122,7 @@ def count_true(c: Column | str) -> Column:
     return F.count_if(col_(c)).cast("long")
 
 
-def with_computed_once(frame, columns: dict[str, Column], keep: Sequence[str]):
+def with_computed_once(frame: DataFrame, columns: dict[str, Column], keep: Sequence[str]) -> DataFrame:
     """``frame``'s ``keep`` columns plus ``columns``, each expression evaluated once per row.
 
     Catalyst pushes a filter below the projection that computes its columns and copies each

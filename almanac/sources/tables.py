@@ -23,12 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only when the session names none (a local run)
-    is a fresh private folder created and set.
+    It is the session's ``spark.checkpoint.dir``. Only a local session that names none gets a fresh
+    private folder; on a cluster an unset folder is an error, since a machine-local folder would not
+    be visible to the other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="almanac-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

@@ -162,3 +162,13 @@ def test_onboarding_with_a_stand_in_service(spark, scratch_dir, sf001):
     base_rows = spark.read.parquet(f"{sf001}/daily_weather.parquet").count()
     assert combined.count() == base_rows + 2
     assert combined.where(F.col("source") == "added").select("city").distinct().count() == 2
+
+
+def test_base_job_from_requests_to_processed_table(spark, scratch_dir):
+    locations = onboarding.default_locations(spark)
+    assert [r.city for r in locations.orderBy("location_id").collect()] == ["Tel Aviv", "New York", "London", "Bangkok"]
+    built = onboarding.run_base_job(spark, locations, _FailingForOne(), "run-3", f"{scratch_dir}/base")
+    rows = built.collect()
+    assert sorted(r.city for r in rows) == ["Bangkok", "London", "New York", "Tel Aviv"]
+    assert all(r.average_temperature_c == 3.0 and r.month_name == "January" for r in rows)
+    assert os.path.isdir(f"{scratch_dir}/base/landing/documents/city_slug=tel_aviv")
