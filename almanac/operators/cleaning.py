@@ -105,16 +105,17 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     ``duplicate``: an earlier delivery has the same exact (city, time); ``missing``: the day or a
     measure cannot be read; ``invalid``: min above max, or negative precipitation or wind.
     The earliest delivery per key is an aggregate (combined map-side) joined back on the key, so a
-    hot key is split by adaptive skew-join handling rather than gathered in one window task.
+    hot key is split by adaptive skew-join handling rather than gathered in one window task. Exact
+    copies of a delivery give equal rows and are made distinct last, among the dropped rows only.
     """
-    deliveries = raw.dropDuplicates(["ingest_seq"])
     firsts = raw.groupBy("city", "time").agg(F.min("ingest_seq").alias("_first_seq"))
     parsed = {"date": parse_day("time"), **{dst: parse_measure(src) for src, dst in MEASURE_COLUMNS.items()}}
-    typed = with_computed_once(deliveries.join(firsts, ["city", "time"]), parsed,
+    typed = with_computed_once(raw.join(firsts, ["city", "time"]), parsed,
                                ("ingest_seq", "city", "time", "_first_seq"))
     reason = (
         F.when(F.col("ingest_seq") > F.col("_first_seq"), F.lit("duplicate"))
         .when(~is_complete(), F.lit("missing"))
         .when(~is_plausible(), F.lit("invalid"))
     )
-    return typed.select("ingest_seq", "city", "time", reason.alias("reason")).where(F.col("reason").isNotNull())
+    dropped = typed.select("ingest_seq", "city", "time", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return dropped.dropDuplicates()

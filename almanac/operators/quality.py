@@ -149,9 +149,11 @@ def late_arrivals(raw: DataFrame, lateness_days: int = 7) -> DataFrame:
     """Distinct landed rows that arrived more than ``lateness_days`` after the end of their day.
 
     The end of a day is the next day at 00:00 UTC. Computed in epoch microseconds, so the session
-    time zone cannot move it. ``days_late`` counts whole days after the end of the day.
+    time zone cannot move it. ``days_late`` counts whole days after the end of the day. Rows are
+    filtered first and only the few late ones are made distinct (repeated deliveries of one
+    ``ingest_seq`` are exact copies), so the landed table itself is never shuffled.
     """
-    return late_rows(raw.dropDuplicates(["ingest_seq"]), lateness_days)
+    return late_rows(raw, lateness_days).dropDuplicates()
 
 
 def late_rows(raw: DataFrame, lateness_days: int = 7) -> DataFrame:
