@@ -118,14 +118,16 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
 
 
 def date_spelling_collisions(daily: DataFrame) -> DataFrame:
-    """(city, date) pairs stored more than once; ``identical`` when all their rows agree."""
+    """(city, date) pairs stored more than once; ``identical`` when all their rows agree.
+
+    All rows of a pair agree exactly when the smallest and the largest whole-row struct are equal,
+    so one aggregate (combined map-side) answers both questions.
+    """
     whole = F.struct(*DAILY_COLUMNS)
-    per_version = daily.groupBy("city", "date", whole.alias("r")).agg(F.count("*").alias("n"))
-    return (
-        per_version.groupBy("city", "date")
-        .agg(F.sum("n").cast("long").alias("rows"), (F.count("*") == 1).alias("identical"))
-        .where(F.col("rows") > 1)
-    )
+    per_key = daily.groupBy("city", "date").agg(
+        F.count("*").alias("rows"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    return per_key.where(F.col("rows") > 1).select(
+        "city", "date", "rows", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def coverage_gaps(daily: DataFrame) -> DataFrame:
