@@ -25,6 +25,7 @@ from almanac.functions import (
     tenths,
 )
 from almanac.operators import climate
+from almanac.sources.tables import run_dir
 
 
 def anomaly_days(days: DataFrame, min_rows: int = 30, threshold: float = 3.0) -> DataFrame:
@@ -155,27 +156,41 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
     temperature profiles (Euclidean distance), nearest first, ties to the first name. Distances
     rank at nine decimals, so rounding noise in the doubles cannot break a tie.
 
-    Exact without comparing all pairs: cities are placed in a grid over three orthonormal
-    projections of their profiles and compared only with cities in the 27 surrounding cells (the first
-    cell width, unless given, puts about one city in each cell). A
-    city's answer is final once its ``neighbours``-th distance is within the cell width (any city
-    outside the surrounding cells is farther than that) or it has seen every other city; the rest go
-    to the next round with the cell width doubled. Each round's state is checkpointed to the shared
-    folder, so lineage does not grow with the rounds.
+    Exact without comparing all pairs. Cities with identical profiles become one point carrying its
+    first ``neighbours + 1`` names (a per-profile top-k, limited before the shuffle), so a crowd of
+    identical profiles costs no more than one city. Points are placed in a grid over three
+    orthonormal projections of their profiles and compared only with points in the 27 surrounding
+    cells (the first cell width, unless given, puts about one point in each cell). A point's answer
+    is final once its ``neighbours``-th nearest name is within the cell width (anything outside the
+    surrounding cells is farther than that) or it has seen every other point; the rest go to the
+    next round with the cell width doubled. Settled answers are appended to a table in the shared
+    folder and the unsettled points are checkpointed there, so lineage does not grow with the
+    rounds. A city's answer merges the other names of its own point (distance 0) with its point's
+    nearest names elsewhere.
     """
-    profiles = monthly_profiles(partials).select(
-        "city", "profile", *[_projection(F.col("profile"), k).alias(f"p{k}") for k in range(3)]).checkpoint()
-    spread = profiles.agg(F.count("*").alias("n"), *[(F.max(f"p{k}") - F.min(f"p{k}")).alias(f"r{k}") for k in range(3)]).first()
+    k = neighbours
+    profiles = monthly_profiles(partials)
+    by_name = Window.partitionBy("profile").orderBy("city")
+    first_names = profiles.withColumn("_r", F.row_number().over(by_name)).where(F.col("_r") <= k + 1)
+    points = (
+        first_names.groupBy("profile").agg(F.sort_array(F.collect_list("city")).alias("names"))
+        .select(F.col("names")[0].alias("point"), "names", "profile",
+                *[_projection(F.col("profile"), j).alias(f"p{j}") for j in range(3)])
+        .checkpoint()
+    )
+    spread = points.agg(F.count("*").alias("n"), *[(F.max(f"p{j}") - F.min(f"p{j}")).alias(f"r{j}") for j in range(3)]).first()
     total = spread["n"]
     if initial_cell is None:
-        # About one city per cell of the first grid: the widest projection range over the cube root
-        # of the number of cities.
-        widest = max((spread[f"r{k}"] or 0.0) for k in range(3))
+        # About one point per cell of the first grid: the widest projection range over the cube root
+        # of the number of points.
+        widest = max((spread[f"r{j}"] or 0.0) for j in range(3))
         initial_cell = max(widest / max(total, 1) ** (1 / 3), 1e-6)
-    empty = profiles.select("city", F.lit(1).alias("rank"), F.lit("").alias("neighbour"),
-                            F.lit(0.0).alias("distance")).limit(0)
-    found = [empty]
-    pending = profiles.select("city")
+
+    spark = points.sparkSession
+    answers = f"{run_dir(spark, 'similar_destinations')}/answers"
+    answer_schema = "point string, neighbour string, distance double"
+    spark.createDataFrame([], answer_schema).write.mode("append").parquet(answers)
+    pending = points.select("point")
     width = float(initial_cell)
     offsets = F.array(*[
         F.struct(F.lit(a).alias("d0"), F.lit(b).alias("d1"), F.lit(c).alias("d2"))
@@ -185,36 +200,56 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
         F.zip_with(F.col("a.profile"), F.col("b.profile"), lambda x, y: (x - y) * (x - y)),
         F.lit(0.0), lambda acc, v: acc + v))
     for _ in range(max_rounds if total > 1 else 0):
-        cells = profiles.select("city", "profile", *[F.floor(F.col(f"p{k}") / width).alias(f"c{k}") for k in range(3)])
+        cells = points.select("point", "names", "profile", *[F.floor(F.col(f"p{j}") / width).alias(f"c{j}") for j in range(3)])
         probes = (
-            cells.join(pending, "city", "left_semi")
-            .select("city", "profile", *[f"c{k}" for k in range(3)], F.explode(offsets).alias("o"))
-            .select("city", "profile", *[(F.col(f"c{k}") + F.col(f"o.d{k}")).alias(f"c{k}") for k in range(3)])
+            cells.join(pending, "point", "left_semi")
+            .select("point", "profile", *[f"c{j}" for j in range(3)], F.explode(offsets).alias("o"))
+            .select("point", "profile", *[(F.col(f"c{j}") + F.col(f"o.d{j}")).alias(f"c{j}") for j in range(3)])
         )
         pairs = probes.alias("a").join(
-            cells.alias("b"), [F.col(f"a.c{k}") == F.col(f"b.c{k}") for k in range(3)]
-        ).where(F.col("a.city") != F.col("b.city"))
-        scored = pairs.select(F.col("a.city").alias("city"), F.col("b.city").alias("neighbour"), distance.alias("distance"))
+            cells.alias("b"), [F.col(f"a.c{j}") == F.col(f"b.c{j}") for j in range(3)]
+        ).where(F.col("a.point") != F.col("b.point")).select(
+            F.col("a.point").alias("point"), F.col("b.names").alias("names"), distance.alias("distance"))
+        named = pairs.select(
+            "point", "distance", F.count("*").over(Window.partitionBy("point")).alias("seen"),
+            F.explode(F.slice("names", 1, k)).alias("neighbour"))
         ranked = (
-            scored.withColumn("rank", F.row_number().over(
-                Window.partitionBy("city").orderBy(F.round("distance", 9), "neighbour")))
-            .withColumn("seen", F.count("*").over(Window.partitionBy("city")))
-            .where(F.col("rank") <= neighbours)
+            named.withColumn("rank", F.row_number().over(
+                Window.partitionBy("point").orderBy(F.round("distance", 9), "neighbour")))
+            .where(F.col("rank") <= k)
         )
-        last = ranked.groupBy("city").agg(F.max("distance").alias("d"), F.max("rank").alias("r"),
-                                          F.max("seen").alias("seen"))
-        done = last.where(((F.col("r") == neighbours) & (F.col("d") <= width * (1 - 1e-9))) | (F.col("seen") == total - 1))
-        answered = ranked.join(done.select("city"), "city", "left_semi").select(
-            "city", "rank", "neighbour", "distance").checkpoint()
-        found.append(answered)
-        pending = pending.join(answered.select("city"), "city", "left_anti").checkpoint()
+        last = ranked.groupBy("point").agg(F.max("distance").alias("d"), F.max("rank").alias("r"),
+                                           F.max("seen").alias("seen"))
+        done = last.where(((F.col("r") == k) & (F.col("d") <= width * (1 - 1e-9))) | (F.col("seen") == total - 1))
+        ranked.join(done.select("point"), "point", "left_semi").select(
+            "point", "neighbour", "distance").write.mode("append").parquet(answers)
+        settled = spark.read.schema(answer_schema).parquet(answers).select("point").distinct()
+        pending = points.select("point").join(settled, "point", "left_anti").checkpoint()
         if pending.count() == 0:
             break
         width *= 2
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select("city", F.col("rank").cast("int").alias("rank"), "neighbour", "distance")
+
+    elsewhere = spark.read.schema(answer_schema).parquet(answers)
+    nearest = elsewhere.groupBy("point").agg(
+        F.collect_list(F.struct(F.col("neighbour").alias("name"), "distance")).alias("others"))
+    cities = profiles.join(points.select("profile", "point", "names"), "profile")
+    same = F.transform(F.filter("names", lambda n: n != F.col("city")),
+                       lambda n: F.struct(n.alias("name"), F.lit(0.0).alias("distance")))
+    candidates = F.concat(same, F.coalesce(F.col("others"), F.array().cast(
+        "array<struct<name:string,distance:double>>")))
+
+    def closer(x, y):
+        dx, dy = F.round(x["distance"], 9), F.round(y["distance"], 9)
+        return (F.when(dx < dy, -1).when(dx > dy, 1)
+                .when(x["name"] < y["name"], -1).when(x["name"] > y["name"], 1).otherwise(0))
+
+    best = F.slice(F.array_sort(candidates, closer), 1, k)
+    return (
+        cities.join(nearest, "point", "left")
+        .select("city", F.posexplode(best).alias("pos", "n"))
+        .select("city", (F.col("pos") + 1).cast("int").alias("rank"), F.col("n.name").alias("neighbour"),
+                F.col("n.distance").alias("distance"))
+    )
 
 
 def climate_clusters(partials: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:

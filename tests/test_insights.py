@@ -52,6 +52,24 @@ def test_similar_destinations_with_many_close_profiles(spark):
             assert math.isclose(got[(city, rank)][1], math.sqrt(12) * gap / 10, abs_tol=1e-9)
 
 
+def test_similar_destinations_with_a_crowd_of_identical_profiles(spark):
+    # Made-up profiles: 30 cities share one profile exactly, five others are spread out.
+    levels = {f"same{i:02d}": 0 for i in range(30)}
+    levels.update({f"other{i}": 5 + 3 * i for i in range(5)})
+    rows = [(city, 2024, month, 1, (tenths + month) / 10) for city, tenths in levels.items() for month in range(1, 13)]
+    partials = spark.createDataFrame(rows, "city string, year int, month int, days long, t double").select(
+        "city", "year", "month", "days", F.lit(0).cast("long").alias("rainy_days"),
+        F.lit(0).cast("long").alias("friendly_days"), F.lit(0).cast("decimal(28,6)").alias("precipitation_sum"),
+        F.col("t").cast("decimal(28,6)").alias("temperature_sum"), F.lit(0).cast("long").alias("temperature_tenths"),
+        F.lit(0).cast("long").alias("temperature_tenths_square"), F.lit(0.0).alias("min_temperature"),
+        F.lit(0.0).alias("max_temperature"), F.lit(0.0).alias("max_wind"))
+    got = {(r.city, r.rank): r.neighbour for r in patterns.similar_destinations(partials).collect()}
+    assert len(got) == 3 * len(levels)
+    for city, level in levels.items():
+        others = sorted((abs(level - lv), name) for name, lv in levels.items() if name != city)
+        assert [got[(city, rank)] for rank in (1, 2, 3)] == [name for _, name in others[:3]]
+
+
 def test_approx_quantiles_are_values_of_the_group_within_rank_bound(spark, sf001):
     days = load_combined_days(spark, sf001).select("city", "month", "average_temperature_c").toPandas()
     got = dashboard.approx_temperature_quantiles(spark, sf001).toPandas()
