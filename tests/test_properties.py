@@ -85,3 +85,51 @@ def test_a_city_with_a_third_of_all_rows_is_combined_map_side(spark):
     assert hot.total_days == len(hot_rows) == 1000
     assert abs(hot.average_temperature_c - sum(r[6] for r in hot_rows) / 1000) < 1e-9
     assert abs(hot.temperature_std_c - float(np.std([r[6] for r in hot_rows], ddof=1))) < 1e-9
+
+
+_PLAIN_NUMBER = __import__("re").compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+
+
+def _python_measure(text):
+    if text is None or not _PLAIN_NUMBER.fullmatch(text):
+        return None
+    value = float(text)
+    return value if value == value and abs(value) != float("inf") else None
+
+
+measure_texts = st.one_of(
+    st.none(),
+    st.floats(allow_nan=True, allow_infinity=True).map(repr),
+    st.integers(-10_000, 10_000).map(str),
+    st.decimals(-1000, 1000, places=1, allow_nan=False).map(str),
+    st.sampled_from(["", "n/a", "NaN", "Infinity", "-Infinity", "1e400", " 12.5 ", "1.5d", "0x1p3", "--1", ".5", "5."]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(measure_texts, min_size=1, max_size=30))
+def test_measure_text_reads_like_a_plain_number_reader(spark, texts):
+    from almanac.functions import parse_measure
+
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    got = [r.v for r in df.select(parse_measure("m").alias("v")).collect()]
+    assert got == [_python_measure(t) for t in texts]
+
+
+_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.text(st.sampled_from(_SPACES), max_size=3),
+                          st.text(min_size=0, max_size=6),
+                          st.text(st.sampled_from(_SPACES), max_size=3)), min_size=1, max_size=20))
+def test_search_terms_are_trimmed_like_python(spark, parts):
+    from almanac.sources.places import valid_search_terms
+    from almanac.schemas import PLACE_SEARCHES
+
+    # Made-up search terms wrapped in white space of every kind Python knows.
+    terms = [lead + core + trail for lead, core, trail in parts]
+    searches = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(terms)], PLACE_SEARCHES)
+    got = {r.search_id: r.term for r in valid_search_terms(searches).collect()}
+    expected = {i: t.strip() for i, t in enumerate(terms) if len(t.strip()) >= 3}
+    assert got == expected
