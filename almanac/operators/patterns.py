@@ -169,6 +169,8 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
     nearest names elsewhere.
     """
     k = neighbours
+    spark = partials.sparkSession
+    answers = f"{run_dir(spark, 'similar_destinations')}/answers"
     profiles = monthly_profiles(partials)
     by_name = Window.partitionBy("profile").orderBy("city")
     first_names = profiles.withColumn("_r", F.row_number().over(by_name)).where(F.col("_r") <= k + 1)
@@ -186,8 +188,6 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
         widest = max((spread[f"r{j}"] or 0.0) for j in range(3))
         initial_cell = max(widest / max(total, 1) ** (1 / 3), 1e-6)
 
-    spark = points.sparkSession
-    answers = f"{run_dir(spark, 'similar_destinations')}/answers"
     answer_schema = "point string, neighbour string, distance double"
     spark.createDataFrame([], answer_schema).write.mode("append").parquet(answers)
     pending = points.select("point")

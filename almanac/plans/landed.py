@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from almanac.operators import cleaning, overlay, quality
 from almanac.operators.cleaning import MEASURES
 from almanac.schemas import DAILY, DAILY_COLUMNS
-from almanac.sources.tables import read_table, run_dir
+from almanac.sources.tables import read_table, run_dir, shared_dir
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +29,7 @@ def clean_with_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> tupl
     audit reads the processed table as written (``out_dir/daily``, overwritten) and is stored in
     ``out_dir/report/final_audit``. Returns the kept rows (with ``ingest_seq``) and the report.
     """
+    shared_dir(spark)
     typed = quality.candidates_with_deliveries(raw).checkpoint(eager=True)
     kept = cleaning.enrich(typed.where(cleaning.is_complete() & cleaning.is_plausible())).select(
         "ingest_seq", *DAILY_COLUMNS)

@@ -142,8 +142,13 @@ class LandedBatchHandler:
         _write_partition(partials, f"{state}/monthly", batch_id)
 
         if self.processed_table:
+            # Only the table rows sharing a (city, date) with this batch matter. The batch's keys are
+            # the small side of a semi-join (broadcast when within the size threshold), so the table
+            # is probed where it lies instead of being shuffled for every batch.
             table = _before(spark, self.processed_table, DAILY, batch_id)
-            _write_partition(overlay.insert_absent_days(table, kept), self.processed_table, batch_id)
+            batch_keys = kept.select("city", "date").distinct()
+            relevant = table.join(batch_keys, ["city", "date"], "left_semi")
+            _write_partition(overlay.insert_absent_days(relevant, kept), self.processed_table, batch_id)
 
 
 def init_processed_table(daily: DataFrame, table_path: str) -> None:
