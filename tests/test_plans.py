@@ -52,3 +52,11 @@ def test_selective_jobs_push_filters_and_prune_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200), IsNotNull(payload)" in plan
     plan = _plan(dashboard.annual_profile(spark, sf001))
     assert "temperature_range_c" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_recommend_reads_each_day_table_once(spark, sf001):
+    df = selections.recommend(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for table in ("daily_weather.parquet", "added_daily.parquet"):
+        assert len(re.findall(rf"FileScan parquet [^\n]*{re.escape(table)}", final)) == 1, table
