@@ -30,7 +30,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _STRETCH = re.compile(f" ?[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[\\x00-@\\[-`{{-\\x7f]|$)| ?[^{_SPACE}]+"
                       f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 #: Stretches whose ids a worker remembers at a time (about 200 bytes each).
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
