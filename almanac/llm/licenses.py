@@ -7,6 +7,9 @@ stretches the rule that stands first wins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +137,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rules = F.array(*[F.struct(F.lit(i).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(float(sure)).alias("sure"), F.lit(expression).alias("expression"))
                       for i, (label, keyword, sure, expression) in enumerate(RULES)])
-    keywords = "|".join(sorted({keyword for _, keyword, _, _ in RULES}))
-    rows = rows.withColumn("tried", F.when(F.col("words").rlike(f" (?:{keywords}) "), F.filter(
-        rules, lambda r: F.contains("words", F.concat(F.lit(" "), r.keyword, F.lit(" "))))))
+    keywords = F.array(*[F.lit(k) for k in sorted({keyword for _, keyword, _, _ in RULES})])
+    rows = rows.withColumn("present", F.filter(
+        keywords, lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k, F.lit(" ")))))
+    rows = rows.withColumn("tried", F.when(F.size("present") > 0, F.filter(
+        rules, lambda r: F.array_contains("present", r.keyword))))
     rows = rows.withColumn("found", F.array_sort(
         F.flatten(F.transform("tried", lambda r: _detections(r, r.priority))),
         lambda a, b: F.coalesce(*[F.when(x < y, -1).when(x > y, 1) for x, y in (
@@ -150,8 +155,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .otherwise(state), lambda state: state.kept)
     rows = rows.withColumn("detections", F.coalesce(outer, F.expr(f"cast(array() as {kind})")))
 
-    rows = rows.withColumn("split", F.when(F.col("words").rlike("|".join(f" {p} " for p, _ in BASE_PHRASES)),
-                                           F.split(F.trim("words"), " ")))
+    has_phrase = reduce(or_, [F.col("words").contains(f" {phrase} ") for phrase, _ in BASE_PHRASES])
+    rows = rows.withColumn("split", F.when(has_phrase, F.split(F.trim("words"), " ")))
     places = F.concat(*[_places_of(phrase.split(), label) for phrase, label in BASE_PHRASES])
     rows = rows.withColumn("base", F.coalesce(F.when(F.col("split").isNotNull(), places), F.expr(
         "cast(array() as array<struct<start: int, label: string>>)")))
