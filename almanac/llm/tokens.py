@@ -30,7 +30,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _STRETCH = re.compile(f" ?[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[\\x00-@\\[-`{{-\\x7f]|$)| ?[^{_SPACE}]+"
                       f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 #: Stretches whose ids a worker remembers at a time (about 200 bytes each).
-_REMEMBERED = 500_000
+_REMEMBERED = 1_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -55,8 +55,10 @@ class Encoder:
         if len(self.known) > _REMEMBERED:
             self.known = {}
         new = list(set().union(*split).difference(self.known))
-        for stretch, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[stretch] = array("I", e.ids).tobytes()
+        for i in range(0, len(new), 5000):  # what the tokenizer returns is many times larger than the ids
+            some = new[i:i + 5000]
+            for stretch, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[stretch] = array("I", e.ids).tobytes()
         known = self.known.__getitem__
         return [b"".join(map(known, s)) for s in split]
 
@@ -97,9 +99,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     """Encodes every whole text of ``docs``, adds ``end_id`` to each, and writes the ids to ``path`` in
     ascending order of ``doc_id``.
 
-    The files are Parquet, so any store that Spark reaches will do. A row is a block: ``shard`` and ``block``
-    (their order is the order of documents), ``bits`` per id, the documents' ``doc_ids``, their ``starts`` in
-    the block (one more entry at the end) and the packed ``payload``. A null text counts as empty, a null id
+    The files are Parquet, so any store that Spark reaches will do. A row is a block: its ``shard`` (their order is
+    the order of documents), how many ids of the shard stand before it (``first``), ``bits`` per id, the documents'
+    ``doc_ids``, their ``starts`` in the block (one more entry at the end) and the packed ``payload``. A null text counts as empty, a null id
     comes first, repeated rows are all written, and other columns are ignored. No documents, no blocks.
     """
     definition = definition_of(tokenizer)
@@ -107,21 +109,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
-        for block, batch in enumerate(bounded(batches, limit=1 << 20)):
+        first = 0
+        for batch in bounded(batches):
             encoded = [e + end for e in encoder(definition).encode(batch.column(1).to_pylist())]
             starts = np.cumsum([0, *(len(e) // 4 for e in encoded)])
             payload = pack(np.frombuffer(b"".join(encoded), "<u4"), bits)
             yield pa.RecordBatch.from_pylist([{
-                "shard": shard, "block": block, "bits": bits, "doc_ids": batch.column(0).to_pylist(),
+                "shard": shard, "first": first, "bits": bits, "doc_ids": batch.column(0).to_pylist(),
                 "starts": starts.tolist(), "payload": payload}], schema=BLOCK_ARROW)
+            first += int(starts[-1])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, BLOCK_SCHEMA)
      .write.parquet(path))
 
 
-BLOCK_SCHEMA = "shard int, block int, bits int, doc_ids array<long>, starts array<long>, payload binary"
-BLOCK_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("bits", pa.int32()),
+BLOCK_SCHEMA = "shard int, first long, bits int, doc_ids array<long>, starts array<long>, payload binary"
+BLOCK_ARROW = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("bits", pa.int32()),
                          ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())),
                          ("payload", pa.binary())])
 
@@ -130,12 +134,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a written token folder: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers)."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("shard", "block", F.element_at("starts", -1).alias("n"))
-    # A window within each shard and one over the shards' totals, of which there are as many as files.
-    within = sizes.withColumn("before", F.sum("n").over(W.Window.partitionBy("shard").orderBy("block")) - F.col("n"))
-    totals = sizes.groupBy("shard").agg(F.sum("n").alias("total"))
-    shards = totals.select("shard", (F.sum("total").over(W.Window.orderBy("shard")) - F.col("total")).alias("first"))
-    places = within.join(shards, "shard").select("shard", "block", (F.col("first") + F.col("before")).alias("first"))
+    totals = blocks.groupBy("shard").agg(F.max(F.col("first") + F.element_at("starts", -1)).alias("total"))
+    # A window over the shards' totals, of which there are as many as files.
+    shards = totals.select("shard", (F.sum("total").over(W.Window.orderBy("shard")) - F.col("total")).alias("before"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,11 +144,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 starts = np.array(row["starts"])
                 ids = unpack(row["payload"], row["bits"], 0, int(starts[-1])).tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + starts[:-1]),
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + row["first"] + starts[:-1]),
                     pa.array(np.diff(starts)), pa.array([ids[4 * a:4 * b] for a, b in zip(starts, starts[1:])])],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    return (blocks.join(places, ["shard", "block"])
+    return (blocks.join(shards, "shard")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
 
 
