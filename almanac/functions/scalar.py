@@ -27,6 +27,9 @@ DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 _INF = float("inf")
 
+# No measure in °C, mm or km/h comes near this; a larger finite number counts as this much in sums.
+LARGEST = 100_000.0
+
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,9 +45,14 @@ def percent_of_days(days: Column | str, total: Column | str) -> Column:
     return round1(F.try_divide(col_(days).cast("double"), col_(total).cast("double")) * 100.0)
 
 
+def bounded(c: Column | str) -> Column:
+    """A measure within plus or minus ``LARGEST``, so that one absurd value can't overflow a sum."""
+    return F.when(F.abs(col_(c)) > LARGEST, F.signum(col_(c)) * LARGEST).otherwise(col_(c))
+
+
 def exact(c: Column | str) -> Column:
     """A measure as an exact decimal for summation."""
-    return col_(c).cast(EXACT)
+    return bounded(c).cast(EXACT)
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -59,7 +67,7 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
 
 def tenths(c: Column | str) -> Column:
     """A one-decimal measure as a whole number of tenths."""
-    return F.round(col_(c) * 10.0).cast("long")
+    return F.round(bounded(c) * 10.0).cast("long")
 
 
 def sample_std_from_tenths(n: Column | str, s: Column | str, q: Column | str) -> Column:
@@ -108,12 +116,13 @@ def display_metric(c: Column | str, kind: str) -> Column:
     Percentages arrive already rounded to one decimal and are rounded again here, halves to even.
     """
     c = col_(c)
+    # The pattern form of format_number writes no thousands separators.
     if kind == "percent":
-        return F.concat(F.format_number(c, 0), F.lit("%"))
+        return F.concat(F.call_function("format_number", c, F.lit("0")), F.lit("%"))
     if kind == "celsius":
-        return F.concat(F.format_number(c, 1), F.lit("°C"))
+        return F.concat(F.call_function("format_number", c, F.lit("0.0")), F.lit("°C"))
     if kind == "mm":
-        return F.concat(F.format_number(c, 1), F.lit(" mm"))
+        return F.concat(F.call_function("format_number", c, F.lit("0.0")), F.lit(" mm"))
     raise ValueError(f"unknown metric kind: {kind}")
 
 

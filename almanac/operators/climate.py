@@ -141,6 +141,18 @@ def month_snapshot_of(stats: DataFrame, keys: Sequence[str] = ("city", "month"))
     )
 
 
+def monthly_comfort_index(partials: DataFrame) -> DataFrame:
+    """How comfortable each city is in each calendar month, from 0 to 100.
+
+    The index is the mean of three parts: the friendly share, the share of days without rain, and
+    ``100 / (1 + deviation)`` for steady temperatures. It is NULL for a single day, which has no deviation.
+    """
+    steady = 100.0 / (1.0 + F.col("temperature_std_c"))
+    index = (F.col("travel_friendly_percent") + (100.0 - F.col("rainy_day_percent")) + steady) / 3.0
+    return month_stats(partials).select("city", "month", "travel_friendly_percent", "rainy_day_percent",
+                                        "temperature_std_c", index.alias("comfort_index"))
+
+
 def city_stats(partials: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:
     """Per city (or per ``keys``) over all given partial rows, with the exact mean kept for ranking."""
     return with_metrics(combine_partials(partials, keys))

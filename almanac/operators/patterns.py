@@ -180,11 +180,13 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
                 *[_projection(F.col("profile"), j).alias(f"p{j}") for j in range(3)])
         .checkpoint()
     )
-    spread = points.agg(F.count("*").alias("n"), *[(F.max(f"p{j}") - F.min(f"p{j}")).alias(f"r{j}") for j in range(3)]).first()
+    # Most points lie between these quantiles, so a few extreme cities don't widen everybody's cells.
+    spread = points.agg(F.count("*").alias("n"), *[
+        (F.percentile_approx(f"p{j}", 0.95) - F.percentile_approx(f"p{j}", 0.05)).alias(f"r{j}") for j in range(3)]).first()
     total = spread["n"]
     if initial_cell is None:
-        # About one point per cell of the first grid: the widest projection range over the cube root
-        # of the number of points.
+        # About one point per cell of the first grid: the widest spread over the cube root of the
+        # number of points.
         widest = max((spread[f"r{j}"] or 0.0) for j in range(3))
         initial_cell = max(widest / max(total, 1) ** (1 / 3), 1e-6)
 
@@ -210,9 +212,9 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
             cells.alias("b"), [F.col(f"a.c{j}") == F.col(f"b.c{j}") for j in range(3)]
         ).where(F.col("a.point") != F.col("b.point")).select(
             F.col("a.point").alias("point"), F.col("b.names").alias("names"), distance.alias("distance"))
-        named = pairs.select(
-            "point", "distance", F.count("*").over(Window.partitionBy("point")).alias("seen"),
-            F.explode(F.slice("names", 1, k)).alias("neighbour"))
+        # Points are counted before their names are listed: one point may carry several names.
+        counted = pairs.withColumn("seen", F.count("*").over(Window.partitionBy("point")))
+        named = counted.select("point", "distance", "seen", F.explode(F.slice("names", 1, k)).alias("neighbour"))
         ranked = (
             named.withColumn("rank", F.row_number().over(
                 Window.partitionBy("point").orderBy(F.round("distance", 9), "neighbour")))
@@ -225,9 +227,12 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
             "point", "neighbour", "distance").write.mode("append").parquet(answers)
         settled = spark.read.schema(answer_schema).parquet(answers).select("point").distinct()
         pending = points.select("point").join(settled, "point", "left_anti").checkpoint()
-        if pending.count() == 0:
+        if pending.isEmpty():
             break
         width *= 2
+    else:
+        if total > 1:
+            raise RuntimeError(f"some cities have no settled neighbours after {max_rounds} rounds")
 
     elsewhere = spark.read.schema(answer_schema).parquet(answers)
     nearest = elsewhere.groupBy("point").agg(
@@ -254,29 +259,35 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
 
 def climate_clusters(partials: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Groups cities with a full year into ``k`` climate types by k-means over their standardised
-    monthly profiles of mean temperature, mean yearly precipitation and travel-friendly share."""
+    monthly profiles of mean temperature, mean yearly precipitation and travel-friendly share. With
+    fewer distinct profiles than ``k`` there are as many types as profiles."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    stats = climate.month_stats(partials).select(
-        "city", "month", "average_temperature_c",
-        F.col("_yearly_precipitation_exact").cast("double").alias("precipitation"),
-        "travel_friendly_percent")
-    wide = (
-        stats.groupBy("city").pivot("month", list(range(1, 13)))
-        .agg(F.first("average_temperature_c").alias("t"), F.first("precipitation").alias("p"),
-             F.first("travel_friendly_percent").alias("f"))
-        .dropna()
-    )
-    features = [c for c in wide.columns if c != "city"]
-    assembled = VectorAssembler(inputCols=features, outputCol="raw").transform(wide)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    labelled = model.transform(scaled).select("city", F.col("cluster").cast("int").alias("cluster"))
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector
+
+    months = climate.month_stats(partials).groupBy("city").agg(F.sort_array(F.collect_list(F.struct(
+        "month", "average_temperature_c", F.col("_yearly_precipitation_exact").cast("double").alias("precipitation"),
+        "travel_friendly_percent"))).alias("months")).where(F.size("months") == 12)
+    profile = F.flatten(F.transform("months", lambda m: F.array(
+        m["average_temperature_c"], m["precipitation"], m["travel_friendly_percent"])))
     summary = climate.city_stats(partials).select(
         "city", F.col("average_temperature_c").alias("annual_mean_temperature_c"),
         F.col("total_precipitation_mm"), "travel_friendly_percent")
-    return labelled.join(summary, "city")
+    # Stored once: the scaler, the clustering and the result all read it.
+    cities = months.select("city", profile.alias("profile")).join(summary, "city")
+    path = f"{run_dir(cities.sparkSession, 'climate_clusters')}/profiles"
+    cities.write.parquet(path)
+    cities = cities.sparkSession.read.schema(cities.schema).parquet(path)
+    kinds = cities.select("profile").distinct().limit(k).count()
+    if kinds > 1:
+        raw = cities.withColumn("raw", array_to_vector("profile"))
+        scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+        scaled = scaler.fit(raw).transform(raw)
+        cities = KMeans(k=kinds, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled).transform(scaled)
+    else:
+        cities = cities.withColumn("cluster", F.lit(0))
+    return cities.select("city", F.col("cluster").cast("int").alias("cluster"), "annual_mean_temperature_c",
+                         "total_precipitation_mm", "travel_friendly_percent")
 
 
 def rain_probability_model(days: DataFrame, half_window: int = 7, prior_strength: float = 10.0) -> DataFrame:
@@ -330,9 +341,11 @@ def next_year_dates(days: DataFrame) -> DataFrame:
 def fill_missing_days(days: DataFrame, month_labels: Sequence[str] = ENGLISH_MONTH_NAMES) -> DataFrame:
     """Estimated rows for the days missing inside each city's history.
 
-    Each measure is interpolated linearly between the last day before the gap and the first day after
-    it (a day with several rows counts as their mean); derived columns follow the processed table's
-    rules. One row per missing (city, date), flagged ``estimated``.
+    Temperatures and wind are interpolated linearly between the last day before the gap and the first day
+    after it (a day with several rows counts as their mean). Rain doesn't change gradually: a missing day
+    takes the precipitation of one of the city's stored days of the same calendar month, picked by a hash,
+    so rainy days stay as frequent and monthly totals as large as usual. Derived columns follow the processed
+    table's rules. One row per missing (city, date), flagged ``estimated``.
     """
     measures = ("max_temperature_c", "min_temperature_c", "precipitation_mm", "max_wind_speed_kmh")
     per_date = days.groupBy("city", "date").agg(*[F.avg(m).alias(m) for m in measures])
@@ -349,6 +362,12 @@ def fill_missing_days(days: DataFrame, month_labels: Sequence[str] = ENGLISH_MON
         "city", F.date_add("date", F.col("k").cast("int")).alias("date"),
         *[round1(F.col(m) + (F.col(f"next_{m}") - F.col(m)) * F.col("k") / span).alias(m) for m in measures],
     )
+    # A city has at most one entry per calendar day here.
+    usual = per_date.groupBy("city", F.month("date").alias("_month")).agg(
+        F.sort_array(F.collect_list(F.struct("date", "precipitation_mm"))).alias("_usual"))
+    picked = F.get("_usual", F.pmod(F.xxhash64("city", "date"), F.size("_usual")).cast("int"))["precipitation_mm"]
+    filled = (filled.withColumn("_month", F.month("date")).join(usual, ["city", "_month"], "left")
+              .withColumn("precipitation_mm", F.coalesce(round1(picked), F.col("precipitation_mm"))))
     return filled.select(
         "date", *measures, "city",
         round1((F.col("max_temperature_c") + F.col("min_temperature_c")) / 2.0).alias("average_temperature_c"),

@@ -48,6 +48,11 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.monthly_summary(load_partials(spark, tables_dir))
 
 
+def monthly_comfort_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How comfortable every city is in every calendar month, from 0 to 100."""
+    return climate.monthly_comfort_index(load_partials(spark, tables_dir))
+
+
 def month_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical conditions of every city in every calendar month."""
     return climate.month_snapshot(load_partials(spark, tables_dir))
@@ -61,7 +66,7 @@ def city_month_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = out_dir or f"{run_dir(spark, 'city_month_rollup')}/rollup"
     rollup = climate.city_month_rollup(load_partials(spark, tables_dir))
     rollup.write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.parquet(path).select(*rollup.columns)
+    return spark.read.schema(rollup.schema).parquet(path).select(*rollup.columns)
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

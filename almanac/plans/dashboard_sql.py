@@ -77,6 +77,13 @@ SELECT city, CAST(month AS INTEGER) AS month, rainy_days, travel_friendly_days,
        total_precipitation_mm, strongest_wind_kmh, month_name, travel_friendly_percent, rainy_day_percent
 FROM monthly_pct"""
 
+MONTHLY_COMFORT_INDEX_SQL = f"""WITH {MONTHLY_CTE},
+spread AS (SELECT city, month, stddev_samp(average_temperature_c) AS std FROM days GROUP BY city, month)
+SELECT m.city, CAST(m.month AS INTEGER) AS month, m.travel_friendly_percent, m.rainy_day_percent,
+       s.std AS temperature_std_c,
+       (m.travel_friendly_percent + 100 - m.rainy_day_percent + 100 / (1 + s.std)) / 3 AS comfort_index
+FROM monthly_pct m JOIN spread s USING (city, month)"""
+
 MONTH_SNAPSHOT_SQL = f"""WITH {MONTHLY_CTE}
 SELECT m.city, CAST(m.month AS INTEGER) AS month, m.average_temperature_c, m.travel_friendly_percent,
        m.rainy_day_percent, y.mean_total AS average_precipitation_mm

@@ -2,8 +2,8 @@
 
 The cleaning job takes the first delivery of each exact (city, day text) with one aggregate that also
 counts the deliveries per key, so the duplicate count comes from the same shuffle. The typed
-candidates are checkpointed to the shared folder: the quality counts and the kept rows all read
-them, and a lost executor recomputes from the checkpoint rather than from the raw scan.
+candidates are stored once in the shared folder: the quality counts and the kept rows read only the
+columns they need, and a lost executor reads them again rather than the raw rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from almanac.operators import cleaning, overlay, quality
 from almanac.operators.cleaning import MEASURES
 from almanac.schemas import DAILY, DAILY_COLUMNS
-from almanac.sources.tables import read_table, run_dir, shared_dir
+from almanac.sources.tables import read_table, run_dir
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,17 +24,19 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_with_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Cleans landed rows; writes the processed table (sorted by city, then date) and the report.
 
-    Every stage count comes from one aggregate per city over the checkpointed candidates, written
+    Every stage count comes from one aggregate per city over the stored candidates, written
     once to ``out_dir/report/stage_counts``; the report tables returned are read from it. The final
     audit reads the processed table as written (``out_dir/daily``, overwritten) and is stored in
     ``out_dir/report/final_audit``. Returns the kept rows (with ``ingest_seq``) and the report.
     """
-    shared_dir(spark)
-    typed = quality.candidates_with_deliveries(raw).checkpoint(eager=True)
+    candidates = quality.candidates_with_deliveries(raw)
+    stored = f"{run_dir(spark, 'clean_daily')}/candidates"
+    candidates.write.parquet(stored)
+    typed = spark.read.schema(candidates.schema).parquet(stored)
     kept = cleaning.enrich(typed.where(cleaning.is_complete() & cleaning.is_plausible())).select(
         "ingest_seq", *DAILY_COLUMNS)
     stage_counts = quality.stage_counts_by_city(typed)
-    stage_counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/stage_counts")
+    stage_counts.write.mode("overwrite").parquet(f"{out_dir}/report/stage_counts")
     cleaning.sort_daily(kept.select(*DAILY_COLUMNS)).write.mode("overwrite").parquet(f"{out_dir}/daily")
     audit = quality.final_audit(spark.read.schema(DAILY).parquet(f"{out_dir}/daily"))
     audit.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/final_audit")
@@ -103,7 +105,7 @@ def quarantine_rows(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = out_dir or f"{run_dir(spark, 'quarantine_rows')}/quarantine"
     quality_rows = cleaning.quarantine_rows(_raw(spark, tables_dir))
     quality_rows.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("ingest_seq", "city", "time", "reason")
+    return spark.read.schema(quality_rows.schema).parquet(path).select("ingest_seq", "city", "time", "reason")
 
 
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

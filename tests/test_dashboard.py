@@ -12,6 +12,7 @@ CASES = [
     ("available_cities", dashboard_sql.AVAILABLE_CITIES_SQL, True),
     ("annual_profile", dashboard_sql.ANNUAL_PROFILE_SQL, False),
     ("monthly_summary", dashboard_sql.MONTHLY_SUMMARY_SQL, False),
+    ("monthly_comfort_index", dashboard_sql.MONTHLY_COMFORT_INDEX_SQL, False),
     ("month_snapshot", dashboard_sql.MONTH_SNAPSHOT_SQL, False),
     ("precipitation_by_year_month", dashboard_sql.PRECIPITATION_BY_YEAR_MONTH_SQL, False),
     ("average_monthly_precipitation", dashboard_sql.AVERAGE_MONTHLY_PRECIPITATION_SQL, False),
