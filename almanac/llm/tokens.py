@@ -135,7 +135,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers)."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     totals = blocks.groupBy("shard").agg(F.max(F.col("first") + F.element_at("starts", -1)).alias("total"))
-    # A window over the shards' totals, of which there are as many as files.
+    # A window over the shards' totals, of which there are as many as shuffle partitions.
     shards = totals.select("shard", (F.sum("total").over(W.Window.orderBy("shard")) - F.col("total")).alias("before"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     pa.array(np.diff(starts)), pa.array([ids[4 * a:4 * b] for a, b in zip(starts, starts[1:])])],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    return (blocks.join(shards, "shard")
+    return (blocks.join(F.broadcast(shards), "shard")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
 
 
