@@ -44,6 +44,8 @@ class LanguageModel:
 def codewords(languages: int) -> np.ndarray:
     """Codewords far apart in bits: every way to part up to six languages in two, else the best of some random
     draws with enough bits."""
+    if languages < 2:
+        return np.zeros((languages, 0), np.int8)
     if languages <= 6:
         columns = [c for c in itertools.product((-1, 1), repeat=languages) if c[0] == 1 and min(c) < 0]
         return np.array(columns, np.int8).T.reshape(languages, -1)
