@@ -21,16 +21,19 @@ _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever they stand, and its label.
 BASE_PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
-#: Label, keyword that must occur in the text, and the ways in which the licence's name is written as words.
+#: Label, keyword with which a word of the text must begin (a version may be joined to it), and the ways in which the licence's name is written as words.
 LICENSES = [
-    ("mit", "mit", "mit|expat|mit x11"),
+    ("mit", "mit", "mit(?: x11)?"),
+    ("mit", "expat", "expat"),
     ("mit-0", "mit", "mit 0|mit no attribution"),
     ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("apache-1.1", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?1 1"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("0bsd", "0bsd", "(?:0bsd|bsd zero clause)"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "bsd", "bsd zero clause"),
     ("agpl-3", "affero", "(?:gnu )?affero general public(?: licen[sc]e)?(?: version| v)? ?3?(?: 0)?"),
     ("agpl-3", "agpl", "(?:gnu )?agpl ?v?(?: version)? ?3?(?: 0)?"),
     ("lgpl-3", "lesser", "(?:gnu )?lesser general public(?: licen[sc]e)?(?: version| v)? ?3(?: 0)?"),
@@ -54,7 +57,8 @@ LICENSES = [
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("postgresql", "postgresql", "postgresql"),
-    ("python-2", "python", "(?:python software foundation|psf)(?: licen[sc]e)?(?: version)? ?2?"),
+    ("python-2", "python", "python software foundation(?: licen[sc]e)?(?: version)? ?2?"),
+    ("python-2", "psf", "psf(?: licen[sc]e)?(?: version)? ?2?"),
     ("ofl-1.1", "ofl", "(?:sil )?ofl(?: version)? ?(?:1 1)?"),
     ("ofl-1.1", "sil", "sil open font(?: licen[sc]e)?(?: version)? ?(?:1 1)?"),
     ("cc0", "cc0", "cc0(?: 1 0)?"),
@@ -139,7 +143,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                       for i, (label, keyword, sure, expression) in enumerate(RULES)])
     keywords = F.array(*[F.lit(k) for k in sorted({keyword for _, keyword, _, _ in RULES})])
     rows = rows.withColumn("present", F.filter(
-        keywords, lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k, F.lit(" ")))))
+        keywords, lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k))))
     rows = rows.withColumn("tried", F.when(F.size("present") > 0, F.filter(
         rules, lambda r: F.array_contains("present", r.keyword))))
     rows = rows.withColumn("found", F.array_sort(

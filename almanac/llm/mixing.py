@@ -4,7 +4,7 @@ Every source is dealt into blocks of documents by a hash. Its target says how ma
 passes over its blocks, then blocks in random order until the target is met, the last of them in part. The
 blocks drawn of all sources are divided among output shards by a tree: each node splits its quotas between its
 two halves by a draw from the multivariate hypergeometric distribution, so every shard gets its share of
-blocks, no block is given out twice, and the shards' quotas add up exactly. Rows are shuffled in their shard.
+blocks, no block is given out twice, and the shards' quotas add up exactly. Rows are shuffled within slices of their shard.
 """
 
 from __future__ import annotations
@@ -94,13 +94,28 @@ def mixing_plan(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
 
     # The plan has at most BLOCKS rows for each source; with very many sources Spark chooses the join itself.
     plan = F.broadcast(plan) if len(names) <= 200 else plan
-    placed = docs.withColumn("mix_block", block).join(
-        plan, F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_block") == F.col("plan_block")))
+
+    def planned(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("mix_block", block).join(
+            plan, F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_block") == F.col("plan_block")))
+
+    # A block that is taken in part is put in order by lots, so that no task has to sort all of it.
     in_part = F.exists("draws", lambda d: d.words.isNotNull())
-    order = W.Window.partitionBy("mix_source", "mix_block").orderBy(F.xxhash64("mix_key", F.lit(seed + 1)), "mix_key")
-    before = F.sum("mix_words").over(order.rowsBetween(W.Window.unboundedPreceding, -1))
-    placed = (placed.where(~in_part).withColumn("before", F.lit(0).cast("long"))
-              .unionByName(placed.where(in_part).withColumn("before", F.coalesce(before, F.lit(0)))))
+    lot = F.pmod(F.xxhash64("mix_key", F.lit(seed + 1)), F.lit(BLOCKS))
+    before = W.Window.unboundedPreceding, -1
+    lots = planned(sizes).where(in_part).groupBy("mix_source", "mix_block", lot.alias("lot")).agg(
+        F.sum("mix_words").alias("words"))
+    lots = lots.select(F.col("mix_source").alias("lot_source"), F.col("mix_block").alias("lot_block"), "lot", F.sum("words").over(
+        W.Window.partitionBy("mix_source", "mix_block").orderBy("lot").rowsBetween(*before)).alias("earlier"))
+    within = F.sum("mix_words").over(W.Window.partitionBy("mix_source", "mix_block", "lot").orderBy(
+        F.xxhash64("mix_key", F.lit(seed + 2)), "mix_key").rowsBetween(*before))
+    placed = planned(docs)
+    parts = placed.where(in_part).withColumn("lot", lot).join(
+        lots.withColumnRenamed("lot", "lot_number"), F.col("mix_source").eqNullSafe(F.col("lot_source"))
+        & (F.col("mix_block") == F.col("lot_block")) & (F.col("lot") == F.col("lot_number")))
+    parts = parts.withColumn("before", F.coalesce("earlier", F.lit(0)) + F.coalesce(within, F.lit(0)))
+    placed = placed.where(~in_part).withColumn("before", F.lit(0).cast("long")).unionByName(
+        parts.drop("lot", "lot_source", "lot_block", "lot_number", "earlier"))
     takes = F.transform("draws", lambda d: F.struct(
         d.shard.alias("shard"),
         F.greatest(F.lit(0), F.least("mix_words", F.coalesce(d.words - F.col("before"), "mix_words"))).alias("words"),
@@ -146,5 +161,6 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
         elif name == "n_chars":
             own = F.when(cut, F.length(shortened).cast(docs.schema[name].dataType)).otherwise(own)
         columns.append(own.alias(name))
-    return (taken.repartition(SHARDS, "take.shard")
-            .sortWithinPartitions("take.shard", F.xxhash64("mix_key", "copy", F.lit(seed + 2))).select(*columns))
+    # A shard may be larger than a task should be, so it is dealt into slices.
+    return (taken.repartition("take.shard", F.pmod(F.xxhash64("mix_key", F.lit(seed + 4)), F.lit(BLOCKS)))
+            .sortWithinPartitions("take.shard", F.xxhash64("mix_key", "copy", F.lit(seed + 3))).select(*columns))

@@ -252,6 +252,26 @@ def test_licences(spark, none):
     assert licenses.scan_licenses(none).collect() == []
 
 
+@pytest.mark.parametrize("text, label", [
+    ("licensed under GPLv3", "gpl-3"), ("the Expat license", "mit"), ("covered by the FreeBSD license", "bsd-2-clause"),
+    ("BSD Zero Clause License", "0bsd"), ("under the terms of the PSF license", "python-2"), ("MPL2 license", "mpl-2")])
+def test_names_in_other_spellings(spark, text, label):
+    some = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert label in licenses.scan_licenses(some).first().labels
+
+
+def test_next_text_with_unevenly_spread_ids(spark):
+    ids = [None, None, -5, 1, 2, 3, 4, 5, 6, 1 << 62]
+    some = spark.createDataFrame([(i, None if i == 3 else f"text of {i} {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    found = {r.text: r.next_text for r in sketches.with_next_text(some).collect()}
+    largest = f"text of {1 << 62} 9"
+    at, seen = largest, []
+    while at not in seen:
+        seen.append(at)
+        at = found[at]
+    assert at == largest and len(seen) == len(ids) and seen[1:3] == ["text of 6 8", "text of 5 7"] and seen[4] is None
+
+
 def test_digest_ignores_ascii_case_only(spark):
     row = spark.createDataFrame([("AÉ",)], "t string").select(exact.content_digest("t").alias("d")).first()
     assert bytes(row.d) == hashlib.sha256("aÉ".encode()).digest()
