@@ -150,6 +150,10 @@ def _projection(profile: Column, k: int) -> Column:
     return sum((profile[m] * w for m, w in enumerate(weights)), F.lit(0.0))
 
 
+#: Most points that a cell of the first grid may hold.
+MOST_IN_CELL = 64
+
+
 def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell: float | None = None,
                          max_rounds: int = 60) -> DataFrame:
     """For every city with a full year, the ``neighbours`` cities with the closest monthly mean
@@ -160,7 +164,8 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
     first ``neighbours + 1`` names (a per-profile top-k, limited before the shuffle), so a crowd of
     identical profiles costs no more than one city. Points are placed in a grid over three
     orthonormal projections of their profiles and compared only with points in the 27 surrounding
-    cells (the first cell width, unless given, puts about one point in each cell). A point's answer
+    cells. The first cell width, unless given, puts about one point in each cell, and is halved until no
+    cell is crowded, so points in dense places settle among few others. A point's answer
     is final once its ``neighbours``-th nearest name is within the cell width (anything outside the
     surrounding cells is farther than that) or it has seen every other point; the rest go to the
     next round with the cell width doubled. Settled answers are appended to a table in the shared
@@ -189,6 +194,11 @@ def similar_destinations(partials: DataFrame, neighbours: int = 3, initial_cell:
         # number of points.
         widest = max((spread[f"r{j}"] or 0.0) for j in range(3))
         initial_cell = max(widest / max(total, 1) ** (1 / 3), 1e-6)
+        while total > MOST_IN_CELL and initial_cell > 1e-6:
+            crowd = points.groupBy(*[F.floor(F.col(f"p{j}") / initial_cell) for j in range(3)]).count()
+            if crowd.agg(F.max("count")).first()[0] <= MOST_IN_CELL:
+                break
+            initial_cell /= 2
 
     answer_schema = "point string, neighbour string, distance double"
     spark.createDataFrame([], answer_schema).write.mode("append").parquet(answers)

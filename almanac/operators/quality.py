@@ -101,11 +101,16 @@ def final_audit(daily: DataFrame) -> DataFrame:
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """Exact (city, time) keys delivered more than once with differing measure texts.
 
-    ``versions`` counts distinct combinations of the four texts, NULL equal to NULL. Copies of one
-    delivery are removed first by an aggregate, then each key's deliveries are counted.
+    ``versions`` counts distinct combinations of the four texts, NULL equal to NULL. A key has more
+    than one version exactly when its smallest and largest differ, which one aggregate (combined
+    map-side) tells; only the rows of such keys are counted further.
     """
     measures = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum", "wind_speed_10m_max"]
-    deliveries = raw.groupBy("city", "time", "ingest_seq").agg(
+    extremes = raw.groupBy("city", "time").agg(
+        F.min(F.struct(*measures)).alias("lo"), F.max(F.struct(*measures)).alias("hi")).where("lo != hi")
+    conflicting = raw.alias("r").join(
+        extremes.alias("x"), F.expr("r.city <=> x.city and r.time <=> x.time"), "left_semi")
+    deliveries = conflicting.groupBy("city", "time", "ingest_seq").agg(
         F.min(F.struct(*measures)).alias("m"))
     per_version = deliveries.groupBy("city", "time", "m").agg(
         F.count("*").alias("n"), F.min("ingest_seq").alias("first_seq"))

@@ -10,7 +10,7 @@ combined from those; only the day-level listing joins the day rows themselves.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,14 +100,16 @@ def selection_modes(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
     )
 
 
-def selection_detail_rows(chosen: DataFrame, days: DataFrame) -> DataFrame:
-    """Every matching day row of every selection, as the dashboard table lists it."""
+def selection_detail_rows(chosen: DataFrame, days: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """Every matching day row of every selection, as the dashboard table lists it. ``labels`` gives columns
+    the headings to show instead of their names."""
     pairs = chosen_pairs(chosen).select("selection_id", "city", "month")
-    return pairs.join(days, ["city", "month"]).select(
+    rows = pairs.join(days, ["city", "month"]).select(
         "selection_id", display_date("date").alias("date_text"), "city",
         "max_temperature_c", "min_temperature_c", "average_temperature_c",
         "precipitation_mm", "max_wind_speed_kmh",
     )
+    return rows.withColumnsRenamed(dict(labels or {}))
 
 
 def _pair_partials(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from almanac.functions import display_metric
-from almanac.operators import climate, overlay, patterns
+from almanac.operators import climate, overlay, patterns, selection
 from almanac.plans import dashboard, landed, onboarding
 from almanac.schemas import ADDED_DAILY, DAILY, TABLES
 from almanac.sources import interchange
@@ -60,6 +60,24 @@ def test_two_equal_profiles_leave_no_city_without_neighbours(spark):
     assert found == {("A", 1): "B", ("A", 2): "C", ("B", 1): "A", ("B", 2): "C", ("C", 1): "A", ("C", 2): "B"}
 
 
+def test_neighbours_in_a_dense_place(spark, monkeypatch):
+    # Made-up climates: many cities nearly alike and one extreme one.
+    monkeypatch.setattr(patterns, "MOST_IN_CELL", 4)
+    level = {f"C{i:02}": 10.0 + i * i / 10 for i in range(12)} | {"far": 900.0}
+    rows = [r for city, mean in level.items() for r in year_of(city, [mean] * 12)]
+    found = {(r.city, r["rank"]): r.neighbour for r in patterns.similar_destinations(partials_of(spark, rows)).collect()}
+    assert found == {(c, n + 1): other for c in level for n, other in enumerate(
+        sorted(set(level) - {c}, key=lambda o: (round(abs(level[o] - level[c]), 6), o))[:3])}
+
+
+def test_detail_rows_with_headings(spark):
+    chosen = selection.chosen_sets(spark.createDataFrame(
+        [(1, ["A"], [1])], "selection_id long, cities array<string>, months array<int>"))
+    days = spark.createDataFrame(year_of("A", [10.0] * 12), DAILY)
+    shown = selection.selection_detail_rows(chosen, days, {"city": "Destination", "date_text": "Day"})
+    assert shown.columns[:3] == ["selection_id", "Day", "Destination"] and shown.count() == 1
+
+
 def test_no_more_climate_types_than_profiles(spark):
     rows = year_of("A", [10.0] * 12) + year_of("B", [10.0] * 12) + year_of("C", [20.0] * 12)
     cluster = {r.city: r.cluster for r in patterns.climate_clusters(partials_of(spark, rows)).collect()}
