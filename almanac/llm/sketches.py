@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from almanac.llm.texts import stored
-
 #: Words of a shingle, and one in how many hashes a sketch keeps.
 SHINGLE_WORDS, SCALE = 5, 8
 _LOWEST = -(1 << 63)
@@ -48,24 +46,34 @@ def as_text(sketch: str) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
+def with_next_text(docs: DataFrame, ranges: int = 256, most_rows: int = 100_000) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: the text of the document with the next smaller id; after the smallest
-    comes the largest. Null ids come last; rows of one id are in a fixed order.
+    comes the largest. Null ids come last.
 
-    Rows are sorted into ranges of about equal size, however the ids are spread, and only the first row of each
-    range is carried to the range before it. So no task has to see the whole order.
+    Ids are dealt into ``ranges`` of about equal numbers of rows, however they are spread, and those of a large corpus
+    into equal parts of about ``most_rows``. Each bucket gets a copy of the row that follows its last, so no task has
+    to see the whole order.
     """
-    order = [F.desc_nulls_last("doc_id"), F.desc("tie")]
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-    rows = stored(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
-    heads = rows.groupBy("range").agg(F.max(F.struct("doc_id", "tie", "text")).alias("head"))
-    ranges = W.Window.orderBy("range")  # one row for each shuffle partition
-    heads = heads.select("range", F.coalesce(F.lead("head").over(ranges), F.first("head").over(ranges)).alias("head"))
-    # A struct tells a null text from the end of the range.
-    following = F.lead(F.struct("text")).over(W.Window.partitionBy("range").orderBy(*order))
-    return (rows.withColumn("following", following).join(heads, "range")
-            .select("doc_id", "text", F.when(F.col("following").isNull(), F.col("head.text"))
-                    .otherwise(F.col("following.text")).alias("next_text")))
+    span = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges + 1)]).alias("cuts"),
+                    F.count("*").alias("n")).first()
+    cuts = span.cuts or [0] * (ranges + 1)
+    parts = max(1, span.n // (ranges * most_rows))
+    starts = F.array(*[F.lit(c).cast("long") for c in cuts[:-1]])
+    widths = F.array(*[F.lit(max(1.0, (b - a) / parts)) for a, b in zip(cuts, cuts[1:])])
+    at = F.greatest(F.size(F.filter(starts, lambda c: c <= F.col("doc_id"))) - 1, F.lit(0))
+    part = F.floor((F.col("doc_id").cast("double") - F.get(starts, at).cast("double")) / F.get(widths, at))
+    bucket = at * F.lit(parts) + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))
+    rows = docs.select("doc_id", "text", F.when(F.col("doc_id").isNull(), -1).otherwise(bucket).cast("long").alias("bucket"))
+    heads = rows.groupBy("bucket").agg(F.max(F.struct("doc_id", "text")).alias("head"))
+    order = W.Window.orderBy("bucket")  # over one small row for each bucket
+    buckets = rows.select("bucket").distinct().select(
+        "bucket", F.coalesce(F.lead("bucket").over(order), F.first("bucket").over(order)).alias("above"))
+    copies = heads.join(buckets, "bucket").select("head.doc_id", "head.text", F.col("above").alias("bucket"))
+    both = rows.withColumn("copied", F.lit(False)).unionByName(copies.withColumn("copied", F.lit(True)))
+    downwards = W.Window.partitionBy("bucket").orderBy(
+        "copied", F.desc_nulls_last("doc_id"), F.desc_nulls_last("text"))
+    return (both.withColumn("next_text", F.lead("text").over(downwards)).where("not copied")
+            .select("doc_id", "text", "next_text"))
 
 
 def sketch_edits(docs: DataFrame) -> DataFrame:
