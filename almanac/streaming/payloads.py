@@ -1,9 +1,9 @@
 """Continuous flattening of archive responses as they are fetched.
 
-Each micro-batch of responses is split into daily rows and its unusable responses are routed to an
-error table. Both outputs are written to the batch's own ``batch_id=N`` partition, overwriting, so a
-batch replayed after a restart replaces its output instead of adding to it. Earlier responses are
-never read again.
+Each micro-batch of responses is parsed once and stored as arrays, with the reason if a response is
+unusable. Daily rows and errors are read from that one table, each with only the columns it needs. A
+batch is written to its own ``batch_id=N`` partition, overwriting, so a batch replayed after a restart
+replaces its output instead of adding to it. Earlier responses are never parsed again.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ def _write_partition(frame: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    empty = spark.createDataFrame([], ARCHIVE_PAYLOADS)
-    return {"rows": archive.flatten_daily(empty).schema, "errors": archive.payload_shape_errors(empty).schema}
+def _parsed(payloads: DataFrame) -> DataFrame:
+    return archive.with_shape(payloads).drop("payload")
+
+
+def _schema(spark: SparkSession) -> T.StructType:
+    return with_batch_id(_parsed(spark.createDataFrame([], ARCHIVE_PAYLOADS)).schema)
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,7 @@ class PayloadBatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         payloads = batch.select(*ARCHIVE_PAYLOADS.fieldNames())
-        _write_partition(archive.flatten_daily(payloads), f"{self.state_dir}/rows", batch_id)
-        _write_partition(archive.payload_shape_errors(payloads), f"{self.state_dir}/errors", batch_id)
+        _write_partition(_parsed(payloads), f"{self.state_dir}/responses", batch_id)
 
 
 def start_payload_stream(
@@ -50,9 +52,8 @@ def start_payload_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts flattening Parquet files of archive responses arriving in ``source_dir``."""
-    for name, schema in _schemas(spark).items():
-        (spark.createDataFrame([], with_batch_id(schema)).write.mode("append")
-         .partitionBy("batch_id").parquet(f"{state_dir}/{name}"))
+    (spark.createDataFrame([], _schema(spark)).write.mode("append")
+     .partitionBy("batch_id").parquet(f"{state_dir}/responses"))
     stream = (spark.readStream.schema(ARCHIVE_PAYLOADS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
     writer = stream.writeStream.foreachBatch(PayloadBatchHandler(state_dir)).option("checkpointLocation", checkpoint_dir)
@@ -60,11 +61,15 @@ def start_payload_stream(
     return writer.start()
 
 
+def _responses(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.schema(_schema(spark)).parquet(f"{state_dir}/responses")
+
+
 def flattened_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily rows of every response the stream has read."""
-    return spark.read.schema(with_batch_id(_schemas(spark)["rows"])).parquet(f"{state_dir}/rows").drop("batch_id")
+    return archive.days_of(_responses(spark, state_dir))
 
 
 def error_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Responses the stream could not split, with the reason."""
-    return spark.read.schema(with_batch_id(_schemas(spark)["errors"])).parquet(f"{state_dir}/errors").drop("batch_id")
+    return archive.errors_of(_responses(spark, state_dir))
