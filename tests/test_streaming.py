@@ -143,3 +143,18 @@ def test_stream_flatten_payloads_equals_batch_flatten(spark, sf001, tmp_path_fac
                      etl.flatten_daily(spark, sf001).collect())
     assert_same_rows(payload_stream.error_rows(spark, f"{base}/state").collect(),
                      etl.payload_shape_errors(spark, sf001).collect())
+
+
+def test_unusable_responses_are_kept_apart_and_a_replayed_batch_replaces_them(spark, tmp_path):
+    # Responses made up for the test.
+    day = ('{"daily": {"time": ["2021-01-01"], "temperature_2m_max": [5.5], "temperature_2m_min": [1.0], '
+           '"precipitation_sum": [0.0], "wind_speed_10m_max": [9.0]}}')
+    batch = spark.createDataFrame(
+        [(1, 1, "Aa", None, 200, day), (2, 2, "Bb", None, 500, "{}"), (3, 3, "Cc", None, None, None),
+         (4, 4, "Dd", None, 200, "{}")], payload_stream.ARCHIVE_PAYLOADS)
+    for _ in range(2):
+        payload_stream.PayloadBatchHandler(str(tmp_path))(batch, 0)
+    assert [(r.fetch_id, r.time, r.temperature_2m_max) for r in payload_stream.flattened_rows(
+        spark, str(tmp_path)).collect()] == [(1, "2021-01-01", 5.5)]
+    assert sorted((r.fetch_id, r.reason) for r in payload_stream.error_rows(spark, str(tmp_path)).collect()) == [
+        (2, "http_error"), (3, "no_response"), (4, "no_daily")]
