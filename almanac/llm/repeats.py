@@ -198,6 +198,13 @@ def _anchor_rows(docs: DataFrame, shared, wanted=None) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    """One of the anchors in ``rows`` with equal surroundings. Copies of a text are combined before the shuffle, so a large
+    group of them never meets in one task."""
+    one = rows.groupBy("hash", "around").agg(F.first(F.struct(*rows.columns)).alias("row"))
+    return one.select("row.*")
+
+
 def _edges(rows: DataFrame) -> DataFrame:
     """Spans of repeated strings around the anchors in ``rows``, which differ in what stands beside them."""
     def settled(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -278,7 +285,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # One anchor of each kind of surroundings stands for all, where an anchor has more than one kind.
     kinds = surroundings.groupBy("hash").agg(F.count("*").alias("kinds")).where("kinds > 1")
     places = surroundings.join(kinds, "hash").select(F.pmod("place", F.lit(FILTER_BITS)).alias("bit")).distinct()
-    edges = _anchor_rows(docs, shared, context.broadcast(_gathered(places)))
+    edges = _one_of_each(_anchor_rows(docs, shared, context.broadcast(_gathered(places))))
     crowded = kinds.where(F.col("kinds") > SORTED_AT_ONCE).select("hash")
     if crowded.isEmpty():
         return whole.unionByName(_edges(edges))

@@ -229,6 +229,24 @@ def test_repeats_match_brute_force(spark, docs, none, rows, monkeypatch, crowd):
     assert repeats.remove_repeats(none).collect() == []
 
 
+@pytest.mark.parametrize("crowd", [50_000, 1])
+def test_copies_do_not_meet_in_one_task(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", crowd)
+    met = []
+    for name in ("_edges", "_crowded_edges"):
+        def counted(rows, settle=getattr(repeats, name)):
+            met.extend(r["count"] for r in rows.groupBy("hash", "around").count().collect())
+            return settle(rows)
+        monkeypatch.setattr(repeats, name, counted)
+    # The last text shares a stretch with the copies that is longer than a string but ends within them.
+    text = prose(7, 200)
+    near = prose(8, 60) + "#" + text[500:1050] + "#" + prose(9, 60)
+    some = spark.createDataFrame([(i, text) for i in range(40)] + [(40, near)], "doc_id long, text string")
+    kept = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(some).collect()}
+    assert kept == {**dict.fromkeys(range(40), ""), 40: near.replace(text[500:1050], "")}
+    assert met and max(met) == 1
+
+
 def test_sketches_recognise_edited_texts(docs, none, rows):
     found = {r.doc_id: r for r in sketches.sketch_edits(docs).collect()}
     for i, text, *_ in rows:
