@@ -45,7 +45,8 @@ LICENSES = [
     ("gpl-2", "gpl", "(?:gnu )?gpl(?: version)? ?v?2(?: 0)?"),
     ("mpl-2", "mozilla", "mozilla public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("mpl-1.1", "mozilla", "mozilla public(?: licen[sc]e)?(?: version| v)? ?1 1"),
-    ("mpl-2", "mpl", "mpl ?v? ?2(?: 0)?"),
+    ("mpl-2", "mpl", "mpl(?: version)? ?v? ?2(?: 0)?"),
+    ("mpl-1.1", "mpl", "mpl(?: version)? ?v? ?1 1"),
     ("epl-2", "eclipse", "eclipse public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("epl-1", "eclipse", "eclipse public(?: licen[sc]e)?(?: version| v)? ?1(?: 0)?"),
     ("cddl-1", "cddl", "cddl(?: version)? ?v?1?(?: [01])?"),
@@ -71,6 +72,16 @@ LICENSES = [
     ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] [05])?"),
     ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] [05])?"),
     ("cc-by", "commons", "creative commons attribution(?: [1-4] [05])?"),
+    # Names without a version or kind; a name that has one is longer and wins.
+    ("apache", "apache", "apache(?: software)?(?: licen[sc]e)?"),
+    ("bsd", "bsd", "bsd"),
+    ("lgpl", "general", "(?:gnu )?(?:lesser|library) general public licen[sc]e(?:(?: version| v)? ?2(?: 0)?)?"),
+    ("gpl", "general", "(?:gnu )?general public licen[sc]e"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e"),
+    ("mpl", "mpl", "mpl"),
+    ("epl", "eclipse", "eclipse public licen[sc]e"),
+    ("cc", "commons", "creative commons"),
 ]
 
 #: What is said around a name, with how sure a detection is; the first stand before the others.
@@ -83,6 +94,10 @@ FORMS = [
     (0.8, "licen[sc]e (?:is )?(?:the )?(?:{0})"),
 ]
 
+#: Names that say "licence" themselves, often before a version, need nothing around them.
+FULL_NAMES = [(label, keyword, 0.85, name.replace("(?: licen[sc]e)?", " licen[sc]e"))
+              for label, keyword, name in LICENSES if "licen[sc]e" in name]
+
 #: Sentences of licence texts and notices that name no licence: label, keyword, sureness, expression.
 NOTICES = [
     ("mit", "hereby", 0.9, "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -100,7 +115,7 @@ NOTICES = [
 
 #: All rules in order of priority: label, keyword, sureness, expression.
 RULES = [(label, keyword, sure, form.format(name)) for sure, form in FORMS for label, keyword, name in LICENSES]
-RULES += NOTICES
+RULES += FULL_NAMES + NOTICES
 
 
 def _detections(rule: Column, priority: Column) -> Column:

@@ -278,6 +278,22 @@ def test_names_in_other_spellings(spark, text, label):
     assert label in licenses.scan_licenses(some).first().labels
 
 
+def test_names_with_and_without_a_version(spark):
+    texts = {
+        "released under the BSD license": "bsd", "licensed under the GPL": "gpl", "the GNU General Public License": "gpl",
+        "see the Apache License": "apache", "Mozilla Public License": "mpl", "covered by the MPL": "mpl",
+        "GNU Lesser General Public License": "lgpl", "GNU Library General Public License, version 2": "lgpl",
+        "Eclipse Public License": "epl", "a Creative Commons license": "cc",
+        "Apache License, Version 2.0": "apache-2", "GNU General Public License v3": "gpl-3",
+        "GNU Lesser General Public License v2.1": "lgpl-2.1", "GNU Affero General Public License": "agpl-3",
+        "released under the 3-clause BSD license": "bsd-3-clause", "licensed under the BSD 2-Clause License": "bsd-2-clause",
+        "licensed under GPL version 2": "gpl-2", "covered by the MPL 1.1": "mpl-1.1",
+        "Mozilla Public License, version 2.0": "mpl-2", "the general public was there": None}
+    some = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(some).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == {t: [label] if label else [] for t, label in texts.items()}
+
+
 def test_next_text_with_unevenly_spread_ids(spark):
     ids = [None, None, -5, 1, 2, 3, 4, 5, 6, 1 << 62]
     some = spark.createDataFrame([(i, None if i == 3 else f"text of {i} {n}") for n, i in enumerate(ids)], "doc_id long, text string")
