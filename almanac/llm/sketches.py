@@ -1,8 +1,7 @@
-"""Document fingerprints as threshold-scaled sketches of word shingles.
+"""Document fingerprints as sketches of word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range. Long texts keep more hashes than short
-ones, so the share of a short text that a long one contains can be read off, and the sketch of two texts together
-is the union of theirs.
+A sketch keeps the hash of every shingle, so the share of a text that another contains can be read off exactly, however
+short either is, and the sketch of two texts together is the union of theirs.
 """
 
 from __future__ import annotations
@@ -11,15 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-#: Words of a shingle, and one in how many hashes a sketch keeps.
-SHINGLE_WORDS, SCALE = 5, 8
-_LOWEST = -(1 << 63)
+#: Words of a shingle.
+SHINGLE_WORDS = 5
 
 
 def with_sketch(rows: DataFrame, text: str, sketch: str) -> DataFrame:
     """``rows`` plus the sorted sketch of a text column. Words are what ASCII white space parts. A text of fewer words
-    than a shingle is one shingle; a sketch that would be empty keeps its smallest hash; a text without words, or a
-    null, has an empty sketch."""
+    than a shingle is one shingle; a text without words, or a null, has an empty sketch."""
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     # Each step is a column of its own: a lambda would work out an inner expression again for every element.
     hashed = rows.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
@@ -27,11 +24,7 @@ def with_sketch(rows: DataFrame, text: str, sketch: str) -> DataFrame:
         F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, SHINGLE_WORDS)])),
         F.lit(1), F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.least(F.size("_words"), F.lit(1))))
     hashed = hashed.withColumn("_shingles", shingles)
-    kept = F.filter("_shingles", lambda h: h < F.lit(_LOWEST + (1 << 64) // SCALE))
-    hashed = hashed.withColumn("_kept", F.array_sort(F.array_distinct(kept)))
-    return hashed.withColumn(sketch, F.when(
-        (F.size("_kept") == 0) & (F.size("_shingles") > 0), F.array(F.array_min("_shingles"))).otherwise(F.col("_kept"))
-    ).drop("_words", "_shingles", "_kept")
+    return hashed.withColumn(sketch, F.sort_array(F.array_distinct("_shingles"))).drop("_words", "_shingles")
 
 
 def containment(one: str, other: str) -> Column:
@@ -43,7 +36,7 @@ def containment(one: str, other: str) -> Column:
 
 def as_text(sketch: str) -> Column:
     """A sketch as one string: 16 hex digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    return F.lower(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
 def with_next_text(docs: DataFrame, ranges: int = 256, most_rows: int = 100_000) -> DataFrame:

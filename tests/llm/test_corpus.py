@@ -258,6 +258,22 @@ def test_sketches_recognise_edited_texts(docs, none, rows):
     assert sketches.sketch_edits(none).collect() == []
 
 
+def test_likeness_of_short_texts_is_exact(spark):
+    texts = [prose(i, 3 * i) for i in range(30)]
+    some = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def share(one, other):
+        one, other = ({tuple(w[k:k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))} for w in (one.split(), other.split()))
+        least = min(len(one), len(other))
+        return len(one & other) / least if least else float(len(one) == len(other))
+
+    for row in sketches.sketch_edits(some).collect():
+        text, after = texts[row.doc_id], texts[row.doc_id - 1]
+        half = len(text) // 2
+        assert row.near_edited == share(text, text[:len(text) - half] + after[:half]), row.doc_id
+        assert row.near_next == share(text, after), row.doc_id
+
+
 def test_licences(spark, none):
     texts = ["Released under the MIT License. under the mit license", "cc-by-nc cc by nc", "Distributed under the GNU General Public License v3",
              "Apache License, Version 2.0", "nothing here", None, "All rights reserved."]
