@@ -185,9 +185,17 @@ def near_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> Dat
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs``, any columns, with one document of each near-duplicate group: the one with the
-    smallest id. Rows with a null id stay."""
-    groups = near_groups(docs, shingle_words, radius)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(dropped, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    """The rows of ``docs``, any columns, with exactly one of each near-duplicate group: the one with the smallest id.
+    Ids may be null, which come last, or repeated: a row goes by its id and its text."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    groups = near_groups(docs.select(key.alias("doc_id"), "text"), shingle_words, radius)
+    fates = groups.groupBy(F.col("doc_id").alias("key")).agg(
+        F.min(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("n"))
+    fates = stored(fates.where("not first or n > 1"), "near-copies")
+    kept = rows.join(fates, "key", "left_anti").select("row.*")
+    repeated = fates.where("first")
+    if repeated.isEmpty():
+        return kept
+    one = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return kept.unionByName(one.select("row.*"))

@@ -82,6 +82,13 @@ def test_near_groups_match_all_pairs(spark, none, monkeypatch):
     assert simhash.near_groups(none).collect() == []
 
 
+def test_one_row_of_each_near_group_stays_whatever_its_id(spark):
+    one, two, three, clean = prose(20, 50), prose(21, 50), prose(22, 50), prose(23, 50)
+    rows = [(1, one), (5, one.upper()), (5, clean), (None, two), (None, two.upper()), (7, three), (7, three), (None, three)]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in left) == Counter([(1, one), (5, clean), (None, two), (7, three)])
+
+
 def test_fingerprint_of_few_words():
     import xxhash
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
