@@ -25,6 +25,7 @@ FEATURES, NGRAMS = 1 << 15, (2, 3, 4)
 #: Documents to learn from for each language, about: more are thinned evenly by a hash of their id.
 TRAINING_DOCUMENTS = 2000
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 
 
 @dataclass
@@ -142,15 +143,18 @@ def identify(docs: DataFrame, model: LanguageModel, doubt: float = 0.2) -> DataF
 
     text = F.col("text")
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"),
-                       F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+                       F.coalesce(text.rlike(LETTER), F.lit(False)).alias("lettered"))
     return rows.mapInArrow(run, T.StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
                            .add("ambiguous", "boolean"))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, any columns, whose language can be told, with missing values of ``lang`` filled in. The
-    model learns from the rows that have one; if none has, no language can be told and no row stays."""
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
+    model learns from the rows that have one; if none has, every text with a letter stays, without a language."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    found = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.select(*[
         (F.coalesce(F.col("row").getField(c), "lang_pred") if c == "lang" else F.col("row").getField(c)).alias(c)
         for c in docs.columns])

@@ -200,6 +200,12 @@ def test_languages_are_told_apart(spark, docs, none):
     assert language.identify(none, model).collect() == [] and language.keep_identified(none).collect() == []
 
 
+def test_texts_stay_if_no_language_is_known(docs, rows):
+    left = language.keep_identified(docs)
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.lang for r in left.collect()} == {i: None for i, text, *_ in rows if text and text.strip()}
+
+
 def test_group_names_do_not_make_a_text_toxic(docs, none):
     # Made-up labels under which toxic texts often mention one group.
     pick = random.Random(6)
