@@ -21,6 +21,8 @@ from almanac.llm.texts import bounded, utf8_bytes
 
 #: Hashed features; word beginnings (in bytes) that are features beside the whole word.
 FEATURES, BEGINNINGS, LONGEST = 1 << 20, (4, 5, 6, 7, 8), 16
+#: Bytes of the n-grams that cover longer runs of letters, as in writing without spaces.
+PARTS = (6, 9)
 #: Labelled documents of either kind to learn from, about: more are thinned evenly by a hash of their id.
 TOXIC_DOCUMENTS, OTHER_DOCUMENTS = 3000, 6000
 #: Features that differ most between the two kinds; only these get weights.
@@ -49,13 +51,28 @@ def swap_identities(text: str) -> str:
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of lower-cased words as (text, feature) pairs, repeats included."""
-    data, offsets = utf8_bytes(pc.binary_join_element_wise(pc.fill_null(pc.utf8_lower(texts), ""), " ", ""))
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\p{Z}\p{P}]", " ")
+    data, offsets = utf8_bytes(pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", ""))
     letter = (data >= 128) | ((data >= 97) & (data <= 122))
     edges = np.diff(np.concatenate([[False], letter, [False]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     owner = np.searchsorted(offsets, starts, side="right") - 1
     length = np.minimum(ends - starts, LONGEST)
     hashed, rows, found = np.zeros(len(starts), np.uint32), [], []
+    long = ends - starts > LONGEST
+    if long.any():
+        sizes = (ends - starts)[long]
+        at = np.concatenate([np.arange(a, b) for a, b in zip(starts[long], ends[long])])
+        left, own = np.repeat(ends[long], sizes) - at, np.repeat(owner[long], sizes)
+        first = data[at] & 0xC0 != 0x80  # of a character
+        for n in PARTS:
+            inside = first & (left >= n)
+            part = np.zeros(inside.sum(), np.uint32)
+            for k in range(n):
+                part = (part + data[at[inside] + k] + np.uint32(1)) * np.uint32(0x9E3779B1)
+                part ^= part >> np.uint32(15)
+            rows.append(own[inside])
+            found.append((part * np.uint32(0x85EBCA77)) >> np.uint32(12))
     for n in range(LONGEST):
         if not len(starts):
             break

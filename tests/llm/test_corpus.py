@@ -226,6 +226,17 @@ def test_group_names_do_not_make_a_text_toxic(docs, none):
     assert toxicity.score_documents(none, model).collect() == []
 
 
+def test_toxic_words_count_anywhere_in_writing_without_spaces():
+    # Made-up texts: random characters, with one pair that stands for an insult.
+    import pyarrow as pa
+    pick = random.Random(4)
+    texts = ["".join(chr(pick.randint(0x4E00, 0x4E80)) for _ in range(30)) + "馬鹿" * (i % 2) + "日本" for i in range(400)]
+    model = toxicity.fit(texts[:300], np.arange(300) % 2.0)
+    assert ((model.score(pa.array(texts[300:])) > 0.5) == np.arange(100) % 2).all()
+    parted, joined = (toxicity.word_features(pa.array([t])) for t in ("one two three", "one\u00a0two\u3000three"))
+    assert sorted(parted[1]) == sorted(joined[1])
+
+
 @pytest.mark.parametrize("crowd", [50_000, 1])
 def test_repeats_match_brute_force(spark, docs, none, rows, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "SORTED_AT_ONCE", crowd)  # 1: every shared anchor counts as crowded
