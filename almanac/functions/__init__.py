@@ -2,6 +2,7 @@
 
 from almanac.functions.scalar import (
     EXACT,
+    beyond_exact,
     city_slug,
     count_true,
     display_date,
@@ -21,6 +22,7 @@ from almanac.functions.scalar import (
 
 __all__ = [
     "EXACT",
+    "beyond_exact",
     "city_slug",
     "count_true",
     "display_date",

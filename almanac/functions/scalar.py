@@ -27,8 +27,9 @@ DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 _INF = float("inf")
 
-# No measure in °C, mm or km/h comes near this; a larger finite number counts as this much in sums.
-LARGEST = 100_000.0
+# Values up to this size are summed as exact decimals. No measure in °C, mm or km/h comes near it; what lies
+# beyond is added up as doubles, so that one absurd value can't overflow a sum and none is changed.
+LARGEST_EXACT = 100_000.0
 
 
 def col_(c: Column | str) -> Column:
@@ -45,18 +46,23 @@ def percent_of_days(days: Column | str, total: Column | str) -> Column:
     return round1(F.try_divide(col_(days).cast("double"), col_(total).cast("double")) * 100.0)
 
 
-def bounded(c: Column | str) -> Column:
-    """A measure within plus or minus ``LARGEST``, so that one absurd value can't overflow a sum."""
-    return F.when(F.abs(col_(c)) > LARGEST, F.signum(col_(c)) * LARGEST).otherwise(col_(c))
+def within_exact(c: Column | str) -> Column:
+    """A measure that can be summed exactly; 0 in place of a larger one."""
+    return F.when(F.abs(col_(c)) > LARGEST_EXACT, 0.0).otherwise(col_(c))
+
+
+def beyond_exact(c: Column | str) -> Column:
+    """What :func:`within_exact` leaves out: the measure itself if it is too large, else 0."""
+    return F.when(F.abs(col_(c)) > LARGEST_EXACT, col_(c)).otherwise(0.0)
 
 
 def exact(c: Column | str) -> Column:
-    """A measure as an exact decimal for summation."""
-    return bounded(c).cast(EXACT)
+    """A measure as an exact decimal for summation; too large ones are left to :func:`beyond_exact`."""
+    return within_exact(c).cast(EXACT)
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of a double column, as DECIMAL."""
+    """Aggregate: exact sum of a double column, as DECIMAL, without what is :func:`beyond_exact`."""
     return F.sum(exact(c))
 
 
@@ -66,20 +72,27 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
 
 
 def tenths(c: Column | str) -> Column:
-    """A one-decimal measure as a whole number of tenths."""
-    return F.round(bounded(c) * 10.0).cast("long")
+    """A one-decimal measure as a whole number of tenths; 0 in place of one that is :func:`beyond_exact`."""
+    return F.round(within_exact(c) * 10.0).cast("long")
 
 
-def sample_std_from_tenths(n: Column | str, s: Column | str, q: Column | str) -> Column:
+def sample_std_from_tenths(n: Column | str, s: Column | str, q: Column | str,
+                           rest: Column | str, rest_square: Column | str) -> Column:
     """Sample standard deviation from the count, sum and sum of squares of values in tenths.
 
     ``n * q - s * s`` is formed exactly in DECIMAL(38, 0), so equal multisets give bit-equal
-    results whatever the partitioning. NULL for fewer than two values.
+    results whatever the partitioning. ``rest`` and ``rest_square`` are the sums of values too large for that
+    and of their squares; where there are any, the deviation is computed in doubles. NULL for fewer than two values.
     """
     n_, s_, q_ = col_(n).cast("decimal(20,0)"), col_(s).cast("decimal(20,0)"), col_(q).cast("decimal(20,0)")
     numerator = (n_ * q_ - s_ * s_).cast("double")
     denominator = col_(n).cast("double") * (col_(n).cast("double") - 1.0)
-    return F.when(col_(n) >= 2, F.sqrt(F.greatest(numerator, F.lit(0.0)) / denominator) / 10.0)
+    exact_std = F.sqrt(F.greatest(numerator, F.lit(0.0)) / denominator) / 10.0
+    total, squares = s_.cast("double") / 10.0 + col_(rest), q_.cast("double") / 100.0 + col_(rest_square)
+    variance = (squares - total * (total / col_(n))) / (col_(n) - 1.0)
+    # The squares of the largest doubles overflow; such a deviation is infinite.
+    wide_std = F.nanvl(F.sqrt(F.greatest(variance, F.lit(0.0))), F.lit(_INF))
+    return F.when(col_(n) >= 2, F.when(col_(rest_square) > 0, wide_std).otherwise(exact_std))
 
 
 def parse_day(c: Column | str) -> Column:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.config import HEBREW_MONTH_NAMES
 from almanac.functions import (
+    beyond_exact,
     count_true,
     exact_mean,
     exact_sum,
@@ -26,14 +27,18 @@ from almanac.functions import (
 )
 
 SUM_COLUMNS = ("days", "rainy_days", "friendly_days", "precipitation_sum", "temperature_sum",
-               "temperature_tenths", "temperature_tenths_square")
+               "temperature_tenths", "temperature_tenths_square",
+               "precipitation_rest", "temperature_rest", "temperature_rest_square")
 MIN_COLUMNS = ("min_temperature",)
 MAX_COLUMNS = ("max_temperature", "max_wind")
 
 
 def city_month_partials(days: DataFrame) -> DataFrame:
-    """Additive partial aggregates per (city, year, month) of flagged days (exact sums)."""
-    t = tenths("average_temperature_c")
+    """Additive partial aggregates per (city, year, month) of flagged days.
+
+    Sums are exact; values too large for that are summed apart, in the ``rest`` columns.
+    """
+    t, far = tenths("average_temperature_c"), beyond_exact("average_temperature_c")
     return days.groupBy("city", "year", "month").agg(
         F.count("*").alias("days"),
         count_true("is_rainy_day").alias("rainy_days"),
@@ -42,6 +47,9 @@ def city_month_partials(days: DataFrame) -> DataFrame:
         exact_sum("average_temperature_c").alias("temperature_sum"),
         F.sum(t).alias("temperature_tenths"),
         F.sum(t * t).alias("temperature_tenths_square"),
+        F.sum(beyond_exact("precipitation_mm")).alias("precipitation_rest"),
+        F.sum(far).alias("temperature_rest"),
+        F.sum(far * far).alias("temperature_rest_square"),
         F.min("min_temperature_c").alias("min_temperature"),
         F.max("max_temperature_c").alias("max_temperature"),
         F.max("max_wind_speed_kmh").alias("max_wind"),
@@ -52,13 +60,25 @@ def city_month_rollup(partials: DataFrame) -> DataFrame:
     """The stored form of the partials: sums as doubles, one row per (city, year, month)."""
     return partials.select(
         "city", "year", "month", "days", "rainy_days", "friendly_days",
-        F.col("precipitation_sum").cast("double").alias("precipitation_sum"),
-        F.col("temperature_sum").cast("double").alias("temperature_sum"),
-        (F.col("temperature_tenths_square").cast("double") / 100.0).alias("temperature_square_sum"),
+        total_precipitation().alias("precipitation_sum"),
+        (F.col("temperature_sum").cast("double") + F.col("temperature_rest")).alias("temperature_sum"),
+        (F.col("temperature_tenths_square").cast("double") / 100.0
+         + F.col("temperature_rest_square")).alias("temperature_square_sum"),
         "min_temperature", "max_temperature", "max_wind",
     )
 
 
+def total_precipitation() -> Column:
+    """Precipitation total of partials."""
+    return F.col("precipitation_sum").cast("double") + F.col("precipitation_rest")
+
+
+def mean_yearly_precipitation() -> Column:
+    """Mean of the yearly precipitation totals of partials that count their ``years``."""
+    exact = exact_mean(F.col("precipitation_sum").cast("decimal(28,6)"), "years")
+    return exact.cast("double") + F.col("precipitation_rest") / F.col("years")
+
+
 def combine_partials(partials: DataFrame, keys: Sequence[str], count_rows_as: str | None = None) -> DataFrame:
     """Adds partial rows up over ``keys``; optionally counts the partial rows combined."""
     aggs = [F.sum(c).alias(c) for c in SUM_COLUMNS]
@@ -69,24 +89,25 @@ def combine_partials(partials: DataFrame, keys: Sequence[str], count_rows_as: st
 
 
 def with_metrics(combined: DataFrame) -> DataFrame:
-    """Final figures of combined partials. ``_mean_exact`` is the exact decimal mean, used to rank."""
+    """Final figures of combined partials. ``_mean_exact`` is the exact decimal mean, which ranks means that are
+    equal as doubles."""
     mean = exact_mean(F.col("temperature_sum").cast("decimal(28,6)"), "days")
     return combined.withColumns({
         "_mean_exact": mean,
-        "average_temperature_c": mean.cast("double"),
-        "total_precipitation_mm": F.col("precipitation_sum").cast("double"),
+        "average_temperature_c": mean.cast("double") + F.col("temperature_rest") / F.col("days"),
+        "total_precipitation_mm": total_precipitation(),
         "travel_friendly_percent": percent_of_days("friendly_days", "days"),
         "rainy_day_percent": percent_of_days("rainy_days", "days"),
-        "temperature_std_c": sample_std_from_tenths("days", "temperature_tenths", "temperature_tenths_square"),
+        "temperature_std_c": sample_std_from_tenths("days", "temperature_tenths", "temperature_tenths_square",
+                                                    "temperature_rest", "temperature_rest_square"),
     })
 
 
 def month_stats(partials: DataFrame) -> DataFrame:
-    """Per (city, month) over all years, with ``years`` = years holding rows and the exact mean of
-    the yearly precipitation totals."""
+    """Per (city, month) over all years, with ``years`` = years holding rows and the mean of the
+    yearly precipitation totals."""
     combined = combine_partials(partials, ("city", "month"), count_rows_as="years")
-    mean_of_years = exact_mean(F.col("precipitation_sum").cast("decimal(28,6)"), "years")
-    return with_metrics(combined).withColumn("_yearly_precipitation_exact", mean_of_years)
+    return with_metrics(combined).withColumn("_yearly_precipitation", mean_yearly_precipitation())
 
 
 def annual_profile(partials: DataFrame) -> DataFrame:
@@ -100,7 +121,7 @@ def annual_profile(partials: DataFrame) -> DataFrame:
 
 def precipitation_by_year_month(partials: DataFrame) -> DataFrame:
     """Precipitation total of each individual month with rows."""
-    return partials.select("city", "year", "month", F.col("precipitation_sum").cast("double").alias("total_precipitation_mm"))
+    return partials.select("city", "year", "month", total_precipitation().alias("total_precipitation_mm"))
 
 
 def average_monthly_precipitation(partials: DataFrame) -> DataFrame:
@@ -109,7 +130,7 @@ def average_monthly_precipitation(partials: DataFrame) -> DataFrame:
 
     return month_stats(partials).select(
         "city", "month",
-        round1(F.col("_yearly_precipitation_exact").cast("double")).alias("average_monthly_precipitation_mm"),
+        round1("_yearly_precipitation").alias("average_monthly_precipitation_mm"),
     )
 
 
@@ -137,7 +158,7 @@ def month_snapshot(partials: DataFrame) -> DataFrame:
 def month_snapshot_of(stats: DataFrame, keys: Sequence[str] = ("city", "month")) -> DataFrame:
     return stats.select(
         *keys, "average_temperature_c", "travel_friendly_percent", "rainy_day_percent",
-        F.col("_yearly_precipitation_exact").cast("double").alias("average_precipitation_mm"),
+        F.col("_yearly_precipitation").alias("average_precipitation_mm"),
     )
 
 

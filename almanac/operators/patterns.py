@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from almanac.config import ENGLISH_MONTH_NAMES
 from almanac.functions import (
+    beyond_exact,
     count_true,
     exact,
     exact_mean,
@@ -34,22 +35,23 @@ def anomaly_days(days: DataFrame, min_rows: int = 30, threshold: float = 3.0) ->
 
     The per-group statistics are a small table joined back to the day rows on (city, month).
     """
-    t = tenths("average_temperature_c")
+    t, far = tenths("average_temperature_c"), beyond_exact("average_temperature_c")
     stats = (
         days.groupBy("city", "month")
         .agg(F.count("*").alias("n"), F.sum(exact("average_temperature_c")).alias("s"),
-             F.sum(t).alias("ts"), F.sum(t * t).alias("tq"))
+             F.sum(t).alias("ts"), F.sum(t * t).alias("tq"), F.sum(far).alias("fs"), F.sum(far * far).alias("fq"))
         .where(F.col("n") >= min_rows)
         .select("city", "month",
                 exact_mean(F.col("s").cast("decimal(28,6)"), "n").alias("mean"),
-                sample_std_from_tenths("n", "ts", "tq").alias("std"))
+                (F.col("fs") / F.col("n")).alias("mean_rest"),
+                sample_std_from_tenths("n", "ts", "tq", "fs", "fq").alias("std"))
         .where(F.col("std") > 0)
     )
-    deviation = exact("average_temperature_c") - F.col("mean")
+    deviation = (exact("average_temperature_c") - F.col("mean")).cast("double") + (far - F.col("mean_rest"))
     joined = days.select("city", "month", "date", "average_temperature_c").join(stats, ["city", "month"])
-    return joined.where(F.abs(deviation.cast("double")) > threshold * F.col("std")).select(
-        "city", "date", "average_temperature_c", F.col("mean").cast("double").alias("month_mean_c"),
-        (deviation.cast("double") / F.col("std")).alias("z_score"),
+    return joined.where(F.abs(deviation) > threshold * F.col("std")).select(
+        "city", "date", "average_temperature_c", (F.col("mean").cast("double") + F.col("mean_rest")).alias("month_mean_c"),
+        (deviation / F.col("std")).alias("z_score"),
     )
 
 
@@ -108,14 +110,15 @@ def temperature_trend(partials: DataFrame, base_year: int = 2021, min_months: in
     time is ``(year - base_year) + (month - 1) / 12``. Cities with fewer than ``min_months`` year-months
     are left out. Everything runs on the per (city, year, month) rollup.
     """
-    ym = partials.select("city", "year", "month",
-                         exact_mean(F.col("temperature_sum").cast("decimal(28,6)"), "days").alias("m"))
+    mean = exact_mean(F.col("temperature_sum").cast("decimal(28,6)"), "days")
+    rest = F.col("temperature_rest") / F.col("days")
+    ym = partials.select("city", "year", "month", mean.alias("m"), rest.alias("m_rest"))
     profile = climate.combine_partials(partials, ("city", "month")).select(
-        "city", "month", exact_mean(F.col("temperature_sum").cast("decimal(28,6)"), "days").alias("p"))
+        "city", "month", mean.alias("p"), rest.alias("p_rest"))
     points = ym.join(profile, ["city", "month"]).select(
         "city",
         ((F.col("year") - base_year) + (F.col("month") - 1) / 12.0).alias("t"),
-        (F.col("m") - F.col("p")).cast("double").alias("a"),
+        ((F.col("m") - F.col("p")).cast("double") + (F.col("m_rest") - F.col("p_rest"))).alias("a"),
     )
     sums = points.groupBy("city").agg(
         F.count("*").alias("n"), F.sum("t").alias("st"), F.sum("a").alias("sa"),
@@ -276,7 +279,7 @@ def climate_clusters(partials: DataFrame, k: int = 5, seed: int = 7) -> DataFram
     from pyspark.ml.functions import array_to_vector
 
     months = climate.month_stats(partials).groupBy("city").agg(F.sort_array(F.collect_list(F.struct(
-        "month", "average_temperature_c", F.col("_yearly_precipitation_exact").cast("double").alias("precipitation"),
+        "month", "average_temperature_c", F.col("_yearly_precipitation").alias("precipitation"),
         "travel_friendly_percent"))).alias("months")).where(F.size("months") == 12)
     profile = F.flatten(F.transform("months", lambda m: F.array(
         m["average_temperature_c"], m["precipitation"], m["travel_friendly_percent"])))

@@ -7,10 +7,12 @@ so the counts need not add up to the rows removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.functions import count_true, parse_day, with_computed_once
+from almanac.functions import beyond_exact, count_true, exact, parse_day, with_computed_once
 from almanac.config import ARCHIVE_DAILY_MEASURES
 from almanac.operators import cleaning
 from almanac.operators.cleaning import MEASURES, coerce_types, first_deliveries, is_complete
@@ -85,13 +87,13 @@ def rows_per_city(clean: DataFrame) -> DataFrame:
     return per_city.unionByName(total)
 
 
-def final_audit(daily: DataFrame) -> DataFrame:
-    """Shape, missing cells and duplicate (city, date) keys of a processed table, as (check, value)."""
-    nulls = sum((F.col(c).isNull().cast("long") for c in DAILY_COLUMNS), F.lit(0))
-    per_key = daily.groupBy("city", "date").agg(F.count("*").alias("n"), F.sum(nulls).alias("nulls"))
+def final_audit(daily: DataFrame, columns: Sequence[str] = DAILY_COLUMNS, key: Sequence[str] = ("city", "date")) -> DataFrame:
+    """Shape, missing cells and duplicate keys of a processed table, as (check, value)."""
+    nulls = sum((F.col(c).isNull().cast("long") for c in columns), F.lit(0))
+    per_key = daily.groupBy(*key).agg(F.count("*").alias("n"), F.sum(nulls).alias("nulls"))
     totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.lit(len(DAILY_COLUMNS)).cast("long").alias("columns"),
+        F.lit(len(columns)).cast("long").alias("columns"),
         F.coalesce(F.sum("nulls"), F.lit(0)).cast("long").alias("missing_values"),
         (F.coalesce(F.sum("n"), F.lit(0)) - F.count("*")).cast("long").alias("duplicate_keys"),
     )
@@ -180,3 +182,39 @@ def approx_distinct_city_days(raw: DataFrame, relative_error: float = 0.01) -> D
         F.approx_count_distinct("time", rsd=relative_error).cast("long").alias("distinct_days_approx"),
         F.count("*").alias("rows"),
     )
+
+
+def measure_drift(daily: DataFrame) -> DataFrame:
+    """How far every measure of a city moved from one year to the next.
+
+    Only calendar days on which the city has rows in both years count, so seasons don't matter. ``drift`` is the largest
+    difference between the two years' shares of rows up to any value, from 0 (equal values in equal shares) to 1.
+    Rows are counted per value first, so a window holds the distinct values of one city, year and measure.
+    """
+    day = ("city", "month", "day")
+    dated = daily.withColumn("day", F.dayofmonth("date"))
+    years = dated.groupBy(*day).agg(F.collect_set("year").alias("years"))
+    with_past = F.filter("years", lambda y: F.array_contains("years", y - 1))
+    shared = years.select("city", F.explode(with_past).alias("year")).groupBy("city", "year").agg(
+        F.count("*").cast("int").alias("shared_days"))
+
+    # A row speaks for its own year and, as the past, for the year after it.
+    sides = F.filter(F.array(F.struct("year", F.lit(1).alias("now")), F.struct((F.col("year") + 1).alias("year"), F.lit(0).alias("now"))),
+                     lambda s: F.array_contains("years", s["year"]) & F.array_contains("years", s["year"] - 1))
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES]))
+    counts = dated.join(years, list(day)).select("city", *MEASURES, F.explode(sides).alias("s")).select(
+        "city", "s.*", values.alias("v")).groupBy("city", "year", "v.measure", "v.value").agg(
+        F.sum("now").alias("now"), F.sum(1 - F.col("now")).alias("before"))
+    key = ("city", "year", "measure")
+    up_to, whole = Window.partitionBy(*key).orderBy("value"), Window.partitionBy(*key)
+
+    def share(side: str) -> Column:
+        return F.sum(side).over(up_to) / F.sum(side).over(whole)
+
+    def mean(side: str) -> Column:
+        total = F.sum(exact("value") * F.col(side)).cast("double") + F.sum(beyond_exact("value") * F.col(side))
+        return total / F.sum(side)
+
+    drifts = counts.withColumn("gap", F.abs(share("now") - share("before"))).groupBy(*key).agg(
+        mean("now").alias("mean_value"), mean("before").alias("previous_mean"), F.max("gap").alias("drift"))
+    return drifts.join(shared, ["city", "year"]).select(*key, "shared_days", "mean_value", "previous_mean", "drift")

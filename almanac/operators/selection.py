@@ -68,9 +68,8 @@ def selection_average_monthly_precipitation(chosen: DataFrame, month_parts: Data
     """Per selection, each chosen city's mean of yearly precipitation totals per calendar month, one
     decimal (the rain chart of the selection)."""
     rows = chosen_city_rows(chosen).join(month_parts, "city")
-    mean_of_years = F.col("precipitation_sum").cast("decimal(28,6)") / F.col("years").cast("decimal(20,0)")
     return rows.select("selection_id", "city", "month",
-                       round1(mean_of_years.cast("double")).alias("average_monthly_precipitation_mm"))
+                       round1(climate.mean_yearly_precipitation()).alias("average_monthly_precipitation_mm"))
 
 
 def chosen_pairs(chosen: DataFrame) -> DataFrame:
@@ -129,8 +128,7 @@ def selection_city_comparison(chosen: DataFrame, month_parts: DataFrame) -> Data
 def selection_month_stats(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
     """Per selection, chosen city and chosen month with days: that pair's figures over all years."""
     stats = climate.with_metrics(_pair_partials(chosen, month_parts))
-    mean_of_years = F.col("precipitation_sum").cast("decimal(28,6)") / F.col("years").cast("decimal(20,0)")
-    return stats.withColumn("_yearly_precipitation_exact", mean_of_years)
+    return stats.withColumn("_yearly_precipitation", climate.mean_yearly_precipitation())
 
 
 def selection_monthly_summary(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
@@ -162,7 +160,7 @@ def recommend(chosen: DataFrame, month_parts: DataFrame) -> DataFrame:
     ]
     snapshot = F.min_by(F.struct(
         "month", "average_temperature_c", "travel_friendly_percent", "rainy_day_percent",
-        F.col("_yearly_precipitation_exact").cast("double").alias("average_precipitation_mm"),
+        F.col("_yearly_precipitation").alias("average_precipitation_mm"),
     ), "month").alias("_snapshot")
     sums = [F.sum(c).alias(c) for c in climate.SUM_COLUMNS]
     sums += [F.min(c).alias(c) for c in climate.MIN_COLUMNS] + [F.max(c).alias(c) for c in climate.MAX_COLUMNS]

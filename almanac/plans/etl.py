@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators import cleaning, overlay
+from almanac.config import ARCHIVE_END_DATE, ARCHIVE_START_DATE
+from almanac.operators import cleaning, overlay, quality
 from almanac.plans.landed import clean_with_report
-from almanac.schemas import DAILY
+from almanac.schemas import DAILY, DAILY_COLUMNS
 from almanac.sources import archive, interchange, places
 from almanac.sources.tables import read_table, run_dir
 
@@ -43,6 +44,39 @@ def build_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                             out_dir or run_dir(spark, "build_daily"))
 
 
+def build_place_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job from archive responses to a processed daily table per place.
+
+    Places that share a short name stay apart, and a later fetch corrects or extends earlier ones: for each place and
+    date the usable row of the latest fetch wins (then of the larger ``fetch_id``, then the first position), so a bad or
+    lacking day never removes a good one. Writes the table, and reports of unusable responses, fetches of unknown
+    places, missing values and rule violations, and an audit of the table as written, to the new folder ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "build_place_daily")
+    payloads, known = read_table(spark, tables_dir, "archive_payloads"), read_table(spark, tables_dir, "locations")
+    shaped = archive.with_shape(payloads).drop("payload")
+    shaped.write.parquet(f"{out_dir}/responses")  # parsed once, for the report and for the days
+    shaped = spark.read.schema(shaped.schema).parquet(f"{out_dir}/responses")
+    archive.errors_of(shaped).write.parquet(f"{out_dir}/report/unusable_bodies")
+    fetches = shaped.select("fetch_id", "location_id", "fetched_at")
+    fetches.join(known, "location_id", "left_anti").write.parquet(f"{out_dir}/report/unknown_places")
+
+    rows = archive.days_of(shaped, measures_as_text=True).withColumnRenamed("position", "ingest_seq")
+    typed = cleaning.coerce_types_keeping(rows, ("fetch_id",))
+    quality.stage_counts_by_city(typed.withColumn("deliveries", F.lit(1))).write.parquet(f"{out_dir}/report/problems")
+    usable = typed.where(cleaning.is_complete() & cleaning.is_plausible()).join(fetches, "fetch_id")
+    latest = usable.groupBy("location_id", "date").agg(F.max(F.struct(
+        "fetched_at", "fetch_id", -F.col("ingest_seq"), *cleaning.MEASURES)).alias("d"))
+    label = F.concat_ws(", ", *[F.coalesce(c, F.lit("")) for c in ("city", "admin1", "country")])
+    days = latest.select("location_id", "date", "d.fetch_id", *[f"d.{m}" for m in cleaning.MEASURES]).join(
+        known.select("location_id", "city", label.alias("label")), "location_id")
+    table = cleaning.enrich(days).select("location_id", "label", "fetch_id", *DAILY_COLUMNS)
+    table.write.parquet(f"{out_dir}/daily")
+    written = spark.read.schema(table.schema).parquet(f"{out_dir}/daily")
+    quality.final_audit(written, written.columns, ("location_id", "date")).write.parquet(f"{out_dir}/report/final_audit")
+    return written
+
+
 def land_raw_payloads(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Lands the latest good response of each city under its slug and returns what was landed."""
     path = landing_dir or f"{run_dir(spark, 'land_raw_payloads')}/landing"
@@ -76,6 +110,13 @@ def refetch_value_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.refetch_value_changes(read_table(spark, tables_dir, "archive_payloads"))
 
 
+def plan_missing_fetches(spark: SparkSession, tables_dir: str, first_day: str = ARCHIVE_START_DATE,
+                         last_day: str = ARCHIVE_END_DATE) -> DataFrame:
+    """The date ranges still to be requested for every location."""
+    return archive.missing_ranges(read_table(spark, tables_dir, "archive_payloads"),
+                                  read_table(spark, tables_dir, "locations"), first_day, last_day)
+
+
 def export_daily_csv(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Writes the processed table as CSV and returns it as read back, ordered by city then date."""
     path = csv_dir or f"{run_dir(spark, 'export_daily_csv')}/daily_csv"

@@ -178,3 +178,71 @@ raw_daily AS (
 SELECT date, max_temperature_c, min_temperature_c, precipitation_mm, max_wind_speed_kmh, city,
        average_temperature_c, temperature_range_c, year, month, month_name, is_rainy_day
 FROM clean"""
+
+PLAN_MISSING_FETCHES_SQL = f"""WITH flat AS ({FLATTEN_DAILY_SQL}),
+held AS (
+  SELECT DISTINCT p.location_id, CAST(try_strptime(f.time, '%Y-%m-%d') AS DATE) AS day
+  FROM flat f JOIN archive_payloads p USING (fetch_id) WHERE regexp_full_match(f.time, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+),
+wanted AS (SELECT location_id, latitude, longitude, CAST(unnest(generate_series(DATE '2021-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day FROM locations),
+missing AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY location_id ORDER BY day) AS INTEGER) AS run
+  FROM wanted w WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.location_id = w.location_id AND h.day = w.day)
+)
+SELECT location_id, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INTEGER) AS days, latitude, longitude
+FROM missing GROUP BY location_id, run, latitude, longitude"""
+
+# The place name carries the history, so that each history is deduplicated by itself.
+ONBOARD_FROM_SEARCHES_SQL = f"""WITH picked AS (
+  SELECT * FROM ({RESOLVE_LOCATIONS_SQL}) WHERE search_id IN (SELECT search_id FROM ({VALID_SEARCH_TERMS_SQL}))
+),
+archive_payloads AS (
+  SELECT h.history_id AS fetch_id, h.search_id AS location_id, p.city, h.fetched_at, h.http_status, h.payload
+  FROM place_histories h JOIN picked p USING (search_id)
+),
+{SHAPED_CTE},
+raw_daily AS (
+  SELECT position AS ingest_seq, fetch_id || '|' || city AS city, time, temperature_2m_max, temperature_2m_min,
+         precipitation_sum, wind_speed_10m_max
+  FROM flat
+),
+{TYPED_CANDIDATES_CTE}
+SELECT date, max_temperature_c, min_temperature_c, precipitation_mm, max_wind_speed_kmh, p.city, average_temperature_c,
+       temperature_range_c, year, month, month_name, is_rainy_day, p.label, h.history_id
+FROM clean c JOIN place_histories h ON h.history_id = CAST(split_part(c.city, '|', 1) AS BIGINT) JOIN picked p USING (search_id)
+QUALIFY row_number() OVER (PARTITION BY p.city, date ORDER BY h.history_id, ingest_seq) = 1"""
+
+ONBOARDING_FUNNEL_SQL = f"""WITH steps AS (
+  SELECT CAST(date_trunc('week', searched_at) AS DATE) AS week_start,
+         search_id IN (SELECT search_id FROM ({VALID_SEARCH_TERMS_SQL})) AS s1,
+         search_id IN (SELECT search_id FROM ({GEOCODE_CANDIDATES_SQL})) AS s2,
+         search_id IN (SELECT search_id FROM ({RESOLVE_LOCATIONS_SQL})) AS s3,
+         search_id IN (SELECT search_id FROM place_histories) AS s4,
+         search_id IN (
+           SELECT search_id FROM place_histories WHERE history_id IN (SELECT fetch_id FROM (
+             WITH archive_payloads AS (SELECT history_id AS fetch_id, search_id AS location_id, '' AS city, * FROM place_histories),
+             {SHAPED_CTE} SELECT fetch_id FROM flat))) AS s5,
+         search_id IN (SELECT search_id FROM place_histories WHERE history_id IN (
+           SELECT history_id FROM ({ONBOARD_FROM_SEARCHES_SQL}))) AS s6
+  FROM place_searches
+)
+SELECT week_start, count(*) AS searches, count_if(s1) AS valid_terms, count_if(s1 AND s2) AS with_candidates,
+       count_if(s1 AND s2 AND s3) AS resolved, count_if(s1 AND s2 AND s3 AND s4) AS requested,
+       count_if(s1 AND s2 AND s3 AND s4 AND s5) AS readable, count_if(s1 AND s2 AND s3 AND s4 AND s5 AND s6) AS added
+FROM steps GROUP BY week_start"""
+
+BUILD_PLACE_DAILY_SQL = f"""WITH {SHAPED_CTE},
+raw_daily AS (
+  SELECT row_number() OVER () AS ingest_seq, CAST(location_id AS VARCHAR) AS city, time, temperature_2m_max,
+         temperature_2m_min, precipitation_sum, wind_speed_10m_max, location_id, fetch_id, fetched_at, position
+  FROM flat
+),
+{TYPED_CANDIDATES_CTE.replace("PARTITION BY city, time", "PARTITION BY ingest_seq")},
+latest AS (
+  SELECT c.*, r.location_id, r.fetch_id FROM clean c JOIN raw_daily r USING (ingest_seq)
+  QUALIFY row_number() OVER (PARTITION BY r.location_id, c.date ORDER BY fetched_at DESC, fetch_id DESC, position) = 1
+)
+SELECT location_id, coalesce(l.city, '') || ', ' || coalesce(l.admin1, '') || ', ' || coalesce(l.country, '') AS label, fetch_id,
+       date, max_temperature_c, min_temperature_c, precipitation_mm, max_wind_speed_kmh, l.city, average_temperature_c,
+       temperature_range_c, year, month, month_name, is_rainy_day
+FROM latest d JOIN locations l USING (location_id)"""

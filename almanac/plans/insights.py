@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.operators import patterns
+from almanac.operators import advice, climate, nearby, patterns, quality
 from almanac.plans.days import load_combined_days, load_partials
 from almanac.sources.tables import read_table
 
@@ -54,3 +54,24 @@ def rain_probability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interpolated estimates for the days missing inside each city's stored history."""
     return patterns.fill_missing_days(read_table(spark, tables_dir, "daily_weather"))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every city and year, how the best month known beforehand turned out."""
+    return advice.recommendation_backtest(load_partials(spark, tables_dir))
+
+
+def best_month_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each month stays a city's best under stricter and looser limits of a friendly day."""
+    return advice.best_month_robustness(load_combined_days(spark, tables_dir))
+
+
+def nearest_better_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every city and month, the nearest other city with a higher share of friendly days."""
+    return nearby.nearest_better_destination(climate.month_stats(load_partials(spark, tables_dir)),
+                                             read_table(spark, tables_dir, "locations"))
+
+
+def measure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each city's measures moved from one year to the next, on the days that both years have."""
+    return quality.measure_drift(read_table(spark, tables_dir, "daily_weather"))

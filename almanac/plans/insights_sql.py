@@ -65,3 +65,73 @@ pairs AS (
 SELECT city, CAST(rank AS INTEGER) AS rank, neighbour, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY city ORDER BY distance, neighbour) AS rank FROM pairs
 ) WHERE rank <= 3"""
+
+# Friendly share of every (city, year or all years, month), in the same rounding as the summaries.
+_SHARE = "round_even(CAST(count_if(is_travel_friendly_day) AS DOUBLE) / count(*) * 100 * 10, 0) / 10 + 0.0"
+
+RECOMMENDATION_BACKTEST_SQL = f"""WITH {COMBINED_DAYS_CTE},
+per_year AS (SELECT city, year, month, {_SHARE} AS share FROM days GROUP BY ALL),
+past AS (
+  SELECT d.city, t.year AS test_year, month, {_SHARE} AS share
+  FROM days d JOIN (SELECT DISTINCT city, year FROM days) t ON d.city = t.city AND d.year < t.year
+  GROUP BY ALL
+),
+advised AS (SELECT * FROM past QUALIFY row_number() OVER (PARTITION BY city, test_year ORDER BY share DESC, month) = 1),
+top AS (SELECT * FROM per_year QUALIFY row_number() OVER (PARTITION BY city, year ORDER BY share DESC, month) = 1)
+SELECT a.city, a.test_year, a.month AS advised_month, a.share AS expected_percent, p.share AS actual_percent,
+       t.month AS top_month, t.share AS top_percent, t.share - p.share AS missed_percent
+FROM advised a JOIN per_year p ON p.city = a.city AND p.year = a.test_year AND p.month = a.month
+JOIN top t ON t.city = a.city AND t.year = a.test_year"""
+
+NEAREST_BETTER_DESTINATION_SQL = f"""WITH {COMBINED_DAYS_CTE},
+placed AS (SELECT city, any_value(latitude) AS lat, any_value(longitude) AS lon FROM locations GROUP BY city HAVING count(*) = 1),
+shares AS (SELECT city, month, lat, lon, {_SHARE} AS share FROM days JOIN placed USING (city) GROUP BY ALL),
+pairs AS (
+  SELECT a.city, a.month, b.city AS alternative, a.share AS city_percent, b.share AS alternative_percent,
+         2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM shares a JOIN shares b ON a.month = b.month AND b.share > a.share
+)
+SELECT city, month, alternative, distance_km, city_percent, alternative_percent FROM pairs
+QUALIFY row_number() OVER (PARTITION BY city, month ORDER BY round(distance_km, 9), alternative) = 1"""
+
+BEST_MONTH_ROBUSTNESS_SQL = f"""WITH {COMBINED_DAYS_CTE},
+settings AS (
+  SELECT * FROM (SELECT unnest([16, 18, 20]) AS lowest) CROSS JOIN (SELECT unnest([26, 28, 30]) AS highest)
+  CROSS JOIN (SELECT unnest([0.5, 1, 2]) AS rain) CROSS JOIN (SELECT unnest([20, 25, 30]) AS wind)
+),
+shares AS (
+  SELECT city, month, lowest, highest, rain, wind, round_even(CAST(count_if(
+    average_temperature_c BETWEEN lowest AND highest AND precipitation_mm < rain AND max_wind_speed_kmh < wind)
+    AS DOUBLE) / count(*) * 100 * 10, 0) / 10 + 0.0 AS share
+  FROM days CROSS JOIN settings GROUP BY ALL
+),
+winners AS (
+  SELECT * FROM shares
+  QUALIFY row_number() OVER (PARTITION BY city, lowest, highest, rain, wind ORDER BY share DESC, month) = 1
+)
+SELECT city, month, CAST(count(*) AS INTEGER) AS settings_won, min(share) AS lowest_percent, max(share) AS highest_percent,
+       bool_or(lowest = 18 AND highest = 28 AND rain = 1 AND wind = 25) AS is_advised
+FROM winners GROUP BY city, month"""
+
+MEASURE_DRIFT_SQL = """WITH days AS (SELECT *, day(date) AS day FROM daily_weather),
+shared AS (
+  SELECT DISTINCT a.city, a.year, a.month, a.day FROM days a JOIN days b
+  ON a.city = b.city AND a.month = b.month AND a.day = b.day AND b.year = a.year - 1
+),
+rows AS (
+  SELECT s.city, s.year, d.year = s.year AS now, unnest(['max_temperature_c', 'min_temperature_c', 'precipitation_mm', 'max_wind_speed_kmh']) AS measure,
+         unnest([max_temperature_c, min_temperature_c, precipitation_mm, max_wind_speed_kmh]) AS value
+  FROM shared s JOIN days d ON d.city = s.city AND d.month = s.month AND d.day = s.day AND d.year IN (s.year, s.year - 1)
+),
+up_to AS (
+  SELECT city, year, measure,
+         count(*) FILTER (now) OVER v / count(*) FILTER (now) OVER w
+         - count(*) FILTER (NOT now) OVER v / count(*) FILTER (NOT now) OVER w AS gap
+  FROM rows WINDOW w AS (PARTITION BY city, year, measure),
+    v AS (PARTITION BY city, year, measure ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT city, year, measure, CAST((SELECT count(*) FROM shared s WHERE s.city = r.city AND s.year = r.year) AS INTEGER) AS shared_days,
+       avg(value) FILTER (now) AS mean_value, avg(value) FILTER (NOT now) AS previous_mean,
+       (SELECT max(abs(gap)) FROM up_to u WHERE u.city = r.city AND u.year = r.year AND u.measure = r.measure) AS drift
+FROM rows r GROUP BY city, year, measure"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators import cleaning, overlay, quality
+from almanac.operators import cleaning, overlay, quality, versions
 from almanac.operators.cleaning import MEASURES
 from almanac.schemas import DAILY, DAILY_COLUMNS
 from almanac.sources.tables import read_table, run_dir
@@ -148,3 +148,11 @@ def merge_into_table(spark: SparkSession, table_path: str, new_rows: DataFrame)
 def upsert_daily(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
     """Cleans the landed rows and merges them into the stored processed table at ``table_path``."""
     return merge_into_table(spark, table_path, cleaning.clean_daily(_raw(spark, tables_dir)))
+
+
+def daily_value_versions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each landed day with the time it was current; adds the landed rows to the history at
+    ``table_path`` and returns it."""
+    path = table_path or f"{run_dir(spark, 'daily_value_versions')}/versions"
+    versions.load_versions(spark, _raw(spark, tables_dir), path)
+    return versions.read_versions(spark, path)

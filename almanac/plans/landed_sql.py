@@ -134,3 +134,16 @@ UNION ALL
 SELECT date, max_temperature_c, min_temperature_c, precipitation_mm, max_wind_speed_kmh, city,
        average_temperature_c, temperature_range_c, year, month, month_name, is_rainy_day FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM daily_weather d WHERE d.city = f.city AND d.date = f.date)"""
+
+DAILY_VALUE_VERSIONS_SQL = f"""WITH {TYPED_CANDIDATES_CTE.replace("PARTITION BY city, time", "PARTITION BY ingest_seq")},
+landed AS (
+  SELECT c.*, r.landed_at, {{'mx': max_temperature_c, 'mn': min_temperature_c, 'pr': precipitation_mm, 'wi': max_wind_speed_kmh}} AS v
+  FROM clean c JOIN (SELECT DISTINCT ingest_seq, landed_at FROM raw_daily) r USING (ingest_seq)
+),
+starts AS (
+  SELECT * FROM landed
+  QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY city, date ORDER BY landed_at, ingest_seq)
+)
+SELECT city, date, CAST(row_number() OVER w AS INTEGER) AS version, max_temperature_c, min_temperature_c, precipitation_mm,
+       max_wind_speed_kmh, ingest_seq, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY city, date ORDER BY landed_at, ingest_seq)"""

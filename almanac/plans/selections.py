@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from almanac.operators import selection
+from almanac.operators import advice, climate, names, selection, trips
 from almanac.plans.days import load_combined_days, load_partials
 from almanac.sources.tables import read_table
 
@@ -61,3 +62,27 @@ def recommend_display(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_selection_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen destinations that have no data at all."""
     return selection.unmatched_selection_cities(_chosen(spark, tables_dir), load_combined_days(spark, tables_dir))
+
+
+def selection_findings_for_added_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answers to the selections that name a city added on request."""
+    chosen = _chosen(spark, tables_dir)
+    added = read_table(spark, tables_dir, "added_daily").select("city").distinct()
+    naming = chosen.select("selection_id", F.explode("cities").alias("city")).join(added, "city", "left_semi")
+    return selection.recommend(chosen.join(naming, "selection_id", "left_semi"), _month_parts(spark, tables_dir))
+
+
+def trip_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A trip for every selection: which chosen city to visit in which chosen month."""
+    return trips.trip_schedule(_chosen(spark, tables_dir), climate.month_stats(load_partials(spark, tables_dir)))
+
+
+def import_selections(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """Selections typed elsewhere, with every city matched to the destination it means."""
+    return names.import_selections(read_table(spark, tables_dir, "imported_selections"),
+                                   load_combined_days(spark, tables_dir).select("city"), max_edits)
+
+
+def suggest_destinations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For every selection, the destinations it doesn't name that suit its months best."""
+    return advice.suggest_destinations(_chosen(spark, tables_dir), _month_parts(spark, tables_dir), k)

@@ -171,3 +171,24 @@ SELECT selection_id, city, CAST(month AS INTEGER) AS month,
 FROM (SELECT selection_id, city, month, year, sum(CAST(precipitation_mm AS DECIMAL(18, 6))) AS total
       FROM sel_city_days GROUP BY selection_id, city, month, year)
 GROUP BY selection_id, city, month"""
+
+SELECTION_FINDINGS_FOR_ADDED_PLACES_SQL = f"""SELECT * FROM ({RECOMMEND_SQL}) WHERE selection_id IN (
+  SELECT selection_id FROM (SELECT selection_id, unnest(cities) AS city FROM selections)
+  WHERE city IN (SELECT city FROM added_daily))"""
+
+SUGGEST_DESTINATIONS_SQL = f"""WITH {CHOSEN_CTE},
+candidates AS (
+  SELECT m.selection_id, d.city, {_pct("count_if(is_travel_friendly_day)", "count(*)")} AS friendly,
+         {_pct("count_if(is_rainy_day)", "count(*)")} AS rainy,
+         bool_or(c.city IS NOT NULL) AS chosen
+  FROM chosen_months m JOIN days d USING (month)
+  LEFT JOIN chosen_cities c ON c.selection_id = m.selection_id AND c.city = d.city
+  GROUP BY m.selection_id, d.city
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY selection_id ORDER BY friendly DESC, city) AS INTEGER) AS rank
+  FROM candidates WHERE NOT chosen
+)
+SELECT selection_id, rank, city, friendly AS travel_friendly_percent, rainy AS rainy_day_percent,
+       (SELECT max(friendly) FROM candidates c WHERE c.selection_id = r.selection_id AND c.chosen) AS best_chosen_percent
+FROM ranked r WHERE rank <= 3"""

@@ -54,6 +54,15 @@ SELECTIONS = _struct(
     ("cities", T.ArrayType(_S)), ("months", T.ArrayType(_I)),
 )
 
+PLACE_HISTORIES = _struct(
+    ("history_id", _L), ("search_id", _L), ("fetched_at", T.TimestampType()), ("http_status", _I), ("payload", _S),
+)
+
+IMPORTED_SELECTIONS = _struct(
+    ("import_id", _L), ("imported_at", T.TimestampType()),
+    ("cities", T.ArrayType(_S)), ("months", T.ArrayType(_I)),
+)
+
 # Body of an archive response as the jobs read it. Measures stay text so that one odd
 # element spoils only its own day, not the whole array.
 ARCHIVE_BODY = _struct(
@@ -81,7 +90,9 @@ TABLES = {
     "daily_weather": DAILY,
     "added_daily": ADDED_DAILY,
     "place_searches": PLACE_SEARCHES,
+    "place_histories": PLACE_HISTORIES,
     "selections": SELECTIONS,
+    "imported_selections": IMPORTED_SELECTIONS,
 }
 
 # Cleaned rows with their arrival order, as the cleaning job and the stream keep them.

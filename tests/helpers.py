@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLE_NAMES = ("locations", "archive_payloads", "raw_daily", "daily_weather", "added_daily",
-               "place_searches", "selections")
+               "place_searches", "place_histories", "selections", "imported_selections")
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

@@ -23,6 +23,8 @@ CASES = [
     ("city_name_collisions", etl_sql.CITY_NAME_COLLISIONS_SQL),
     ("merge_added_cities", etl_sql.MERGE_ADDED_CITIES_SQL),
     ("readded_base_cities", etl_sql.READDED_BASE_CITIES_SQL),
+    ("plan_missing_fetches", etl_sql.PLAN_MISSING_FETCHES_SQL),
+    ("build_place_daily", etl_sql.BUILD_PLACE_DAILY_SQL),
 ]
 
 

@@ -19,6 +19,10 @@ CASES = [
     ("friendly_window_search", insights_sql.FRIENDLY_WINDOW_SEARCH_SQL),
     ("temperature_trend", insights_sql.TEMPERATURE_TREND_SQL),
     ("similar_destinations", insights_sql.SIMILAR_DESTINATIONS_SQL),
+    ("recommendation_backtest", insights_sql.RECOMMENDATION_BACKTEST_SQL),
+    ("best_month_robustness", insights_sql.BEST_MONTH_ROBUSTNESS_SQL),
+    ("nearest_better_destination", insights_sql.NEAREST_BETTER_DESTINATION_SQL),
+    ("measure_drift", insights_sql.MEASURE_DRIFT_SQL),
 ]
 
 
@@ -41,6 +45,7 @@ def test_similar_destinations_with_many_close_profiles(spark):
         F.lit(0).cast("long").alias("friendly_days"), F.lit(0).cast("decimal(28,6)").alias("precipitation_sum"),
         F.col("t").cast("decimal(28,6)").alias("temperature_sum"), F.lit(0).cast("long").alias("temperature_tenths"),
         F.lit(0).cast("long").alias("temperature_tenths_square"), F.lit(0.0).alias("min_temperature"),
+        *[F.lit(0.0).alias(c) for c in ("precipitation_rest", "temperature_rest", "temperature_rest_square")],
         F.lit(0.0).alias("max_temperature"), F.lit(0.0).alias("max_wind"))
     got = {(r.city, r.rank): (r.neighbour, r.distance)
            for r in patterns.similar_destinations(partials, initial_cell=0.05).collect()}
@@ -62,6 +67,7 @@ def test_similar_destinations_with_a_crowd_of_identical_profiles(spark):
         F.lit(0).cast("long").alias("friendly_days"), F.lit(0).cast("decimal(28,6)").alias("precipitation_sum"),
         F.col("t").cast("decimal(28,6)").alias("temperature_sum"), F.lit(0).cast("long").alias("temperature_tenths"),
         F.lit(0).cast("long").alias("temperature_tenths_square"), F.lit(0.0).alias("min_temperature"),
+        *[F.lit(0.0).alias(c) for c in ("precipitation_rest", "temperature_rest", "temperature_rest_square")],
         F.lit(0.0).alias("max_temperature"), F.lit(0.0).alias("max_wind"))
     got = {(r.city, r.rank): r.neighbour for r in patterns.similar_destinations(partials).collect()}
     assert len(got) == 3 * len(levels)

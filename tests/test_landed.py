@@ -19,6 +19,7 @@ CASES = [
     ("late_arrivals", landed_sql.LATE_ARRIVALS_SQL),
     ("date_spelling_collisions", landed_sql.DATE_SPELLING_COLLISIONS_SQL),
     ("coverage_gaps", landed_sql.COVERAGE_GAPS_SQL),
+    ("daily_value_versions", landed_sql.DAILY_VALUE_VERSIONS_SQL),
 ]
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pytest
 
 from almanac.functions import display_metric
-from almanac.operators import climate, overlay, patterns, selection
+from almanac.operators import climate, overlay, patterns, ranking, selection
 from almanac.plans import dashboard, landed, onboarding
 from almanac.schemas import ADDED_DAILY, DAILY, TABLES
 from almanac.sources import interchange
@@ -54,6 +55,20 @@ def test_an_absurd_measure_does_not_stop_the_summaries(spark):
     assert summary[1].total_days == 2 and summary[2].average_temperature_c == 10.0
 
 
+def test_sums_keep_every_finite_measure(spark):
+    rows = [day("A", dt.date(2023, 1, d), t, p) for d, t, p in [(1, 10.0, 250_000.0), (2, 12.0, 12.3), (3, 11.0, 0.1)]]
+    rows += [day("B", dt.date(2023, 1, 1), 1e30, 1e30), day("B", dt.date(2023, 1, 2), 10.0, 5.0), day("C", dt.date(2023, 1, 1), 20.0, 1.0)]
+    rows += [day("D", dt.date(2023, 1, 1), 300_000.0, 1.0), day("D", dt.date(2023, 1, 2), 100_002.0, 1.0)]
+    partials = partials_of(spark, rows)
+    found = {r.city: r for r in climate.city_comparison(partials).collect()}
+    assert found["A"].total_precipitation_mm == 250_012.4 and found["B"].total_precipitation_mm == 1e30
+    assert found["B"].average_temperature_c == 5e29 and math.isclose(found["B"].temperature_std_c, 1e30 / math.sqrt(2))
+    assert math.isclose(found["D"].temperature_std_c, 199_998 / math.sqrt(2), rel_tol=1e-9)
+    snapshot = {r.city: r for r in climate.month_snapshot(partials).collect()}
+    assert snapshot["A"].average_precipitation_mm == 250_012.4
+    assert ranking.city_winner(climate.city_stats(partials), "warmest_city").first().city == "B"
+
+
 def test_two_equal_profiles_leave_no_city_without_neighbours(spark):
     rows = year_of("A", [10.0] * 12) + year_of("B", [10.0] * 12) + year_of("C", [12.0] * 12)
     found = {(r.city, r["rank"]): r.neighbour for r in patterns.similar_destinations(partials_of(spark, rows)).collect()}

@@ -13,6 +13,8 @@ CASES = [
     ("selection_city_comparison", selections_sql.SELECTION_CITY_COMPARISON_SQL),
     ("selection_monthly_summary", selections_sql.SELECTION_MONTHLY_SUMMARY_SQL),
     ("recommend", selections_sql.RECOMMEND_SQL),
+    ("selection_findings_for_added_places", selections_sql.SELECTION_FINDINGS_FOR_ADDED_PLACES_SQL),
+    ("suggest_destinations", selections_sql.SUGGEST_DESTINATIONS_SQL),
     ("unmatched_selection_cities", selections_sql.UNMATCHED_SELECTION_CITIES_SQL),
     ("selection_annual_profile", selections_sql.SELECTION_ANNUAL_PROFILE_SQL),
     ("selection_average_monthly_precipitation", selections_sql.SELECTION_AVERAGE_MONTHLY_PRECIPITATION_SQL),
