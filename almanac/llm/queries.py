@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import exact, language, licenses, mixing, packing, repeats, simhash, sketches, tokens, toxicity
+from almanac.llm import collocations, exact, language, licenses, mixing, packing, repeats, simhash, sketches, tokens, toxicity
 from almanac.llm.texts import read_documents, remainder, stored
 from almanac.sources.tables import run_dir, table_path
 
@@ -91,3 +91,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the documents with equal texts stays, for every document."""
     return exact.copy_groups(read_documents(spark, tables_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(read_documents(spark, tables_dir))

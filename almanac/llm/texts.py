@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -70,3 +71,56 @@ def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if len(filled):
         total[filled] = np.add.reduceat(values, offsets[filled], axis=0, dtype=np.float64)
     return total
+
+
+def parts(texts: pa.Array, ends: str = " \n", limit: int = 2 << 20) -> Iterator[pa.Array]:
+    """``texts`` as they are, or a single longer text piece by piece, so that memory is bounded whatever a text's length.
+
+    Pieces end behind one of the ASCII characters ``ends``. What is counted in them adds up to the whole text, as long as
+    nothing counted reaches across such a character. A stretch without one stays in one piece.
+    """
+    if len(texts) != 1 or not texts[0].is_valid or len(data := texts[0].as_buffer()) <= limit:
+        yield texts
+        return
+    data, start = data.to_pybytes(), 0
+    while start < len(data):
+        found = [data.find(end.encode(), start + limit) for end in ends]
+        stop = min((at + 1 for at in found if at >= 0), default=len(data))
+        yield pa.array([data[start:stop]], pa.binary()).cast(pa.string())
+        start = stop
+
+
+def byte_set(characters: str, above_ascii: bool = True) -> np.ndarray:
+    """Which of the 256 byte values belong to ``characters`` (ASCII) or, if so wished, to characters beyond ASCII."""
+    inside = np.zeros(256, bool)
+    inside[list(characters.encode("ascii"))] = True
+    inside[128:] = above_ascii
+    return inside
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+@dataclass
+class Words:
+    """The words of some texts, one after another."""
+
+    spelling: pa.Array  # their bytes
+    text: np.ndarray  # the number of each word's text
+    starts: np.ndarray  # where each starts in ``data``
+    data: np.ndarray  # the bytes of all texts, each followed by a space
+
+
+def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = True) -> Words:
+    """Maximal runs of the bytes ``inside``, which doesn't include the space; A to Z are lower-cased first if ``lower``."""
+    data, offsets = utf8_bytes(pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", ""))
+    data = _LOWER[data] if lower else data
+    own = inside[data]
+    edges = np.flatnonzero(own[1:] != own[:-1]) + 1
+    if len(own) and own[0]:
+        edges = np.concatenate([[0], edges])
+    starts = edges[::2]
+    bounds = np.concatenate([[0], np.cumsum(edges[1::2] - starts)])
+    spelling = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[own])])
+    return Words(spelling, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets))), starts, data)
