@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import collocations, exact, language, licenses, mixing, packing, repeats, simhash, sketches, tokens, toxicity
+from almanac.llm import (
+    collocations,
+    exact,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    search,
+    simhash,
+    sketches,
+    tokens,
+    toxicity,
+)
 from almanac.llm.texts import read_documents, remainder, stored
 from almanac.sources.tables import run_dir, table_path
 
@@ -96,3 +110,14 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strongest collocations of every language."""
     return collocations.collocations(read_documents(spark, tables_dir))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that rank highest for each text of the ``benchmark`` table."""
+    return search.search(read_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")), most=20)
+
+
+def pack_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens that hold similar documents."""
+    pieces = neighbours.pack_with_neighbours(read_documents(spark, tables_dir), tokens.tokenizer_file("word_bpe_49k.json"), 1, 2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
