@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ _NOT_SPACE = byte_set("".join(chr(c) for c in range(128) if chr(c) not in " \t\n
 
 
 class WordEncoder:
-    """Token ids by a tokenizer that never joins what white space parts, so each distinct word is encoded once."""
+    """Token ids by a tokenizer that lower-cases and never joins what white space parts, nor a letter and an ASCII sign
+    behind it. So texts are taken apart there, and each distinct word is encoded once."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -42,25 +44,39 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = pa.array([], pa.large_binary())
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def encode_words(self, words: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of words and how many each has. Many are encoded as one text; where a token stands tells its word."""
+        ids, counts = [], []
+        for at in range(0, len(words), 5000):  # what the tokenizer returns is many times larger than the ids
+            some = [w.decode() for w in words[at:at + 5000].to_pylist()]
+            lines = [some[i:i + 100] for i in range(0, len(some), 100)]
+            for line, encoded in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
+                starts = np.cumsum([0, *(len(w) + 1 for w in line)])
+                owner = np.searchsorted(starts, np.array([a for a, _ in encoded.offsets], np.int64), side="right") - 1
+                counts.append(np.bincount(owner, minlength=len(line)))
+                ids.append(np.array(encoded.ids, np.uint32))
+        return ids, counts
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
-        words = split_words(texts, _NOT_SPACE, lower=False)
+        words = split_words(texts, _NOT_SPACE, behind_letters=True)
         spelled = words.spelling.dictionary_encode()
-        distinct = spelled.dictionary.to_pylist()
         if len(self.known) > _REMEMBERED:
             self.forget()
-        new = [w for w in distinct if w not in self.known]
-        found = []
-        for i in range(0, len(new), 5000):  # what the tokenizer returns is many times larger than the ids
-            found += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new[i:i + 5000]], add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)]) if found else self.ids
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[spelled.indices.to_numpy(zero_copy_only=False)]
+        number = pc.index_in(spelled.dictionary, self.known)
+        new = spelled.dictionary.filter(number.is_null())
+        if len(new):
+            ids, counts = self.encode_words(new)
+            self.ids = np.concatenate([self.ids, *ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+            self.known = pa.concat_arrays([self.known, new])
+        number = number.to_numpy(zero_copy_only=False).copy()
+        number[np.isnan(number)] = np.arange(len(self.known) - len(new), len(self.known))
+
+        number = number.astype(np.int64)[spelled.indices.to_numpy(zero_copy_only=False)]
         starts, lengths = self.ends[number], self.ends[number + 1] - self.ends[number]
         before = np.cumsum(lengths) - lengths
         ids = self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
@@ -189,7 +205,7 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int = 1, capac
                     pa.array(counts[doc]), pa.array(window + next_sequence), pa.array(offset)], schema.names)
             next_sequence += int(pieces[:, 3].max()) + 1 if len(pieces) else 0
 
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=4 << 20):
             found = [word_encoder(definition).encode(texts) for texts in parts(batch.column(1), " \n")]
             ids, counts = np.concatenate([f[0] for f in found]), sum(f[1] for f in found)
             names.append(batch.column(0))

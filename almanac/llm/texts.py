@@ -112,15 +112,24 @@ class Words:
     data: np.ndarray  # the bytes of all texts, each followed by a space
 
 
-def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = True) -> Words:
-    """Maximal runs of the bytes ``inside``, which doesn't include the space; A to Z are lower-cased first if ``lower``."""
+_SIGN = byte_set("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", above_ascii=False)
+_LETTER = byte_set("abcdefghijklmnopqrstuvwxyz", above_ascii=False)
+
+
+def split_words(texts: pa.Array, inside: np.ndarray, behind_letters: bool = False) -> Words:
+    """Maximal runs of the bytes ``inside``, which doesn't include the space, after lower-casing A to Z. With
+    ``behind_letters`` a run also ends between an unaccented letter and an ASCII sign behind it."""
     data, offsets = utf8_bytes(pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", ""))
-    data = _LOWER[data] if lower else data
+    data = _LOWER[data]
     own = inside[data]
-    edges = np.flatnonzero(own[1:] != own[:-1]) + 1
-    if len(own) and own[0]:
-        edges = np.concatenate([[0], edges])
-    starts = edges[::2]
-    bounds = np.concatenate([[0], np.cumsum(edges[1::2] - starts)])
+    begins, ends = own.copy(), own.copy()
+    begins[1:] &= ~own[:-1]
+    ends[:-1] &= ~own[1:]
+    if behind_letters:
+        cut = _LETTER[data[:-1]] & _SIGN[data[1:]]
+        begins[1:] |= cut
+        ends[:-1] |= cut
+    starts = np.flatnonzero(begins)
+    bounds = np.concatenate([[0], np.cumsum(np.flatnonzero(ends) + 1 - starts)])
     spelling = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[own])])
     return Words(spelling, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets))), starts, data)
