@@ -4,8 +4,8 @@ A phrase that occurs often enough overall must reach its proportional share in a
 mined completely at that lower support: first words, then phrases made of two shorter ones that were found before. What
 any shard found is a candidate, and all candidates are counted exactly, by their text, over the whole corpus.
 
-Mining works on 64-bit codes of words. A shard may be larger than a task, so its counts meet in a shuffle. Filters of
-bounded size tell which phrases were found; a false hit only costs an extra count, and none is ever missed.
+Mining works on 64-bit codes of words. A shard may be larger than a task, so its counts meet in a shuffle, as sorted
+arrays of codes that are dealt by their leading bits. Filters of bounded size tell which phrases were found; a false hit only costs an extra count, and none is ever missed.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _WORD = byte_set("".join(chr(c) for c in range(128) if chr(c) not in BREAKS + " \t"))
 _BREAK = byte_set(BREAKS, above_ascii=False)
 #: Shards. Each shares the support evenly, so more shards lower it until it tells nothing.
-SHARDS = 6
+SHARDS = 3
 #: Longest phrase, in words.
 LONGEST = 4
 #: Bits of a filter: at most (16 MB), and for each phrase that it holds. A larger corpus fills it and more is counted in vain.
 MOST_BITS, BITS_EACH = 27, 32
-#: Codes that a task counts at a time.
-_AT_ONCE = 4_000_000
+#: Codes that a task counts at a time, and bytes of text that it takes apart at a time.
+_AT_ONCE, _LOT = 1 << 20, 1 << 20
 #: A block of a filter, as Spark's bitmap functions lay it out.
 _BLOCK = 15
 
@@ -87,11 +87,11 @@ def phrase_codes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, Words, pa.Array, np.ndarray, np.ndarray]]:
     """Bounded pieces of texts: languages, each text's language number, words, distinct spellings, their ids, and codes."""
-    for batch in bounded(batches, limit=4 << 20):
+    for batch in bounded(batches, limit=_LOT):
         encoded = batch.column("lang").dictionary_encode()
         names, lang = encoded.dictionary.to_pylist(), encoded.indices.to_numpy(zero_copy_only=False)
         hashes = np.array([xxhash.xxh3_64_intdigest(n, 1) for n in names], np.uint64)[lang]
-        for texts in parts(batch.column("text"), BREAKS, 4 << 20):
+        for texts in parts(batch.column("text"), BREAKS, _LOT):
             words = split_words(texts, _WORD)
             spelled = words.spelling.dictionary_encode()
             ids = spelled.indices.to_numpy(zero_copy_only=False)
@@ -107,16 +107,21 @@ def _code_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "shard int, codes binary")
 
 
-def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support: int) -> DataFrame:
+def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support: int, buckets: int) -> DataFrame:
     """``code`` of the phrases of ``length`` words that reach ``support`` in a shard, both of whose shorter parts were
     found before."""
     shared = coded.sparkSession.sparkContext.broadcast(shorter)  # its size is bounded by MOST_BITS
+    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
     def counted(kept: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for shard, some in kept.items():
             codes, n = np.unique(np.concatenate(some), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shard": pa.array(np.full(len(codes), shard, np.int32)),
-                                              "code": codes.view(np.int64), "n": n.astype(np.int64)})
+            ends = [0, *np.searchsorted(codes, edges), len(codes)]
+            spans = [(b, slice(x, y)) for b, (x, y) in enumerate(zip(ends, ends[1:])) if x < y]
+            yield pa.RecordBatch.from_pydict({
+                "bucket": pa.array([b for b, _ in spans], pa.int32()), "shard": pa.array([shard] * len(spans), pa.int32()),
+                "codes": pa.array([codes[s].tobytes() for _, s in spans], pa.binary()),
+                "n": pa.array([n[s].astype(np.uint32).tobytes() for _, s in spans], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, list[np.ndarray]] = {}
@@ -128,43 +133,70 @@ def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support:
                     known = shared.value.has(phrase_codes(codes, length - 1)[0])
                     whole = whole & known[:-1] & known[1:]
                 kept.setdefault(shard, []).append(phrases[whole])
-            if sum(len(c) for some in kept.values() for c in some) > _AT_ONCE:
-                yield from counted(kept)
-                kept = {}
+                if sum(len(c) for some in kept.values() for c in some) > _AT_ONCE:
+                    yield from counted(kept)
+                    kept = {}
         yield from counted(kept)
 
-    return (coded.mapInArrow(run, "shard int, code long, n long").groupBy("shard", "code").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= support).select("code"))
+    def add_up(rows: pa.Table) -> pa.Table:
+        """The codes of one bucket, about a million, that reach the support in some shard."""
+        found, shards = [np.zeros(0, np.uint64)], rows.column("shard").to_numpy()
+        for shard in np.unique(shards):
+            own = rows.filter(pa.array(shards == shard))
+            codes, n = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in own.column(name)])
+                        for name, kind in (("codes", np.uint64), ("n", np.uint32)))
+            order = np.argsort(codes, kind="stable")
+            codes = codes[order]
+            first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]) != 0)
+            found.append(codes[first][np.add.reduceat(n[order], first, dtype=np.int64) >= support])
+        return pa.table({"code": np.unique(np.concatenate(found)).view(np.int64)})
+
+    return (coded.mapInArrow(run, "bucket int, shard int, codes binary, n binary")
+            .groupBy("bucket").applyInArrow(add_up, "code long"))
 
 
 def _count_exactly(docs: DataFrame, filters: list[PhraseFilter]) -> DataFrame:
     """Occurrences of all phrases that pass the filters, by their text, and (``words`` 0) of all words, per ``lang``."""
     shared, space = docs.sparkSession.sparkContext.broadcast(filters), pa.scalar(" ", pa.large_string())
 
+    def count(names: list[str], lang: np.ndarray, words: Words, distinct: pa.Array, ids: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        of_lang, names = lang[words.text], pa.array(names, pa.string())
+
+        def batch(at: np.ndarray, length: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                names.take(pa.array(at)), pa.array(np.full(len(at), length, np.int32)), phrase, pa.array(n.astype(np.int64))],
+                ["lang", "words", "phrase", "n"])
+
+        yield batch(np.arange(len(names)), 0, pa.nulls(len(names), pa.string()), np.bincount(of_lang, minlength=len(names)))
+        # Phrases are told apart by the numbers of their words, never by their codes.
+        single = ids.astype(np.int64) * len(names) + of_lang
+        base, number = len(distinct) * len(names), np.zeros(len(ids), np.int64)
+        for length, known in enumerate(shared.value, 1):
+            phrases, whole = phrase_codes(codes, length)
+            at = np.flatnonzero(whole & (number[:len(whole)] >= 0) & known.has(phrases))
+            _, first, numbers, n = np.unique(number[at] * base + single[at + length - 1], return_index=True,
+                                             return_inverse=True, return_counts=True)
+            number = np.full(len(ids), -1)
+            number[at] = numbers
+            at = at[first]
+            spelled = [words.spelling.take(pa.array(at + k)).cast(pa.large_string()) for k in range(length)]
+            yield batch(of_lang[at], length, pc.binary_join_element_wise(*spelled, space).cast(pa.string()), n)
+
+    def added(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(counts).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns(["lang", "words", "phrase", "n"]).combine_chunks().to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, lang, words, distinct, ids, codes in _encoded(batches):
-            of_lang, names = lang[words.text], pa.array(names, pa.string())
-
-            def batch(at: np.ndarray, length: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([
-                    names.take(pa.array(at)), pa.array(np.full(len(at), length, np.int32)), phrase, pa.array(n.astype(np.int64))],
-                    ["lang", "words", "phrase", "n"])
-
-            totals = np.bincount(of_lang, minlength=len(names))
-            yield batch(np.arange(len(names)), 0, pa.nulls(len(names), pa.string()), totals)
-            # Phrases are told apart by the numbers of their words, never by their codes.
-            single = ids.astype(np.int64) * len(names) + of_lang
-            base, number = len(distinct) * len(names), np.zeros(len(ids), np.int64)
-            for length, known in enumerate(shared.value, 1):
-                phrases, whole = phrase_codes(codes, length)
-                at = np.flatnonzero(whole & (number[:len(whole)] >= 0) & known.has(phrases))
-                _, first, numbers, n = np.unique(number[at] * base + single[at + length - 1], return_index=True,
-                                                 return_inverse=True, return_counts=True)
-                number = np.full(len(ids), -1)
-                number[at] = numbers
-                at = at[first]
-                spelled = [words.spelling.take(pa.array(at + k)).cast(pa.large_string()) for k in range(length)]
-                yield batch(of_lang[at], length, pc.binary_join_element_wise(*spelled, space).cast(pa.string()), n)
+        counts, most = [], _AT_ONCE // 2
+        for piece in _encoded(batches):
+            counts += count(*piece)
+            if sum(map(len, counts)) > most:
+                counts = added(counts)
+                if sum(map(len, counts)) > most // 2:
+                    yield from counts
+                    counts = []
+        if counts:
+            yield from added(counts)
 
     return (docs.mapInArrow(run, "lang string, words int, phrase string, n long")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")))
@@ -179,8 +211,9 @@ def frequent_phrases(docs: DataFrame, support: int = 30) -> DataFrame:
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     coded, filters = stored(_code_texts(docs), "codes"), []
+    words = (coded.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 8
     for length in range(1, LONGEST + 1):
-        found = _mine(coded, length, filters[-1] if filters else None, -(-support // SHARDS))
+        found = _mine(coded, length, filters[-1] if filters else None, -(-support // SHARDS), max(16, words >> 20))
         filters.append(filter_of(stored(found, f"found-{length}")))
     counts = _count_exactly(docs, filters)
     return stored(counts.where((F.col("words") == 0) | (F.col("n") >= support)), "phrases")

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almanac.llm.texts import bounded, sums_by_text, utf8_bytes
+from almanac.llm.texts import bounded, parts, sums_by_text, utf8_bytes
 
 #: Hashed features, and the n-gram lengths in bytes.
 FEATURES, NGRAMS = 1 << 15, (2, 3, 4)
 #: Documents to learn from for each language, about: more are thinned evenly by a hash of their id.
 TRAINING_DOCUMENTS = 2000
+#: Bytes of text that are looked at together; evidence takes many times as much memory. A longer text adds up in parts.
+LOT = 1 << 18
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 
@@ -87,11 +89,12 @@ def train(docs: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), FEATURES), np.int64)
-        for batch in bounded(batches):
-            features, offsets = ngram_features(batch.column(0))
-            own = np.repeat([languages.index(x) for x in batch.column(1).to_pylist()], np.diff(offsets))
-            for ids in features:
-                totals += np.bincount(own * FEATURES + ids, minlength=totals.size).reshape(totals.shape)
+        for batch in bounded(batches, limit=LOT):
+            for texts in parts(batch.column(0), limit=LOT):
+                features, offsets = ngram_features(texts)
+                own = np.repeat([languages.index(x) for x in batch.column(1).to_pylist()], np.diff(offsets))
+                for ids in features:
+                    totals += np.bincount(own * FEATURES + ids, minlength=totals.size).reshape(totals.shape)
         for row, feature in [np.nonzero(totals)]:
             yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(feature), pa.array(totals[row, feature])],
                                              ["language", "feature", "n"])
@@ -116,23 +119,27 @@ def identify(docs: DataFrame, model: LanguageModel, doubt: float = 0.2) -> DataF
     is within ``doubt``).
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model learned no
-    language. Repeated rows stay repeated and an empty table gives an empty result.
+    language. Repeated rows stay repeated and an empty table gives an empty result. Long texts are read part by part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES x bits, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in bounded(batches):
-            features, offsets = ngram_features(batch.column("text"))
+        for batch in bounded(batches, "row.text", LOT):
+            total, size = np.zeros((batch.num_rows, model.codewords.shape[1])), np.zeros(batch.num_rows)
+            for texts in parts(batch.column("row").field("text"), limit=LOT):
+                features, offsets = ngram_features(texts)
+                size += np.diff(offsets)
+                for ids in features:
+                    total += sums_by_text(model.weights[ids], offsets)
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
             second = np.zeros(batch.num_rows)
             if len(model.languages) == 1:
                 best, score = np.zeros(batch.num_rows, int), np.ones(batch.num_rows)
             elif model.languages:
-                total = sum(sums_by_text(model.weights[ids], offsets) for ids in features)
                 # The evidence of a long text is spread over many n-grams that repeat each other.
-                best, odds = model.decode(total / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None])
+                best, odds = model.decode(total / np.sqrt(np.maximum(size, 1))[:, None])
                 ranked = np.sort(odds, axis=1)
                 score, second = ranked[:, -1], ranked[:, -2]
             known = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & (best >= 0)
@@ -141,9 +148,7 @@ def identify(docs: DataFrame, model: LanguageModel, doubt: float = 0.2) -> DataF
                  pa.array(np.where(known, score, 0.0)), pa.array(~known | (score - second < doubt))],
                 ["row", "lang_pred", "score", "ambiguous"])
 
-    text = F.col("text")
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"),
-                       F.coalesce(text.rlike(LETTER), F.lit(False)).alias("lettered"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").rlike(LETTER), F.lit(False)).alias("lettered"))
     return rows.mapInArrow(run, T.StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
                            .add("ambiguous", "boolean"))
 

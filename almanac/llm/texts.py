@@ -42,9 +42,12 @@ def remainder(key: str, modulus: int) -> Column:
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of text, or of a single longer text."""
+    """The same rows in batches of at most ``limit`` bytes of text, or of a single longer text. ``column`` may name a field
+    of a struct, as ``row.text``."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        name, _, field = column.partition(".")
+        texts = batch.column(name).field(field) if field else batch.column(name)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < batch.num_rows:
