@@ -7,6 +7,7 @@ stretches the rule that stands first wins.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -34,11 +35,19 @@ LICENSES = [
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("0bsd", "0bsd", "0bsd"),
     ("0bsd", "bsd", "bsd zero clause"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public(?: licen[sc]e)?(?: version| v)? ?3?(?: 0)?"),
-    ("agpl-3", "agpl", "(?:gnu )?agpl ?v?(?: version)? ?3?(?: 0)?"),
+    ("agpl-3", "affero", "(?:gnu )?affero general public(?: licen[sc]e)?(?: version| v)? ?3(?: 0)?"),
+    ("agpl-1", "affero", "(?:gnu )?affero general public(?: licen[sc]e)?(?: version| v)? ?1(?: 0)?"),
+    ("agpl-3", "agpl", "(?:gnu )?agpl(?: version)? ?v?3(?: 0)?"),
+    ("agpl-1", "agpl", "(?:gnu )?agpl(?: version)? ?v?1(?: 0)?"),
     ("lgpl-3", "lesser", "(?:gnu )?lesser general public(?: licen[sc]e)?(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public(?: licen[sc]e)?(?: version| v)? ?2 1"),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl(?: version)? ?v?[23]?(?: [01])?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version)? ?v?2 1"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:(?: version)? ?v?2(?: 0)?)?"),
+    ("gfdl-1.3", "documentation", "(?:gnu )?free documentation(?: licen[sc]e)?(?: version| v)? ?1 3"),
+    ("gfdl", "documentation", "(?:gnu )?free documentation(?: licen[sc]e)?(?:(?: version| v)? ?1 [12])?"),
+    ("sspl-1", "server", "server side public(?: licen[sc]e)?(?:(?: version| v)? ?1(?: 0)?)?"),
+    ("busl-1.1", "business", "business source(?: licen[sc]e)?(?:(?: version| v)? ?1 [01])?"),
     ("gpl-3", "general", "(?:gnu )?general public(?: licen[sc]e)?(?: version| v)? ?3(?: 0)?"),
     ("gpl-2", "general", "(?:gnu )?general public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("gpl-3", "gpl", "(?:gnu )?gpl(?: version)? ?v?3(?: 0)?"),
@@ -69,9 +78,12 @@ LICENSES = [
     ("cc-by-sa", "cc", "cc by sa(?: [1-4] [05])?"),
     ("cc-by-nd", "cc", "cc by nd(?: [1-4] [05])?"),
     ("cc-by", "cc", "cc by(?: [1-4] [05])?"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] [05])?"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] [05])?"),
-    ("cc-by", "commons", "creative commons attribution(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?(?: international)?"),
+    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv[a-z]*(?: [1-4] [05])?(?: international)?"),
+    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] [05])?(?: international)?"),
+    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] [05])?(?: international)?"),
+    ("cc-by-nd", "commons", "creative commons attribution no ?deriv[a-z]*(?: [1-4] [05])?(?: international)?"),
+    ("cc-by", "commons", "creative commons attribution(?: [1-4] [05])?(?: international)?"),
     # Names without a version or kind; a name that has one is longer and wins.
     ("apache", "apache", "apache(?: software)?(?: licen[sc]e)?"),
     ("bsd", "bsd", "bsd"),
@@ -81,16 +93,20 @@ LICENSES = [
     ("mpl", "mozilla", "mozilla public licen[sc]e"),
     ("mpl", "mpl", "mpl"),
     ("epl", "eclipse", "eclipse public licen[sc]e"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
     ("cc", "commons", "creative commons"),
 ]
 
 #: What is said around a name, with how sure a detection is; the first stand before the others.
 FORMS = [
     (1.0, "spdx licen[sc]e identifier (?:{0})"),
-    (0.95, "(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?"
+    (0.95, "(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?"
            "(?:{0})(?: licen[sc]e)?"),
     (0.9, "(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?(?:{0})(?: licen[sc]e)?"),
-    (0.85, "(?:{0}) licen[sc]e"),
+    # Plates, fees and numbers belong to licences of another sort.
+    (0.85, "(?:{0}) licen[sc]es?(?! (?:plates?|fees?|numbers?|holders?) )"),
+    (0.85, "(?:{0})(?= (?:and|or) (?:the )?(?:[^ ]+ ){{1,4}}licen[sc]es )"),
     (0.8, "licen[sc]e (?:is )?(?:the )?(?:{0})"),
 ]
 
@@ -98,12 +114,24 @@ FORMS = [
 FULL_NAMES = [(label, keyword, 0.85, name.replace("(?: licen[sc]e)?", " licen[sc]e"))
               for label, keyword, name in LICENSES if "licen[sc]e" in name]
 
+#: Names that can mean nothing else, by their version or their wording.
+TELLING = re.compile(r"^(?:lgpl|gpl|agpl|mpl)-[0-9.]+$|^cc-by-")
+CLEAR_NAMES = [(label, keyword, 0.75, name) for label, keyword, name in LICENSES if TELLING.match(label)]
+CLEAR_NAMES += [("cc-by", "cc", 0.75, "cc by [1-4] [05]"), ("cc-by", "commons", 0.75, "creative commons attribution(?: [1-4] [05])?")]
+
 #: Sentences of licence texts and notices that name no licence: label, keyword, sureness, expression.
 NOTICES = [
     ("mit", "hereby", 0.9, "permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "purpose", 0.8, "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", 0.8, "redistribution and use in source and binary forms with or without modification"),
     ("gpl", "redistribute", 0.7, "this program is free software you can redistribute it and or modify it"),
+    ("apache-2", "warranties", 0.8, "distributed on an as is basis without warranties or conditions of any kind"),
+    ("zlib", "altered", 0.8, "altered source versions must be plainly marked as such"),
+    ("zlib", "liable", 0.7, "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("mit", "merchantability", 0.6, "the software is provided as is without warranty of any kind express or implied including but not "
+                                    "limited to the warranties of merchantability"),
+    ("mpl-2", "mozilla", 0.8, "this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0"),
+    ("unlicense", "unencumbered", 0.9, "this is free and unencumbered software released into the public domain"),
     ("public-domain", "domain", 0.7, "(?:released into|dedicated to|placed in|in) the public domain"),
     ("proprietary", "confidential", 0.7, "(?:proprietary and confidential|confidential and proprietary)"),
     ("all-rights-reserved", "reserved", 0.6, "all rights reserved"),
@@ -115,7 +143,7 @@ NOTICES = [
 
 #: All rules in order of priority: label, keyword, sureness, expression.
 RULES = [(label, keyword, sure, form.format(name)) for sure, form in FORMS for label, keyword, name in LICENSES]
-RULES += FULL_NAMES + NOTICES
+RULES += FULL_NAMES + CLEAR_NAMES + NOTICES
 
 
 def _detections(rule: Column, priority: Column) -> Column:
