@@ -1,7 +1,8 @@
 """Document fingerprints as sketches of word shingles.
 
-A sketch keeps the hash of every shingle, so the share of a text that another contains can be read off exactly, however
-short either is, and the sketch of two texts together is the union of theirs.
+A sketch keeps every shingle hash below a fixed share of all hash values, whatever the length of the text. So the same
+shingles are kept everywhere, the share of a text that another contains can be read off the sketches even if one is far longer,
+and the sketch of two texts together is the union of theirs.
 """
 
 from __future__ import annotations
@@ -10,13 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-#: Words of a shingle.
-SHINGLE_WORDS = 5
+#: Words of a shingle. Pairs leave short texts enough of them to compare.
+SHINGLE_WORDS = 2
+#: Share of all hash values below which a shingle is kept.
+KEPT_SHARE = 0.5
+#: Bits of a kept hash.
+HASH_BITS = 32
 
 
 def with_sketch(rows: DataFrame, text: str, sketch: str) -> DataFrame:
     """``rows`` plus the sorted sketch of a text column. Words are what ASCII white space parts. A text of fewer words
-    than a shingle is one shingle; a text without words, or a null, has an empty sketch."""
+    than a shingle is one shingle; a text without words, or a null, has an empty sketch. If all hashes of a text lie above the
+    threshold, the smallest is kept, so that only texts without words look alike for want of hashes."""
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     # Each step is a column of its own: a lambda would work out an inner expression again for every element.
     hashed = rows.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
@@ -24,7 +30,11 @@ def with_sketch(rows: DataFrame, text: str, sketch: str) -> DataFrame:
         F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, SHINGLE_WORDS)])),
         F.lit(1), F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.least(F.size("_words"), F.lit(1))))
     hashed = hashed.withColumn("_shingles", shingles)
-    return hashed.withColumn(sketch, F.sort_array(F.array_distinct("_shingles"))).drop("_words", "_shingles")
+    hashed = hashed.withColumn("_shingles", F.transform("_shingles", lambda h: F.shiftrightunsigned(h, 64 - HASH_BITS)))
+    kept = F.filter("_shingles", lambda h: h < int(KEPT_SHARE * 2 ** HASH_BITS))
+    hashed = hashed.withColumn("_kept", F.when(F.size(kept) > 0, kept).when(
+        F.size("_shingles") > 0, F.array(F.array_min("_shingles"))).otherwise(kept))
+    return hashed.withColumn(sketch, F.sort_array(F.array_distinct("_kept"))).drop("_words", "_shingles", "_kept")
 
 
 def containment(one: str, other: str) -> Column:
@@ -35,8 +45,8 @@ def containment(one: str, other: str) -> Column:
 
 
 def as_text(sketch: str) -> Column:
-    """A sketch as one string: 16 hex digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+    """A sketch as one string: 8 hex digits for each hash."""
+    return F.lower(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), HASH_BITS // 4, "0")), ""))
 
 
 def with_next_text(docs: DataFrame, ranges: int = 256, most_rows: int = 100_000) -> DataFrame:
