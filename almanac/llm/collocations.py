@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from almanac.llm.texts import Words, bounded, byte_set, parts, split_words, stored
+from almanac.llm.texts import Words, bounded, byte_set, parts, send_in_small_batches, split_words, stored
 
 #: Characters that end a piece of text; no phrase reaches across them. Spaces and tabs part words.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -35,7 +35,7 @@ LONGEST = 4
 #: Bits of a filter: at most (16 MB), and for each phrase that it holds. A larger corpus fills it and more is counted in vain.
 MOST_BITS, BITS_EACH = 27, 32
 #: Codes that a task counts at a time, and bytes of text that it takes apart at a time.
-_AT_ONCE, _LOT = 1 << 20, 1 << 20
+_AT_ONCE, _LOT = 1 << 20, 1 << 18
 #: A block of a filter, as Spark's bitmap functions lay it out.
 _BLOCK = 15
 
@@ -209,6 +209,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30) -> DataFrame:
     Lower-cases A to Z. A null language counts as ``und``, a null text as empty; repeated rows count each time, other
     columns are ignored, and an empty table gives an empty result. Long texts are read piece by piece.
     """
+    send_in_small_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     coded, filters = stored(_code_texts(docs), "codes"), []
     words = (coded.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 8

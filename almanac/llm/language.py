@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almanac.llm.texts import bounded, parts, sums_by_text, utf8_bytes
+from almanac.llm.texts import bounded, parts, send_in_small_batches, sums_by_text, utf8_bytes
 
 #: Hashed features, and the n-gram lengths in bytes.
 FEATURES, NGRAMS = 1 << 15, (2, 3, 4)
@@ -121,6 +121,7 @@ def identify(docs: DataFrame, model: LanguageModel, doubt: float = 0.2) -> DataF
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model learned no
     language. Repeated rows stay repeated and an empty table gives an empty result. Long texts are read part by part.
     """
+    send_in_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES x bits, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.components import connected_components
-from almanac.llm.texts import stored
+from almanac.llm.texts import send_in_small_batches, stored
 
 #: Most fingerprints in one tree.
 TREE_LIMIT = 2048
@@ -51,6 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
                                              ["doc_id", "fingerprint"])
 
+    send_in_small_batches(docs.sparkSession)
     columns = docs.select("doc_id", "text")
     return columns.mapInArrow(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 

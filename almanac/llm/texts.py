@@ -30,6 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of rows that Spark sends to Python at a time; by default it counts rows only, and texts are long.
+ARROW_BYTES = 4 << 20
+
+
+def send_in_small_batches(spark: SparkSession) -> None:
+    """From now on the session sends rows to Python in batches of ``ARROW_BYTES`` at most, which bounds the memory of
+    executors and workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z lower-cased and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
