@@ -31,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 #: Bytes of rows that Spark sends to Python at a time; by default it counts rows only, and texts are long.
-ARROW_BYTES = 4 << 20
+ARROW_BYTES = 1 << 20
 
 
 def send_in_small_batches(spark: SparkSession) -> None:
