@@ -36,27 +36,33 @@ LONGEST = 4
 MOST_BITS, BITS_EACH = 27, 32
 #: Codes that a task counts at a time, and bytes of text that it takes apart at a time.
 _AT_ONCE, _LOT = 1 << 20, 1 << 18
+#: Rows that a task writes out at a time.
+_ROWS = 1 << 15
 #: A block of a filter, as Spark's bitmap functions lay it out.
 _BLOCK = 15
 
 
 @dataclass
 class PhraseFilter:
-    """Which phrase codes were found; some others pass too."""
+    """Which phrase codes were found, by two bits for each; a few others pass too."""
 
     bits: int
     table: np.ndarray
 
     def has(self, codes: np.ndarray) -> np.ndarray:
-        at = codes >> np.uint64(64 - self.bits)
+        rest = np.uint64(64 - self.bits)
+        return self._marked(codes >> rest) & self._marked((codes << np.uint64(self.bits)) >> rest)
+
+    def _marked(self, at: np.ndarray) -> np.ndarray:
         return (self.table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def filter_of(found: DataFrame) -> PhraseFilter:
     """A filter of the column ``code``."""
     bits = int(np.clip(np.ceil(np.log2(max(found.count(), 1) * BITS_EACH)), _BLOCK, MOST_BITS))
-    at = F.shiftrightunsigned("code", 64 - bits)
-    blocks = found.select(F.shiftright(at, _BLOCK).alias("block"), at.bitwiseAND(F.lit((1 << _BLOCK) - 1)).alias("bit"))
+    places = F.array(*(F.shiftrightunsigned(code, 64 - bits) for code in (F.col("code"), F.shiftleft("code", bits))))
+    blocks = found.select(F.explode(places).alias("at")).select(
+        F.shiftright("at", _BLOCK).alias("block"), F.col("at").bitwiseAND(F.lit((1 << _BLOCK) - 1)).alias("bit"))
     table = np.zeros((1 << (bits - _BLOCK), 1 << (_BLOCK - 3)), np.uint8)
     for row in blocks.groupBy("block").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")).collect():
         table[row.block] = np.frombuffer(row.bits, np.uint8)
@@ -155,48 +161,93 @@ def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support:
             .groupBy("bucket").applyInArrow(add_up, "code long"))
 
 
-def _count_exactly(docs: DataFrame, filters: list[PhraseFilter]) -> DataFrame:
-    """Occurrences of all phrases that pass the filters, by their text, and (``words`` 0) of all words, per ``lang``."""
-    shared, space = docs.sparkSession.sparkContext.broadcast(filters), pa.scalar(" ", pa.large_string())
+class PhraseCounts:
+    """Occurrences of phrases in the texts added so far.
 
-    def count(names: list[str], lang: np.ndarray, words: Words, distinct: pa.Array, ids: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        of_lang, names = lang[words.text], pa.array(names, pa.string())
-
-        def batch(at: np.ndarray, length: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([
-                names.take(pa.array(at)), pa.array(np.full(len(at), length, np.int32)), phrase, pa.array(n.astype(np.int64))],
-                ["lang", "words", "phrase", "n"])
+    A phrase is known by the number of the phrase without its last word and the number of that word, so phrases are never
+    mixed up, and text is only written out at the end. Number 0 stands for no phrase.
+    """
 
-        yield batch(np.arange(len(names)), 0, pa.nulls(len(names), pa.string()), np.bincount(of_lang, minlength=len(names)))
-        # Phrases are told apart by the numbers of their words, never by their codes.
-        single = ids.astype(np.int64) * len(names) + of_lang
-        base, number = len(distinct) * len(names), np.zeros(len(ids), np.int64)
-        for length, known in enumerate(shared.value, 1):
+    def __init__(self) -> None:
+        self.langs: dict[str | None, int] = {None: 0}
+        self.words: dict[bytes | None, int] = {None: 0}
+        self.all_words = np.zeros(1, np.int64)  # of each language
+        # For each length: the sorted keys of its phrases, their numbers, and how often each number occurs.
+        self.keys = [np.full(1, -1) for _ in range(LONGEST)]
+        self.numbers = [np.zeros(1, np.int64) for _ in range(LONGEST)]
+        self.n = [np.zeros(1, np.int64) for _ in range(LONGEST)]
+
+    def __len__(self) -> int:
+        return sum(map(len, self.keys))
+
+    def add(self, filters: list[PhraseFilter], names: list[str], lang: np.ndarray, words: Words, distinct: pa.Array,
+            ids: np.ndarray, codes: np.ndarray) -> None:
+        """Counts what passes the filters in a piece of the texts, as ``_encoded`` gives it."""
+        langs = np.array([self.langs.setdefault(name, len(self.langs)) for name in names], np.int64)
+        number = langs[lang[words.text]]
+        counted = np.bincount(number, minlength=len(self.langs))
+        counted[:len(self.all_words)] += self.all_words
+        self.all_words = counted
+        used, word = np.zeros(len(distinct), bool), np.zeros(len(distinct), np.int64)
+        used[ids[filters[0].has(phrase_codes(codes, 1)[0])]] = True
+        word[used] = [self.words.setdefault(w, len(self.words)) for w in distinct.filter(pa.array(used)).to_pylist()]
+        for length, known in enumerate(filters, 1):
             phrases, whole = phrase_codes(codes, length)
-            at = np.flatnonzero(whole & (number[:len(whole)] >= 0) & known.has(phrases))
-            _, first, numbers, n = np.unique(number[at] * base + single[at + length - 1], return_index=True,
-                                             return_inverse=True, return_counts=True)
-            number = np.full(len(ids), -1)
-            number[at] = numbers
-            at = at[first]
-            spelled = [words.spelling.take(pa.array(at + k)).cast(pa.large_string()) for k in range(length)]
-            yield batch(of_lang[at], length, pc.binary_join_element_wise(*spelled, space).cast(pa.string()), n)
-
-    def added(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(counts).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        return table.rename_columns(["lang", "words", "phrase", "n"]).combine_chunks().to_batches()
+            last = word[ids[length - 1:]]
+            at = np.flatnonzero(whole & (number[:len(whole)] > 0) & (last > 0) & known.has(phrases))
+            found = self._count(length - 1, number[at] << 32 | last[at])
+            number = np.zeros(len(ids), np.int64)
+            number[at] = found
+
+    def _count(self, level: int, keys: np.ndarray) -> np.ndarray:
+        """Counts phrases by their keys, and returns their numbers."""
+        keys, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
+        known = self.keys[level]
+        at = np.searchsorted(known, keys)
+        new = known.take(at, mode="clip") != keys
+        if new.any():
+            self.keys[level] = np.insert(known, at[new], keys[new])
+            self.numbers[level] = np.insert(self.numbers[level], at[new], len(known) + np.arange(new.sum()))
+            self.n[level] = np.concatenate([self.n[level], np.zeros(new.sum(), np.int64)])
+            at = np.searchsorted(self.keys[level], keys)
+        numbers = self.numbers[level][at]
+        self.n[level][numbers] += n
+        return numbers[inverse]
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """``lang``, ``words``, ``phrase`` and ``n``; with ``words`` 0 the number of all words of a language."""
+        langs, words = pa.array(list(self.langs), pa.string()), pa.array(list(self.words), pa.large_binary())
+
+        def batch(lang: np.ndarray, length: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([langs.take(pa.array(lang)), pa.array(np.full(len(lang), length, np.int32)), phrase,
+                                               pa.array(n)], ["lang", "words", "phrase", "n"])
+
+        used = np.flatnonzero(self.all_words)
+        yield batch(used, 0, pa.nulls(len(used), pa.string()), self.all_words[used])
+        lang, spelled = np.arange(len(langs)), []
+        for length, (keys, numbers, n) in enumerate(zip(self.keys, self.numbers, self.n), 1):
+            parts_of = np.zeros(len(keys), np.int64)
+            parts_of[numbers[1:]] = keys[1:]
+            shorter = parts_of >> 32
+            lang, spelled = lang[shorter], [*(column[shorter] for column in spelled), parts_of & 0xFFFFFFFF]
+            for start in range(1, len(keys), _ROWS):
+                some = slice(start, start + _ROWS)
+                texts = [words.take(pa.array(column[some])).cast(pa.large_string()) for column in spelled]
+                yield batch(lang[some], length, pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())).cast(pa.string()), n[some])
+
+
+def _count_exactly(docs: DataFrame, filters: list[PhraseFilter]) -> DataFrame:
+    """Occurrences of all phrases that pass the filters, by their text, and (``words`` 0) of all words, per ``lang``."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # their size is bounded by MOST_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, most = [], _AT_ONCE // 2
+        counts = PhraseCounts()
         for piece in _encoded(batches):
-            counts += count(*piece)
-            if sum(map(len, counts)) > most:
-                counts = added(counts)
-                if sum(map(len, counts)) > most // 2:
-                    yield from counts
-                    counts = []
-        if counts:
-            yield from added(counts)
+            counts.add(shared.value, *piece)
+            if len(counts) > 2 * _AT_ONCE:
+                yield from counts.rows()
+                counts = PhraseCounts()
+        yield from counts.rows()
 
     return (docs.mapInArrow(run, "lang string, words int, phrase string, n long")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")))
