@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from almanac.llm.texts import Words, bounded, byte_set, parts, send_in_small_batches, split_words, stored
+from almanac.llm.texts import ARROW_BYTES, Words, bounded, byte_set, parts, send_in_small_batches, split_words, stored
 
 #: Characters that end a piece of text; no phrase reaches across them. Spaces and tabs part words.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -124,10 +124,11 @@ def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support:
             codes, n = np.unique(np.concatenate(some), return_counts=True)
             ends = [0, *np.searchsorted(codes, edges), len(codes)]
             spans = [(b, slice(x, y)) for b, (x, y) in enumerate(zip(ends, ends[1:])) if x < y]
-            yield pa.RecordBatch.from_pydict({
+            rows = pa.RecordBatch.from_pydict({
                 "bucket": pa.array([b for b, _ in spans], pa.int32()), "shard": pa.array([shard] * len(spans), pa.int32()),
                 "codes": pa.array([codes[s].tobytes() for _, s in spans], pa.binary()),
                 "n": pa.array([n[s].astype(np.uint32).tobytes() for _, s in spans], pa.binary())})
+            yield from bounded([rows], "codes", ARROW_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, list[np.ndarray]] = {}

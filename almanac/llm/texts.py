@@ -26,7 +26,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     retried tasks read the same rows and nothing is computed twice."""
     spark = df.sparkSession
     path = f"{run_dir(spark, 'llm')}/{name}"
-    df.write.parquet(path)
+    # By default a page takes at least 100 rows, however long, and executors keep buffers of the largest page.
+    df.write.option("parquet.page.size.row.check.min", 4).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
