@@ -2,7 +2,8 @@
 
 A phrase that occurs often enough overall must reach its proportional share in at least one shard. So every shard is
 mined completely at that lower support: first words, then phrases made of two shorter ones that were found before. What
-any shard found is a candidate, and all candidates are counted exactly, by their text, over the whole corpus.
+any shard found is a candidate, unless the shards' counts rule it out already, and all candidates are counted exactly, by
+their text, over the whole corpus.
 
 Mining works on 64-bit codes of words. A shard may be larger than a task, so its counts meet in a shuffle, as sorted
 arrays of codes that are dealt by their leading bits. Filters of bounded size tell which phrases were found; a false hit only costs an extra count, and none is ever missed.
@@ -114,8 +115,9 @@ def _code_texts(docs: DataFrame) -> DataFrame:
 
 
 def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support: int, buckets: int) -> DataFrame:
-    """``code`` of the phrases of ``length`` words that reach ``support`` in a shard, both of whose shorter parts were
-    found before."""
+    """``code`` of the phrases of ``length`` words that reach their share of ``support`` in a shard, both of whose shorter
+    parts were found before. Phrases that can't reach ``support`` in all shards together are left out."""
+    local = -(-support // SHARDS)
     shared = coded.sparkSession.sparkContext.broadcast(shorter)  # its size is bounded by MOST_BITS
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
@@ -146,8 +148,8 @@ def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support:
         yield from counted(kept)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        """The codes of one bucket, about a million, that reach the support in some shard."""
-        found, shards = [np.zeros(0, np.uint64)], rows.column("shard").to_numpy()
+        """The codes of one bucket, about a million, that reach the local support in some shard and may reach ``support``."""
+        found, most, shards = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], rows.column("shard").to_numpy()
         for shard in np.unique(shards):
             own = rows.filter(pa.array(shards == shard))
             codes, n = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in own.column(name)])
@@ -155,8 +157,14 @@ def _mine(coded: DataFrame, length: int, shorter: PhraseFilter | None, support:
             order = np.argsort(codes, kind="stable")
             codes = codes[order]
             first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]) != 0)
-            found.append(codes[first][np.add.reduceat(n[order], first, dtype=np.int64) >= support])
-        return pa.table({"code": np.unique(np.concatenate(found)).view(np.int64)})
+            n = np.add.reduceat(n[order], first, dtype=np.int64)
+            found.append(codes[first][n >= local])
+            most.append(n[n >= local] - (local - 1))
+        codes, inverse = np.unique(np.concatenate(found), return_inverse=True)
+        # A shard that didn't find a phrase holds it local - 1 times at most.
+        bound = np.full(len(codes), SHARDS * (local - 1))
+        np.add.at(bound, inverse, np.concatenate(most))
+        return pa.table({"code": codes[bound >= support].view(np.int64)})
 
     return (coded.mapInArrow(run, "bucket int, shard int, codes binary, n binary")
             .groupBy("bucket").applyInArrow(add_up, "code long"))
@@ -266,7 +274,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30) -> DataFrame:
     coded, filters = stored(_code_texts(docs), "codes"), []
     words = (coded.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 8
     for length in range(1, LONGEST + 1):
-        found = _mine(coded, length, filters[-1] if filters else None, -(-support // SHARDS), max(16, words >> 20))
+        found = _mine(coded, length, filters[-1] if filters else None, support, max(16, words >> 20))
         filters.append(filter_of(stored(found, f"found-{length}")))
     counts = _count_exactly(docs, filters)
     return stored(counts.where((F.col("words") == 0) | (F.col("n") >= support)), "phrases")
