@@ -17,6 +17,8 @@ BLOCK_BITS = 32768
 #: Bits of the filter for each input row, and the largest filter in bits (32 MB, so it may be broadcast).
 #: Beyond that size more unique rows are grouped with the copies; the result stays the same.
 BITS_PER_ROW, MAX_FILTER_BITS = 16, 1 << 28
+#: A group of copies is large if it holds more than one in so many rows. There are fewer large groups than this.
+LARGE_GROUPS = 1000
 
 
 def content_digest(text: Column) -> Column:
@@ -66,9 +68,12 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "digest")
     possible = marked.where("may_repeat")
-    groups = possible.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                            F.count("*").alias("group_size"))
-    return single.unionByName(possible.join(groups, "digest").select(
+    groups = stored(possible.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
+                                                   F.count("*").alias("group_size")), "groups")
+    # Rows of large groups learn their fate where they are, so that no task has to take in a whole one.
+    large = F.broadcast(groups.where(F.col("group_size") * LARGE_GROUPS > digests.count()))
+    others = possible.join(large, "digest", "left_anti").join(groups, "digest")
+    return single.unionByName(possible.join(large, "digest").unionByName(others).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "digest"))
 

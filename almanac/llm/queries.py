@@ -29,10 +29,12 @@ def _hex(number: str) -> Column:
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the mix of all sources takes of every document, and its source's target."""
+    """Words that the mix of all sources takes of every document, in all and for each output shard, and its source's
+    target."""
     shares = mixing.mix_shares(read_documents(spark, tables_dir))
     taken = F.aggregate("takes", F.lit(0).cast("long"), lambda total, take: total + take.words)
-    return shares.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    by_shard = F.transform("takes", lambda take: F.struct(take.shard.alias("shard"), take.words.alias("words")))
+    return shares.select("doc_id", "size", "source_size", "target", taken.alias("taken"), by_shard.alias("taken_by_shard"))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,8 +164,8 @@ def test_mix_meets_its_targets(spark, docs, none):
     pick = random.Random(3)
     rows = [(i, prose(i, pick.randint(1, 60)), f"s{i % 5 if i % 3 else 0}") for i in range(400)]
     some = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    shares = mixing.mix_shares(some).collect()
-    assert shares == mixing.mix_shares(some).collect()
+    shares = mixing.mix_shares(some).orderBy("doc_id").collect()
+    assert shares == mixing.mix_shares(some).orderBy("doc_id").collect()
     taken, target, source = Counter(), {}, {r[0]: r[2] for r in rows}
     for r in shares:
         words = sum(t.words for t in r.takes)
@@ -282,12 +282,14 @@ def test_sketches_recognise_edited_texts(docs, none, rows):
     assert sketches.sketch_edits(none).collect() == []
 
 
-def test_likeness_of_short_texts_is_exact(spark):
+def test_likeness_is_exact_if_all_hashes_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "KEPT_SHARE", 1)
+    size = sketches.SHINGLE_WORDS
     texts = [prose(i, 3 * i) for i in range(30)]
     some = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
     def share(one, other):
-        one, other = ({tuple(w[k:k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))} for w in (one.split(), other.split()))
+        one, other = ({tuple(w[k:k + size]) for k in range(max(len(w) - size + 1, min(len(w), 1)))} for w in (one.split(), other.split()))
         least = min(len(one), len(other))
         return len(one & other) / least if least else float(len(one) == len(other))
 
@@ -325,7 +327,7 @@ def test_names_with_and_without_a_version(spark):
         "GNU Lesser General Public License": "lgpl", "GNU Library General Public License, version 2": "lgpl",
         "Eclipse Public License": "epl", "a Creative Commons license": "cc",
         "Apache License, Version 2.0": "apache-2", "GNU General Public License v3": "gpl-3",
-        "GNU Lesser General Public License v2.1": "lgpl-2.1", "GNU Affero General Public License": "agpl-3",
+        "GNU Lesser General Public License v2.1": "lgpl-2.1", "GNU Affero General Public License": "agpl", "GNU Affero General Public License v3": "agpl-3",
         "released under the 3-clause BSD license": "bsd-3-clause", "licensed under the BSD 2-Clause License": "bsd-2-clause",
         "licensed under GPL version 2": "gpl-2", "covered by the MPL 1.1": "mpl-1.1",
         "Mozilla Public License, version 2.0": "mpl-2", "the general public was there": None}

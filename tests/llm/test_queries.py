@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -14,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from almanac.llm import collocations, neighbours, queries, search, sketches, texts, tokens
+from almanac.llm import collocations, exact, neighbours, queries, search, sketches, texts, tokens
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SYLLABLES = "ka lo mi ru te Sa ño vé".split()
@@ -206,3 +207,35 @@ def test_pipeline(spark, tables, docs):
         assert r.offset == at[r.sequence_id]
         at[r.sequence_id] += r.length
     assert max(at.values()) <= 1024
+
+
+@pytest.mark.parametrize("large", [1000, 10])
+def test_groups_of_exact_copies(spark, tables, docs, monkeypatch, large):
+    monkeypatch.setattr(exact, "LARGE_GROUPS", large)  # with 10, nearly all groups are small ones
+    groups = defaultdict(list)
+    for i, text, _ in docs:
+        groups[(text or "").translate(LOWER)].append(i)
+    expected = [(i, max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest()) for text, ids in groups.items() for i in ids]
+    assert sorted(tuple(r)[:5] for r in queries.exact_copies(spark, tables).collect()) == sorted(expected)
+
+
+def test_mix_of_sources(spark, tables, docs):
+    sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text, _ in docs}
+    source = {i: ["a", "b", None][i % 3] for i in sizes}
+    total = Counter()
+    for i, n in sizes.items():
+        total[source[i]] += n
+    # The share grows until the targets, each held at three times its source, add up to all words.
+    low, high = 0.0, 3.0 * sum(total.values())
+    for _ in range(100):
+        share = (low + high) / 2
+        targets = {s: min(3 * total[s], weight * share) for s, weight in (("a", 1), ("b", 2), (None, 3))}
+        low, high = (share, high) if sum(targets.values()) < sum(total.values()) else (low, share)
+    got = queries.mix_sources(spark, tables).collect()
+    assert {r.doc_id: r["size"] for r in got} == sizes and len(got) == len(sizes)
+    taken = Counter()
+    for r in got:
+        assert r.source_size == total[source[r.doc_id]] and r.target == pytest.approx(targets[source[r.doc_id]])
+        assert r.taken == sum(t.words for t in r.taken_by_shard) <= 3 * r["size"]
+        taken[source[r.doc_id]] += r.taken
+    assert all(abs(taken[s] - targets[s]) <= 1 for s in targets)
