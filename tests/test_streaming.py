@@ -55,6 +55,13 @@ def test_stream_clean_daily_equals_batch_cleaning(spark, landed_run):
     assert len(batches) >= 3
 
 
+def test_first_seen_keys_are_kept_on_disk_and_the_session_keeps_its_settings(spark, landed_run):
+    _, base, _ = landed_run
+    with open(f"{base}/checkpoint/cleaning/offsets/0", encoding="utf-8") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_stream_quality_counts_equal_batch_counts(spark, landed_run):
     raw, base, _ = landed_run
     got = landed_stream.quality_counts(spark, f"{base}/state").first().asDict()
