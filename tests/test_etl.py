@@ -84,3 +84,16 @@ def test_unequal_arrays_and_missing_daily_give_no_rows(spark):
     rows = archive.flatten_daily(df).collect()
     assert [(r.fetch_id, r.position, r.time, r.temperature_2m_max, r.temperature_2m_min) for r in rows] == [
         (6, 0, "2021-01-01", None, 1.5)]
+
+
+def test_a_later_landing_replaces_the_name_and_fetch_of_its_slugs_only(spark, scratch_dir):
+    # Made-up bodies for the test. "Aa Bb" and "aa bb" share a slug.
+    def land(rows):
+        archive.land_payloads(spark.createDataFrame(rows, "city_slug string, city string, fetch_id long, payload string"),
+                              scratch_dir)
+
+    land([("aa_bb", "Aa Bb", 9, "{}"), ("cc", "Cc", 2, "[]"), ("dd", "Dd", 3, "1")])
+    land([("aa_bb", "aa bb", 4, "{1}")])
+    assert sorted(tuple(r) for r in archive.read_landed_payloads(spark, scratch_dir).collect()) == [
+        ("aa_bb", "aa bb", 4, "{1}"), ("cc", "Cc", 2, "[]"), ("dd", "Dd", 3, "1")]
+    assert not [d for d in os.listdir(f"{scratch_dir}/manifest") if d.startswith("city_slug=")]
