@@ -20,6 +20,19 @@ MEASURES = tuple(MEASURE_COLUMNS.values())
 REQUIRED = ("city", "date", *MEASURES)
 
 
+# Deliveries of one key meet in so many tasks at most before their first results are combined.
+SHARES_OF_A_KEY = 16
+
+
+def dealt_by_key(raw: DataFrame, key: Sequence[str], order_col: str = "ingest_seq") -> DataFrame:
+    """The rows dealt to tasks by ``key``, for an aggregate over texts that has to sort them.
+
+    Without this a task sorts all it reads from the files at once. A key with very many deliveries is spread over
+    :data:`SHARES_OF_A_KEY` tasks, each of which hands on one row of it.
+    """
+    return raw.repartition(*key, F.pmod(F.col(order_col), F.lit(SHARES_OF_A_KEY)))
+
+
 def first_deliveries(
     raw: DataFrame,
     order_col: str = "ingest_seq",
@@ -29,10 +42,10 @@ def first_deliveries(
     """The earliest delivery of each exact key: the smallest ``order_col`` wins.
 
     Exact copies of one delivery collapse into one row. The choice is an aggregate of a struct led
-    by ``order_col``, so it combines map-side and a hot key never gathers its rows in one task.
+    by ``order_col``, so it combines in steps and a hot key never gathers its rows in one task.
     """
     first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in carry])).alias("_first")
-    return raw.groupBy(*key).agg(first).select(*key, f"_first.{order_col}", *[f"_first.{c}" for c in carry])
+    return dealt_by_key(raw, key, order_col).groupBy(*key).agg(first).select(*key, f"_first.{order_col}", *[f"_first.{c}" for c in carry])
 
 
 def coerce_types(candidates: DataFrame) -> DataFrame:

@@ -79,3 +79,28 @@ def test_quality_by_city_adds_up_to_the_stage_counts(spark, sf001):
     missing = {r.column_name: r.missing_rows for r in landed.missing_value_profile(spark, sf001).collect()}
     assert totals.missing_date == missing["date"] and totals.missing_max_temperature_c == missing["max_temperature_c"]
     assert totals.kept_rows == landed.cleaning.clean_daily(spark.read.parquet(f"{sf001}/raw_daily.parquet")).count()
+
+
+def test_deliveries_of_one_key_are_spread_and_still_give_the_first(spark):
+    from pyspark.sql import functions as F
+
+    from almanac.operators import cleaning
+
+    # Made-up deliveries for the test: one key has nearly all rows.
+    raw = spark.range(1, 4001).select(
+        F.col("id").alias("ingest_seq"), F.when(F.col("id") % 100 == 0, "Bb").otherwise("Aa").alias("city"),
+        F.lit("2021-01-01").alias("time"), *[F.col("id").cast("string").alias(m) for m in cleaning.ARCHIVE_DAILY_MEASURES])
+    dealt = cleaning.dealt_by_key(raw, ("city", "time")).where("city = 'Aa'")
+    assert dealt.select(F.pmod("ingest_seq", F.lit(cleaning.SHARES_OF_A_KEY))).distinct().count() > 1
+    firsts = cleaning.first_deliveries(raw)
+    assert "REPARTITION_BY_COL" in firsts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.city, r.ingest_seq, r.precipitation_sum) for r in firsts.collect()) == [("Aa", 1, "1"), ("Bb", 100, "100")]
+
+
+def test_days_are_read_from_year_month_day_text_only(spark):
+    from almanac.functions import parse_day
+
+    # Made-up day texts for the test.
+    texts = ["2021-1-5", "2024-02-29", "2021-02-29", "0000-01-01", "2021-01-01\n", " 2021-01-01", "2021-01-01T00", "2021-13-01", None]
+    got = [r.d for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day("t").alias("d")).collect()]
+    assert [str(d) if d else None for d in got] == ["2021-01-05", "2024-02-29"] + [None] * 7
