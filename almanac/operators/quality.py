@@ -53,7 +53,7 @@ def rule_violation_counts(raw: DataFrame) -> DataFrame:
 def candidates_with_deliveries(raw: DataFrame) -> DataFrame:
     """First delivery of each exact (city, time), typed, with the number of deliveries of the key."""
     first = F.min(F.struct("ingest_seq", *ARCHIVE_DAILY_MEASURES)).alias("_first")
-    candidates = raw.groupBy("city", "time").agg(first, F.count("*").alias("deliveries")).select(
+    candidates = cleaning.dealt_by_key(raw, ("city", "time")).groupBy("city", "time").agg(first, F.count("*").alias("deliveries")).select(
         "city", "time", "deliveries", "_first.*")
     return cleaning.coerce_types_keeping(candidates, ("deliveries",))
 
