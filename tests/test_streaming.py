@@ -62,6 +62,13 @@ def test_first_seen_keys_are_kept_on_disk_and_the_session_keeps_its_settings(spa
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_restart_reads_stored_keys_instead_of_replaying_every_change(landed_run):
+    _, base, _ = landed_run
+    stored = os.listdir(f"{base}/checkpoint/cleaning/state/0/0")
+    assert any(name.endswith(".zip") for name in stored)
+    assert not any(name.endswith(".changelog") for name in stored)
+
+
 def test_stream_quality_counts_equal_batch_counts(spark, landed_run):
     raw, base, _ = landed_run
     got = landed_stream.quality_counts(spark, f"{base}/state").first().asDict()
