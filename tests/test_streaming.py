@@ -101,6 +101,24 @@ def test_stream_upsert_equals_batch_upsert(spark, sf001, landed_run):
     assert_same_rows(landed_stream.processed_table(spark, table).collect(), expected.collect())
 
 
+def test_two_spellings_of_a_day_in_one_batch_are_inserted_once_and_a_stored_day_stays(spark, tmp_path):
+    # Days made up for the test.
+    def landed(seq, day, high):
+        return (seq, "Aa", day, str(high), "1.0", "0.0", "9.0", None)
+
+    table = str(tmp_path / "table")
+    stored = cleaning.clean_daily(spark.createDataFrame([landed(0, "2021-01-01", 5.5)], landed_stream.RAW_DAILY))
+    landed_stream.init_processed_table(stored, table)
+    rows = [landed(1, "2021-01-01", 7.5), landed(2, "2021-1-1", 8.5),
+            landed(3, "2021-01-02", 9.5), landed(4, "2021-1-2", 10.5)]
+    batch = landed_stream.first_deliveries_stream(spark.createDataFrame(rows, landed_stream.RAW_DAILY))
+    landed_stream.prepare_state(spark, str(tmp_path / "state"))
+    landed_stream.LandedBatchHandler(str(tmp_path / "state"), table)(batch, 0)
+    assert landed_stream.clean_rows(spark, str(tmp_path / "state")).count() == 4
+    assert sorted((str(r.date), r.max_temperature_c) for r in landed_stream.processed_table(spark, table).collect()) == [
+        ("2021-01-01", 5.5), ("2021-01-02", 9.5)]
+
+
 def test_late_rows_are_routed_to_the_side_table(spark, landed_run):
     raw, base, _ = landed_run
     assert_same_rows(landed_stream.late_rows(spark, f"{base}/state").collect(),
