@@ -104,3 +104,12 @@ def test_days_are_read_from_year_month_day_text_only(spark):
     texts = ["2021-1-5", "2024-02-29", "2021-02-29", "0000-01-01", "2021-01-01\n", " 2021-01-01", "2021-01-01T00", "2021-13-01", None]
     got = [r.d for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day("t").alias("d")).collect()]
     assert [str(d) if d else None for d in got] == ["2021-01-05", "2024-02-29"] + [None] * 7
+
+
+@pytest.mark.parametrize("name", [
+    "rule_violation_counts",
+])
+def test_rows_are_dealt_by_key_before_a_task_sorts_them(spark, sf001, name):
+    plan = getattr(landed, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from the result down to the scan.
+    assert "SortAggregate" not in plan[plan.rindex("REPARTITION_BY_COL"):]
