@@ -109,6 +109,7 @@ def test_days_are_read_from_year_month_day_text_only(spark):
 @pytest.mark.parametrize("name", [
     "rule_violation_counts",
     "quality_by_city",
+    "rows_per_city",
 ])
 def test_rows_are_dealt_by_key_before_a_task_sorts_them(spark, sf001, name):
     plan = getattr(landed, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
