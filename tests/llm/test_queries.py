@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -80,6 +81,16 @@ def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([(None, None)], "lang string, text string")).collect() == []
 
 
+def test_many_small_partitions_do_not_repeat_frequent_phrases(spark, monkeypatch):
+    counted, count = [], collocations._count_exactly
+    monkeypatch.setattr(collocations, "_count_exactly",
+                        lambda docs, filters: counted.append(docs.rdd.getNumPartitions()) or count(docs, filters))
+    docs = spark.range(0, 64, 1, 64).select(F.lit("en").alias("lang"), F.lit("one two").alias("text"))
+    got = {(r.phrase, r.n) for r in collocations.frequent_phrases(docs).collect()}
+    assert got == {(None, 128), ("one", 64), ("two", 64), ("one two", 64)}
+    assert counted == [spark.sparkContext.defaultParallelism]
+
+
 def best_documents(docs, items, most):
     def terms(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
